@@ -53,3 +53,21 @@ def running_totals(
         joined = joined.withColumn(name, F.col(f"_l_{name}") + F.coalesce(F.col(f"_o_{name}"), zero))
     drop = [c for c in joined.columns if c.startswith(("_v_", "_l_", "_o_")) or c == _PID]
     return joined.drop(*drop)
+
+
+def running_max_before(df: DataFrame, order: list[Column], value: Column, name: str, *, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the largest ``value`` over the rows strictly before the current one in ``order``.
+
+    Same layout as :func:`running_totals`: local maxima per range partition plus
+    the maxima of earlier partitions, broadcast as one row per partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("_v", value).repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    before_local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_l", F.max("_v").over(before_local))
+    per_range = ranged.groupBy(_PID).agg(F.max("_v").alias("_p"))
+    offsets = per_range.withColumn("_o", F.max("_p").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)))
+    # One row per range partition: bounded by the partition count.
+    joined = local.join(F.broadcast(offsets.select(_PID, "_o")), _PID)
+    return joined.withColumn(name, F.greatest(F.col("_l"), F.col("_o"))).drop("_v", "_l", "_o", _PID)

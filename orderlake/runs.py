@@ -5,15 +5,21 @@ Each function takes ``(spark, root)``, reads the tables it needs from
 DataFrame. The parameters are those of the half-year close: the run clock is
 ``RUN_AS_OF`` and the report range ``PERIOD_START`` to ``PERIOD_END``. Jobs
 that write tables take their target locations from the caller instead; see
-the modules in ``orderlake.plans``.
+the modules in ``orderlake.plans``. Jobs that persist tables here write
+them under a fresh folder of the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.plans import delivery, sales
+from orderlake.operators.loads import ensure_table, read_target
+from orderlake.plans import access, delivery, history, mart, models, quality, sales, sketches
+from orderlake.sources.schemas import STAGED_LINES
 from orderlake.sources.tables import Tables
+from orderlake.sources.workspace import run_folder
+from orderlake.streaming import audit_monitor, order_state, sync
 
 # Run clock of the standard runs: the last wall-clock time of the period.
 RUN_AS_OF = "2026-06-30 12:00:00"
@@ -164,3 +170,271 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def rep_customer_overlap(spark: SparkSession, root: str) -> DataFrame:
     return sales.rep_customer_overlap(Tables(spark, root).sales_orders)
+
+
+# Data quality ------------------------------------------------------------------
+
+def conform_sales_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Conform the orders, write the clean and quarantine tables, return both read back."""
+    t = Tables(spark, root)
+    conformed = quality.conform_sales_orders(t.sales_orders, t.customers, as_of=RUN_AS_OF)
+    out = run_folder(spark, "conform_sales_orders")
+    quality.write_conformed(conformed, f"{out}/clean", f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    return clean.unionByName(quarantined).select(*conformed.columns)
+
+
+def source_key_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.source_key_check(t.source_headers, t.source_lines)
+
+
+def unknown_customer_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.unknown_customer_orders(t.sales_orders, t.customers)
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orphan_order_lines(t.order_details, t.sales_orders)
+
+
+def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orders_without_lines(t.sales_orders, t.order_details)
+
+
+def order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.order_total_mismatch(t.sales_orders, t.order_details)
+
+
+def line_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.line_total_mismatch(Tables(spark, root).order_details)
+
+
+def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_order_lines(Tables(spark, root).order_details)
+
+
+def duplicate_customer_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_customer_names(Tables(spark, root).customers)
+
+
+def document_total_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.document_total_check(t.source_headers, t.source_lines)
+
+
+def backdated_documents(spark: SparkSession, root: str) -> DataFrame:
+    return quality.backdated_documents(Tables(spark, root).source_headers)
+
+
+# Access analytics ----------------------------------------------------------------
+
+# Login of the per-user audit lookup (compared ignoring case).
+LOOKUP_LOGIN = "svc\\bi_loader"
+LOOKUP_FROM = "2026-06-01 00:00:00"
+LOOKUP_TO = "2026-06-08 00:00:00"
+
+
+def effective_permissions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.effective_permissions(t.role_members, t.permission_grants, t.db_objects)
+
+
+def object_access_list(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.object_access_list(t.role_members, t.permission_grants, t.db_objects)
+
+
+def denied_access_attempts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.denied_access_attempts(t.access_audit, t.role_members, t.permission_grants)
+
+
+def audit_lookup_user(spark: SparkSession, root: str) -> DataFrame:
+    return access.audit_lookup_user(Tables(spark, root).access_audit, LOOKUP_LOGIN)
+
+
+def audit_lookup_range(spark: SparkSession, root: str) -> DataFrame:
+    return access.audit_lookup_range(Tables(spark, root).access_audit, LOOKUP_FROM, LOOKUP_TO)
+
+
+def audit_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    return access.audit_activity_daily(Tables(spark, root).access_audit)
+
+
+def dormant_privileged_users(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.dormant_privileged_users(
+        t.role_members, t.permission_grants, t.db_objects, t.access_audit, as_of=RUN_AS_OF
+    )
+
+
+def unmapped_audit_users(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.unmapped_audit_users(t.access_audit, t.role_members)
+
+
+def audit_duplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    return access.audit_duplicate_events(Tables(spark, root).access_audit)
+
+
+def audit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return access.audit_sessions(Tables(spark, root).access_audit)
+
+
+def audit_window_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming monitor over the audit table until drained; return the final counts."""
+    out = run_folder(spark, "audit_window_counts")
+    query = audit_monitor.start_audit_monitor(
+        audit_monitor.audit_stream(spark, root), f"{out}/updates", f"{out}/checkpoint"
+    )
+    query.awaitTermination()
+    return audit_monitor.final_counts(spark, f"{out}/updates")
+
+
+# Table history -------------------------------------------------------------------
+
+# Times of the last full snapshot and of the current state for the differential.
+DIFF_BASE_AT = "2026-01-01 00:00:00"
+DIFF_CURRENT_AT = "2026-04-01 00:00:00"
+POINT_IN_TIME = "2026-04-01 00:00:00"
+
+
+def snapshot_full(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "snapshot_full")
+    return history.snapshot_full(Tables(spark, root).sales_orders, f"{out}/orders", as_of=RUN_AS_OF)
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Differential between the change-log states at the last full snapshot and now, stored and read back."""
+    changes = Tables(spark, root).order_changes
+    diff = history.snapshot_diff_between(changes, DIFF_BASE_AT, DIFF_CURRENT_AT)
+    out = run_folder(spark, "snapshot_diff")
+    return history.write_diff(diff, f"{out}/diffs", history.snapshot_label(DIFF_BASE_AT))
+
+
+def history_retention(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "history_retention")
+    return history.history_retention(
+        Tables(spark, root).order_changes, f"{out}/base", f"{out}/changes", as_of=RUN_AS_OF
+    )
+
+
+def order_history_versions(spark: SparkSession, root: str) -> DataFrame:
+    return history.order_history_versions(Tables(spark, root).order_changes)
+
+
+def change_log_validation(spark: SparkSession, root: str) -> DataFrame:
+    return history.change_log_validation(Tables(spark, root).order_changes)
+
+
+def otd_summary_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """The OTD summary of the first quarter as it read on 1 April, from the restored orders."""
+    t = Tables(spark, root)
+    orders = history.state_at(t.order_changes, POINT_IN_TIME)
+    return delivery.otd_summary(orders, t.customers, "2026-01-01", "2026-03-31", as_of=POINT_IN_TIME)
+
+
+def order_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming order state over the change log until drained; return the current orders."""
+    out = run_folder(spark, "order_state")
+    query = order_state.start_order_state(
+        order_state.change_stream(spark, root), f"{out}/updates", f"{out}/checkpoint"
+    )
+    query.awaitTermination()
+    return order_state.current_orders(spark, f"{out}/updates")
+
+
+# BI mart ---------------------------------------------------------------------------
+
+# Lookback of the initial fact load: ten years, before all history.
+BACKFILL_DAYS = 3650
+
+
+def bi_mart_load(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return mart.bi_mart_load(t.sales_orders, t.order_details, run_folder(spark, "bi_mart"), as_of=RUN_AS_OF)
+
+
+def sales_fact_backfill(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return mart.bi_mart_load(
+        t.sales_orders, t.order_details, run_folder(spark, "bi_backfill"), as_of=RUN_AS_OF, lookback_days=BACKFILL_DAYS
+    )
+
+
+def _history_fact(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return mart.fact_rows(t.sales_orders, t.order_details, as_of=RUN_AS_OF, lookback_days=BACKFILL_DAYS)
+
+
+def sales_fact_by_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return mart.fact_by_calendar(_history_fact(spark, root), mart.date_dimension(spark, as_of=RUN_AS_OF))
+
+
+def weekday_weekend_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return mart.weekday_weekend_revenue(_history_fact(spark, root), mart.date_dimension(spark, as_of=RUN_AS_OF))
+
+
+def incremental_sync_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the ERP headers into empty staging tables at the run clock; return the staged lines."""
+    out = run_folder(spark, "incremental_sync")
+    headers_path, lines_path = f"{out}/staged_headers", f"{out}/staged_lines"
+    query = sync.incremental_sync(
+        sync.header_stream(spark, root),
+        Tables(spark, root).source_lines,
+        headers_path,
+        lines_path,
+        f"{out}/checkpoint",
+        clock=lambda: RUN_AS_OF,
+    )
+    query.awaitTermination()
+    return staging_lines(spark, lines_path)
+
+
+def staging_lines(spark: SparkSession, lines_path: str) -> DataFrame:
+    ensure_table(spark, lines_path, STAGED_LINES)
+    return read_target(spark, lines_path, STAGED_LINES)
+
+
+# Sketches and models -------------------------------------------------------------
+
+TRAIN_BEFORE = "2026-01-01"
+
+
+def approx_delivery_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_delivery_delay_quantiles(Tables(spark, root).sales_orders)
+
+
+def approx_distinct_customers_by_rep(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_rep(Tables(spark, root).sales_orders)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_products(Tables(spark, root).order_details)
+
+
+def late_delivery_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return models.late_delivery_risk_model(
+        t.sales_orders,
+        t.customers,
+        run_folder(spark, "late_delivery_risk"),
+        train_before=TRAIN_BEFORE,
+        score_from=PERIOD_START,
+        score_to=PERIOD_END,
+    )
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return models.product_demand_forecast(t.order_details, t.sales_orders, as_of=RUN_AS_OF)
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return models.customer_segments_kmeans(t.sales_orders, t.customers, as_of=RUN_AS_OF)

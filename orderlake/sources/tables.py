@@ -32,3 +32,26 @@ class Tables:
         if name.startswith("_") or name not in INPUTS:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``name`` under ``root`` as a file stream with its declared schema.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as one file is picked out of ``root`` by its file name.
+    """
+    schema = INPUTS.get(name) or TARGETS[name]
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(root, name)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
