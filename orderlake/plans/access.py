@@ -11,14 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, ts_lit
+from orderlake.operators.loads import append_checked, max_id, table_exists, with_surrogate_ids
 from orderlake.operators.sessions import sessionize
+from orderlake.sources.schemas import ACCESS_AUDIT
 
 # The actions a permission can allow; CONTROL implies all of them.
 ACTIONS = ("SELECT", "INSERT", "UPDATE", "DELETE", "EXECUTE")
 WRITE_ACTIONS = ("INSERT", "UPDATE", "DELETE")
 
+# The stored audit table: the audit columns plus the day partition.
+AUDIT_WITH_DAY = T.StructType(ACCESS_AUDIT.fields + [T.StructField("day", T.DateType())])
+
 # Upper bound on the number of securable objects expanded into the per-user grid.
 MAX_OBJECTS = 100_000
 
@@ -221,3 +227,31 @@ def audit_sessions(audit: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("SchemaName", "ObjectName").alias("objects"),
     )
+
+
+def audit_append(events: DataFrame, audit_path: str, run_folder: str, *, as_of: DateLike) -> DataFrame:
+    """Append access events to the audit table (partitioned by day); return the appended rows.
+
+    A missing Timestamp becomes ``as_of``; each event gets a new AuditID above
+    the largest stored one, with no gaps. Events logged twice stay two rows.
+    """
+    spark = events.sparkSession
+    start_after = 0
+    if table_exists(spark, audit_path):
+        start_after = max_id(spark.read.parquet(audit_path).select("AuditID"), "AuditID")
+    fields = [f.name for f in ACCESS_AUDIT.fields if f.name != "AuditID"]
+    filled = events.select(
+        *[F.coalesce(F.col(c), ts_lit(as_of)).alias(c) if c == "Timestamp" else F.col(c) for c in fields]
+    )
+    filled.write.mode("overwrite").parquet(f"{run_folder}/events")
+    fixed = spark.read.parquet(f"{run_folder}/events")
+    numbered = with_surrogate_ids(fixed, "AuditID", start_after)
+    appended = append_checked(
+        numbered.withColumn("day", F.col("Timestamp").cast("date")),
+        audit_path,
+        f"{run_folder}/numbered",
+        AUDIT_WITH_DAY,
+        keys=["AuditID"],
+        partition_by=["day"],
+    )
+    return appended.drop("day")
