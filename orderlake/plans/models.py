@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -101,7 +101,7 @@ def late_delivery_risk_model(
     score_to: DateLike,
     seed: int = 7,
 ) -> DataFrame:
-    """Fit a logistic regression on delivered orders dated before ``train_before`` and
+    """Fit gradient-boosted trees on delivered orders dated before ``train_before`` and
     score delivered orders dated ``score_from`` to ``score_to`` (00:00, inclusive).
 
     The fitted pipeline and its feature list are saved under ``model_path``.
@@ -116,9 +116,8 @@ def late_delivery_risk_model(
     train_set = features_of(training).join(training.select("OrderID", _late_label().alias("label")), "OrderID")
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep"),
+            GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, seed=seed),
         ]
     )
     model = pipeline.fit(train_set)

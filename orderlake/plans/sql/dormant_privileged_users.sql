@@ -1,12 +1,12 @@
 -- Users who may change data but were not seen in the 90 days before 2026-06-30 12:00.
 WITH acts AS (SELECT unnest(['SELECT', 'INSERT', 'UPDATE', 'DELETE', 'EXECUTE']) AS Action),
 users AS (SELECT DISTINCT Username FROM role_members),
-grid AS (SELECT u.Username, o.SchemaName, o.ObjectName, a.Action FROM users u, db_objects o, acts a),
+grid AS (SELECT u.Username, o.SchemaName, o.ObjectName, a.Action FROM users u, (SELECT DISTINCT SchemaName, ObjectName FROM db_objects) o, acts a),
 cov AS (
   SELECT m.Username, o.SchemaName, o.ObjectName, a.Action,
          bool_or(g.Effect = 'GRANT') AS granted, bool_or(g.Effect = 'DENY') AS denied
   FROM role_members m JOIN permission_grants g ON g.RoleName = m.RoleName
-  JOIN db_objects o ON g.SchemaName = o.SchemaName AND (g.ObjectName IS NULL OR g.ObjectName = o.ObjectName)
+  JOIN (SELECT DISTINCT SchemaName, ObjectName FROM db_objects) o ON g.SchemaName = o.SchemaName AND (g.ObjectName IS NULL OR g.ObjectName = o.ObjectName)
   JOIN acts a ON g.Action = a.Action OR g.Action = 'CONTROL'
   GROUP BY 1, 2, 3, 4
 ),
