@@ -8,15 +8,18 @@ that decides a key's state is the one with the largest ``(ts, seq)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, day_label, to_date, ts_lit
 from orderlake.operators.changelog import KEY, apply_changes, latest_changes, state_at, state_from_changes
+from orderlake.operators.neighbors import with_neighbors
 from orderlake.sources.schemas import ORDER_CHANGES, ORDER_PAYLOAD, SALES_ORDERS
 
 ORDER_FIELDS = [f.name for f in SALES_ORDERS.fields]
+# Width of the sequence-number ranges that split one order's changes across tasks.
+SEQ_BUCKET = 65536
 CHANGE_FIELDS = [f.name for f in ORDER_CHANGES.fields]
 
 
@@ -163,16 +166,19 @@ def merge_order_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def order_history_versions(changes: DataFrame) -> DataFrame:
-    """One row per insert or update: its validity interval up to the order's next change."""
+    """One row per insert or update: its validity interval up to the order's next change.
+
+    The next change is found per (order, day) with day edges carried across,
+    so an order with a very long history is not sorted in one task.
+    """
     distinct = changes.select(*CHANGE_FIELDS).dropDuplicates(["seq"])
-    w = Window.partitionBy(KEY).orderBy("ts", "seq")
-    with_next = distinct.withColumn("valid_to", F.lead("ts").over(w))
+    with_next = with_neighbors(distinct, KEY, ["ts", "seq"], F.col("ts").cast("date"), ["ts"], previous=False)
     return with_next.filter(F.col("op") != "D").select(
         KEY,
         "seq",
         F.col("ts").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("next_ts").alias("valid_to"),
+        F.col("next_ts").isNull().alias("is_current"),
         *ORDER_PAYLOAD,
     )
 
@@ -191,8 +197,9 @@ def change_log_validation(changes: DataFrame) -> DataFrame:
     )
     conflicts = per_seq.filter(F.col("variants") > 1).select("seq", F.col(f"r.{KEY}").alias(KEY), F.lit("seq_conflict").alias("issue"))
     ordered = per_seq.select("seq", "r.ts", "r.op", f"r.{KEY}")
-    w = Window.partitionBy(KEY).orderBy("seq")
-    with_prev = ordered.withColumn("_prev_ts", F.lag("ts").over(w)).withColumn("_prev_op", F.lag("op").over(w))
+    with_prev = with_neighbors(
+        ordered, KEY, ["seq"], F.floor(F.col("seq") / F.lit(SEQ_BUCKET)), ["ts", "op"], following=False
+    ).withColumnRenamed("prev_ts", "_prev_ts").withColumnRenamed("prev_op", "_prev_op")
     exists_before = F.coalesce(F.col("_prev_op").isin("I", "U"), F.lit(False))
     issue = F.array(
         F.when(F.col("ts") < F.col("_prev_ts"), F.lit("ts_behind")),

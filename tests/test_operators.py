@@ -54,3 +54,21 @@ def test_sessionize_matches_brute_force(spark):
             expected.append((user, t, start))
             prev = t
     assert got == sorted(expected)
+
+
+def test_neighbors_match_brute_force(spark):
+    from orderlake.operators.neighbors import with_neighbors
+
+    rng = random.Random(17)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), seq, rng.randint(0, 40)) for seq in range(400)]
+    df = spark.createDataFrame(rows, "k long, seq long, v long")
+    got = {
+        r.seq: (r.prev_v, r.next_v)
+        for r in with_neighbors(df, "k", ["seq"], F.floor(F.col("seq") / 37), ["v"]).collect()
+    }
+    for key in {1, 2, 3}:
+        mine = sorted((s, v) for k, s, v in rows if k == key)
+        for i, (s, _) in enumerate(mine):
+            prev = mine[i - 1][1] if i > 0 else None
+            nxt = mine[i + 1][1] if i + 1 < len(mine) else None
+            assert got[s] == (prev, nxt)
