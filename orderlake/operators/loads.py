@@ -110,3 +110,16 @@ def append_checked(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return spark.read.schema(schema).parquet(run_folder)
+
+
+def not_yet_loaded(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose ``keys`` are not in ``target``.
+
+    The target keeps growing while a batch stays small, so the target's keys
+    are first cut down to the batch's keys with a semi-join (the distinct
+    batch keys can be broadcast, so the target is scanned and filtered in
+    place), and only that remainder meets the batch in the anti-join.
+    """
+    batch_keys = batch.select(*keys).distinct()
+    relevant = target.select(*keys).join(batch_keys, keys, "left_semi")
+    return batch.join(relevant, keys, "left_anti")

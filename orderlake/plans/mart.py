@@ -19,6 +19,7 @@ from orderlake.operators.loads import (
     append_checked,
     ensure_table,
     max_id,
+    not_yet_loaded,
     read_target,
     table_exists,
     with_surrogate_ids,
@@ -94,8 +95,8 @@ def fact_rows(orders: DataFrame, details: DataFrame, *, as_of: DateLike, lookbac
 
 def new_fact_rows(candidates: DataFrame, fact: DataFrame) -> DataFrame:
     """Candidates whose (OrderID, ProductKey) is not in the fact; NULL products never match."""
-    loaded = fact.select("OrderID", "ProductKey").filter(F.col("ProductKey").isNotNull()).distinct()
-    return candidates.join(loaded, ["OrderID", "ProductKey"], "left_anti")
+    loaded = fact.select("OrderID", "ProductKey").filter(F.col("ProductKey").isNotNull())
+    return not_yet_loaded(candidates, loaded, ["OrderID", "ProductKey"])
 
 
 def sales_fact_load(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, to_date, ts_lit
-from orderlake.operators.loads import append_checked, ensure_table, read_target, stamp
+from orderlake.operators.loads import append_checked, ensure_table, not_yet_loaded, read_target, stamp
 from orderlake.sources.schemas import STAGED_HEADERS, STAGED_LINES
 
 # Days before the run date from which headers are extracted (from midnight).
@@ -33,20 +33,15 @@ def header_cutoff(as_of: DateLike, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -
 def new_headers(source_headers: DataFrame, staged: DataFrame, *, as_of: DateLike, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Source headers dated from the cutoff, not yet staged, stamped with the run time."""
     recent = source_headers.filter(F.col("DocDate") >= ts_lit(header_cutoff(as_of, lookback_days)))
-    fresh = recent.join(staged.select("DocEntry"), "DocEntry", "left_anti").select(*HEADER_COLUMNS)
+    fresh = not_yet_loaded(recent, staged, ["DocEntry"]).select(*HEADER_COLUMNS)
     return stamp(fresh, "ExtractedDate", as_of)
 
 
 def new_lines(source_lines: DataFrame, staged_headers: DataFrame, staged_lines: DataFrame, *, as_of: DateLike) -> DataFrame:
-    """Lines of staged headers whose (DocEntry, LineNum) is not staged, renamed to the staging schema.
-
-    The staged-line keys are first reduced to the staged documents, so the
-    anti-join reads only keys that can match.
-    """
+    """Lines of staged headers whose (DocEntry, LineNum) is not staged, renamed to the staging schema."""
     headers = staged_headers.select("DocEntry")
     candidates = source_lines.join(headers, "DocEntry", "left_semi")
-    loaded = staged_lines.select("DocEntry", "LineNum")
-    fresh = candidates.join(loaded, ["DocEntry", "LineNum"], "left_anti")
+    fresh = not_yet_loaded(candidates, staged_lines, ["DocEntry", "LineNum"])
     return stamp(
         fresh.select(
             "DocEntry",
