@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +21,7 @@ from orderlake.functions.status import LATE, delivery_status
 
 RISK_FEATURES = [
     "lead_days",
+    "short_lead",
     "order_hour",
     "weekday",
     "month",
@@ -33,42 +34,48 @@ RISK_FEATURES = [
     "rep_missing",
 ]
 
+# Promises this many days or less after the order count as short.
+SHORT_LEAD_DAYS = 5
+# Weight, in orders, of the overall late rate in the smoothed per-entity rates.
+RATE_PRIOR = 10.0
+
 
 def _late_label() -> F.Column:
     return (F.col("ActualDeliveryDate") > F.col("PromisedDeliveryDate")).cast("double")
 
 
-def risk_features(orders: DataFrame, customers: DataFrame, training: DataFrame) -> DataFrame:
+def risk_features(orders: DataFrame, customers: DataFrame, training: DataFrame, *, own_label_out: bool = False) -> DataFrame:
     """Order features plus per-customer and per-rep late rates learned from ``training`` only.
 
-    Rates are smoothed toward the overall training rate with a prior of ten
-    orders, so sparse customers do not get extreme values.
+    Rates are smoothed toward the overall training rate with a prior of
+    ``RATE_PRIOR`` orders. With ``own_label_out`` (for the training rows
+    themselves) each row's own outcome is taken out of its rates, so the
+    model cannot learn from a feature that contains its label.
     """
     labelled = training.withColumn("label", _late_label())
     # The overall training rate is one aggregate value.
     overall = labelled.agg(F.avg("label")).first()[0]
     p = F.lit(float(overall) if overall is not None else 0.0)
-    prior = 10.0
+    prior = F.lit(RATE_PRIOR)
+    own = (
+        orders.select("OrderID", _late_label().alias("_own"))
+        if own_label_out
+        else orders.select("OrderID", F.lit(None).cast("double").alias("_own"))
+    )
 
-    def rate(key: str, name: str) -> DataFrame:
-        grouped = labelled.filter(F.col(key).isNotNull()).groupBy(key).agg(
-            F.sum("label").alias("_late"), F.count(F.lit(1)).alias("_n")
-        )
-        return grouped.select(
-            key,
-            ((F.col("_late") + F.lit(prior) * p) / (F.col("_n") + F.lit(prior))).alias(name),
-            F.log1p(F.col("_n")).alias(f"{key}_orders_log"),
+    def sums(key: str) -> DataFrame:
+        return labelled.filter(F.col(key).isNotNull()).groupBy(key).agg(
+            F.sum("label").alias(f"_{key}_late"), F.count(F.lit(1)).cast("double").alias(f"_{key}_n")
         )
 
-    by_customer = rate("CustomerID", "customer_late_rate")
-    by_rep = rate("SalesRepID", "rep_late_rate").drop("SalesRepID_orders_log")
-    known = customers.select("CustomerID", F.lit(1.0).alias("known_customer"))
     amount = F.col("TotalAmount").cast("double")
+    lead = midnights_between(F.col("OrderDate"), F.col("PromisedDeliveryDate")).cast("double")
     base = orders.select(
         "OrderID",
         "CustomerID",
         "SalesRepID",
-        midnights_between(F.col("OrderDate"), F.col("PromisedDeliveryDate")).cast("double").alias("lead_days"),
+        lead.alias("lead_days"),
+        (lead <= SHORT_LEAD_DAYS).cast("double").alias("short_lead"),
         F.hour("OrderDate").cast("double").alias("order_hour"),
         F.dayofweek("OrderDate").cast("double").alias("weekday"),
         F.month("OrderDate").cast("double").alias("month"),
@@ -76,18 +83,35 @@ def risk_features(orders: DataFrame, customers: DataFrame, training: DataFrame)
         F.col("TotalAmount").isNull().cast("double").alias("amount_missing"),
         F.col("SalesRepID").isNull().cast("double").alias("rep_missing"),
     )
+    known = customers.select("CustomerID", F.lit(1.0).alias("known_customer"))
     joined = (
-        base.join(by_customer, "CustomerID", "left")
-        .join(by_rep, "SalesRepID", "left")
+        base.join(own, "OrderID", "left")
+        .join(sums("CustomerID"), "CustomerID", "left")
+        .join(sums("SalesRepID"), "SalesRepID", "left")
         .join(known, "CustomerID", "left")
     )
+
+    def rate(key: str) -> F.Column:
+        late = F.coalesce(F.col(f"_{key}_late"), F.lit(0.0)) - F.coalesce(F.col("_own"), F.lit(0.0))
+        n = F.coalesce(F.col(f"_{key}_n"), F.lit(0.0)) - F.when(F.col("_own").isNotNull(), 1.0).otherwise(0.0)
+        return (late + prior * p) / (n + prior), F.log1p(F.greatest(n, F.lit(0.0)))
+
+    customer_rate, customer_n = rate("CustomerID")
+    rep_rate, _ = rate("SalesRepID")
     return joined.select(
         "OrderID",
-        *[c for c in RISK_FEATURES if c not in ("customer_late_rate", "rep_late_rate", "known_customer", "customer_orders_log")],
-        F.coalesce(F.col("customer_late_rate"), p).alias("customer_late_rate"),
-        F.coalesce("CustomerID_orders_log", F.lit(0.0)).alias("customer_orders_log"),
-        F.coalesce(F.col("rep_late_rate"), p).alias("rep_late_rate"),
+        "lead_days",
+        "short_lead",
+        "order_hour",
+        "weekday",
+        "month",
+        "log_amount",
+        "amount_missing",
+        customer_rate.alias("customer_late_rate"),
+        customer_n.alias("customer_orders_log"),
+        rep_rate.alias("rep_late_rate"),
         F.coalesce("known_customer", F.lit(0.0)).alias("known_customer"),
+        "rep_missing",
     )
 
 
@@ -101,7 +125,7 @@ def late_delivery_risk_model(
     score_to: DateLike,
     seed: int = 7,
 ) -> DataFrame:
-    """Fit gradient-boosted trees on delivered orders dated before ``train_before`` and
+    """Fit a logistic regression on delivered orders dated before ``train_before`` and
     score delivered orders dated ``score_from`` to ``score_to`` (00:00, inclusive).
 
     The fitted pipeline and its feature list are saved under ``model_path``.
@@ -110,14 +134,14 @@ def late_delivery_risk_model(
     both = orders.filter(F.col("ActualDeliveryDate").isNotNull() & F.col("PromisedDeliveryDate").isNotNull())
     training = both.filter(F.col("OrderDate") < ts_lit(train_before))
     scored = both.filter(F.col("OrderDate").between(ts_lit(score_from), ts_lit(score_to)))
-    def features_of(rows: DataFrame) -> DataFrame:
-        return risk_features(rows, customers, training)
-
-    train_set = features_of(training).join(training.select("OrderID", _late_label().alias("label")), "OrderID")
+    train_set = risk_features(training, customers, training, own_label_out=True).join(
+        training.select("OrderID", _late_label().alias("label")), "OrderID"
+    )
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, seed=seed),
+            VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
         ]
     )
     model = pipeline.fit(train_set)
@@ -126,7 +150,7 @@ def late_delivery_risk_model(
     spark.createDataFrame([(json.dumps({"features": RISK_FEATURES, "seed": seed}),)], "spec string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{model_path}/features")
-    scored_features = features_of(scored)
+    scored_features = risk_features(scored, customers, training)
     predictions = PipelineModel.load(f"{model_path}/pipeline").transform(scored_features)
     return predictions.select("OrderID", vector_to_array("probability")[1].alias("p_late"))
 
