@@ -102,3 +102,19 @@ def default_range(
 def in_day_range(col: Column, start: DateLike, end: DateLike) -> Column:
     """``start 00:00 <= col <= end 00:00``; later times on the end day fall outside."""
     return col.between(ts_lit(to_date(start)), ts_lit(to_date(end)))
+
+
+def midnight(col: Column) -> Column:
+    """Midnight of the day of a ``timestamp_ntz``, as ``timestamp_ntz`` (no zone involved)."""
+    return col.cast("date").cast("timestamp_ntz")
+
+
+def week_start(col: Column) -> Column:
+    """The Monday on or before the date of ``col``, as a date."""
+    d = col.cast("date")
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def hour_number(col: Column) -> Column:
+    """Hours since 1970-01-01 00:00 of the wall-clock time (a zone-free bucket number)."""
+    return F.datediff(col.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(col)

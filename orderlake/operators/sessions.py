@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import hour_number
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, *, bucket: str = "hour") -> DataFrame:
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """Add ``session_start``: the first event time of the session each row belongs to.
 
     A new session starts when the time since the key's previous event is
@@ -22,7 +24,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, *, bucket: st
     """
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     b = "_bucket"
-    events = df.withColumn(b, F.date_trunc(bucket, F.col(ts)))
+    events = df.withColumn(b, hour_number(F.col(ts)))
     in_bucket = Window.partitionBy(key, b).orderBy(ts)
     buckets_of_key = Window.partitionBy(key).orderBy(b)
 

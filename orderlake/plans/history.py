@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.dates import DateLike, day_label, to_date, ts_lit
+from orderlake.functions.dates import DateLike, day_label, midnight, to_date, ts_lit
 from orderlake.operators.changelog import KEY, apply_changes, latest_changes, state_at, state_from_changes
 from orderlake.operators.neighbors import with_neighbors
 from orderlake.sources.schemas import ORDER_CHANGES, ORDER_PAYLOAD, SALES_ORDERS
@@ -89,7 +89,7 @@ def segment_start(ts, minutes: int = 15):
     """Start of the ``minutes``-long segment aligned to midnight that holds ``ts``."""
     minute_of_day = F.hour(ts) * 60 + F.minute(ts)
     offset = (F.floor(minute_of_day / minutes) * minutes).cast("int")
-    return F.date_trunc("day", ts) + F.make_dt_interval(F.lit(0), F.lit(0), offset)
+    return midnight(ts) + F.make_dt_interval(F.lit(0), F.lit(0), offset)
 
 
 def archive_rows(changes: DataFrame, archived_seqs: DataFrame | None, minutes: int = 15) -> DataFrame:

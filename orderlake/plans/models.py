@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import DateLike, midnights_between, ts_lit
+from orderlake.functions.dates import DateLike, midnights_between, ts_lit, week_start
 from orderlake.functions.status import LATE, delivery_status
 
 RISK_FEATURES = [
@@ -163,9 +163,9 @@ def product_demand_forecast(details: DataFrame, orders: DataFrame, *, as_of: Dat
     fit uses only sums per product, so it is a plain aggregate. Forecasts
     below zero are cut to zero.
     """
-    this_week = F.date_trunc("week", ts_lit(as_of)).cast("date")
+    this_week = week_start(ts_lit(as_of))
     first_week = F.date_sub(this_week, 7 * history_weeks)
-    week = F.date_trunc("week", F.col("OrderDate")).cast("date")
+    week = week_start(F.col("OrderDate"))
     lines = details.filter(F.col("ProductID").isNotNull()).join(
         orders.select("OrderID", week.alias("week")), "OrderID"
     ).filter((F.col("week") >= first_week) & (F.col("week") < this_week))

@@ -287,13 +287,11 @@ def audit_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_window_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the streaming monitor over the audit table until drained; return the final counts."""
+    """Run the streaming monitor over the audit table until drained; return every window's count."""
     out = run_folder(spark, "audit_window_counts")
-    query = audit_monitor.start_audit_monitor(
-        audit_monitor.audit_stream(spark, root), f"{out}/updates", f"{out}/checkpoint"
-    )
+    query = audit_monitor.start_audit_monitor(audit_monitor.audit_stream(spark, root), f"{out}/windows", f"{out}/checkpoint")
     query.awaitTermination()
-    return audit_monitor.final_counts(spark, f"{out}/updates")
+    return audit_monitor.current_counts(spark, f"{out}/windows", f"{out}/checkpoint")
 
 
 # Table history -------------------------------------------------------------------

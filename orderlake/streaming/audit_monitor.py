@@ -2,8 +2,9 @@
 
 Windows are aligned to midnight of the events' own wall-clock time. Events
 may arrive up to ``lateness`` behind the newest time seen and are still
-counted; the watermark lets Spark drop the state of a window once no
-admissible event can reach it, and that window's last emitted count is final.
+counted. The watermark closes a window once no admissible event can reach
+it; closed windows are appended to the output once, and windows still open
+are read from the query's checkpointed state.
 """
 
 from __future__ import annotations
@@ -45,23 +46,44 @@ def window_counts(events: DataFrame, *, minutes: int = 15, lateness: str = "12 h
     )
 
 
-def start_audit_monitor(events: DataFrame, updates_root: str, checkpoint: str, **kwargs) -> StreamingQuery:
-    counts = window_counts(events, **kwargs)
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{updates_root}/batch={batch_id}")
+def start_audit_monitor(events: DataFrame, output_root: str, checkpoint: str, **kwargs) -> StreamingQuery:
+    """Run the monitor until the available events are drained.
 
+    Append mode: a window's count is written to ``output_root`` once, when the
+    watermark has passed its end and no admissible event can reach it.
+    """
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_updates)
+        window_counts(events, **kwargs)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output_root)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def final_counts(spark: SparkSession, updates_root: str) -> DataFrame:
-    """The last emitted count of every window and action."""
-    updates = spark.read.parquet(updates_root).drop("batch")
-    latest = updates.groupBy("window_start", "Action").agg(F.max(F.struct("batch_id", "events")).alias("x"))
-    return latest.select("window_start", "Action", F.col("x.events").alias("events"))
+def _wall_clock(instant: F.Column) -> F.Column:
+    """The UTC wall-clock time of an instant, as ``timestamp_ntz``, independent of the session zone."""
+    micros = F.unix_micros(instant)
+    day_micros = F.lit(86_400_000_000)
+    days = F.floor(micros / day_micros).cast("int")
+    rest = (micros - days.cast("long") * day_micros).cast("long")
+    midnight = F.date_add(F.lit("1970-01-01").cast("date"), days).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (rest / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows still held in the query's state: counted so far, not yet final."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(
+        _wall_clock(F.col("key.window.start")).alias("window_start"),
+        F.col("key.Action").alias("Action"),
+        F.col("value.count").alias("events"),
+    )
+
+
+def current_counts(spark: SparkSession, output_root: str, checkpoint: str) -> DataFrame:
+    """Every window's count so far: final windows from the output plus the open ones in state."""
+    closed = spark.read.schema("window_start timestamp_ntz, Action string, events long").parquet(output_root)
+    return closed.unionByName(open_windows(spark, checkpoint))

@@ -42,3 +42,16 @@ def test_stream_state_equals_batch_state(spark, sf001, scratch):
     q.awaitTermination()
     streamed = order_state.current_orders(spark, f"{scratch}/u")
     assert same(streamed, history.state_at(Tables(spark, sf001).order_changes, "2100-01-01"))
+
+
+def test_segments_do_not_depend_on_session_zone(spark):
+    from orderlake.plans.history import segment_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([("2026-03-08 02:31:59",), ("2026-01-01 23:59:59",)], "t string")
+        got = [r.s for r in df.select(segment_start(F.col("t").cast("timestamp_ntz")).cast("string").alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2026-03-08 02:30:00", "2026-01-01 23:45:00"]

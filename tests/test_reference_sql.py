@@ -32,3 +32,18 @@ def test_odd_rows_match_reference(spark, data_dir, name):
     root = f"{data_dir}/odd"
     ok, msg = compare(getattr(runs, name)(spark, root), duck(root), SQL[name])
     assert ok, msg
+
+
+ZONE_SENSITIVE = ["otd_detail", "audit_sessions", "audit_activity_daily", "audit_window_counts_stream",
+                  "moving_average_daily_revenue", "weekday_weekend_revenue", "order_history_versions"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, sf001, con, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ok, msg = compare(getattr(runs, name)(spark, sf001), con, SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert ok, msg
