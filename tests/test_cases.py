@@ -114,3 +114,31 @@ def test_calendar_span_and_names(spark):
     assert (first.DateKey, first.MonthName, first.DayName, first.IsWeekend, first.IsHoliday) == (
         20210630, "June", "Wednesday", False, False
     )
+
+
+def test_ranked_reports_are_sorted(spark, sf001):
+    from orderlake import runs
+
+    products = [(r.TotalRevenue, r.ProductID) for r in runs.sales_by_product(spark, sf001).collect()]
+    non_null = [p for p in products if p[0] is not None]
+    assert products[: len(non_null)] == sorted(non_null, key=lambda x: (-x[0], x[1]))
+    customers = [(r.TotalSpent, r.CustomerID) for r in runs.sales_by_customer(spark, sf001).collect()]
+    non_null = [c for c in customers if c[0] is not None]
+    assert customers[: len(non_null)] == sorted(non_null, key=lambda x: (-x[0], x[1]))
+    assert all(c[0] is None for c in customers[len(non_null):])
+
+
+def test_report_entry_points_return_all_result_sets(spark, sf001):
+    from orderlake import runs
+    from orderlake.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    report = delivery.otd_report(t.sales_orders, t.customers, start="2026-04-01", as_of=runs.RUN_AS_OF)
+    assert report.summary.first().TotalOrders == report.detail.count()
+    kpis = sales.sales_kpis(
+        t.sales_orders, t.sales_reps, t.order_details, t.products, t.customers, sales_rep_id=3, as_of=runs.RUN_AS_OF
+    )
+    assert {r.SalesRepID for r in kpis.by_rep.collect()} <= {3}
+    everyone = sales.sales_by_product(t.order_details, t.products, t.sales_orders, "2026-05-30", "2026-06-30")
+    assert kpis.by_product.count() == everyone.count()
+    assert kpis.by_customer.count() == sales.sales_by_customer(t.customers, t.sales_orders, "2026-05-30", "2026-06-30").count()
