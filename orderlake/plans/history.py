@@ -191,11 +191,15 @@ def change_log_validation(changes: DataFrame) -> DataFrame:
     ``delete_missing``: U or D while the order does not exist by seq order;
     ``insert_existing``: I while it does.
     """
-    distinct = changes.select(*CHANGE_FIELDS).distinct()
-    per_seq = distinct.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("variants"), F.min(F.struct(*CHANGE_FIELDS[1:])).alias("r")
+    # Identical copies agree on every column, so a seq conflicts exactly when
+    # its smallest and largest rows differ: one aggregate, one shuffle.
+    row = F.struct(*CHANGE_FIELDS[1:])
+    per_seq = changes.groupBy("seq").agg(
+        F.min(row).alias("r"), F.max(row).alias("top"), F.min(KEY).alias("_first_key")
+    )
+    conflicts = per_seq.filter(~F.col("r").eqNullSafe(F.col("top"))).select(
+        "seq", F.col("_first_key").alias(KEY), F.lit("seq_conflict").alias("issue")
     )
-    conflicts = per_seq.filter(F.col("variants") > 1).select("seq", F.col(f"r.{KEY}").alias(KEY), F.lit("seq_conflict").alias("issue"))
     ordered = per_seq.select("seq", "r.ts", "r.op", f"r.{KEY}")
     with_prev = with_neighbors(
         ordered, KEY, ["seq"], F.floor(F.col("seq") / F.lit(SEQ_BUCKET)), ["ts", "op"], following=False
@@ -212,8 +216,32 @@ def change_log_validation(changes: DataFrame) -> DataFrame:
 
 
 def snapshot_diff_between(changes: DataFrame, base_at: DateLike, current_at: DateLike) -> DataFrame:
-    """The differential between the states of the change log at two times."""
-    return snapshot_diff(state_at(changes, base_at), state_at(changes, current_at))
+    """The differential between the states of the change log at two times.
+
+    Both states come out of one aggregation per order (the latest change up
+    to each time), so the log is scanned and shuffled once and no join is
+    needed. The result equals :func:`snapshot_diff` of the two states.
+    """
+    row = F.struct("ts", "seq", "op", *ORDER_PAYLOAD)
+    both = changes.groupBy(KEY).agg(
+        F.max(F.when(F.col("ts") <= ts_lit(base_at), row)).alias("b"),
+        F.max(F.when(F.col("ts") <= ts_lit(current_at), row)).alias("c"),
+    )
+    in_base = F.col("b").isNotNull() & (F.col("b.op") != "D")
+    in_current = F.col("c").isNotNull() & (F.col("c.op") != "D")
+    same = F.lit(True)
+    for p in ORDER_PAYLOAD:
+        same = same & F.col(f"b.{p}").eqNullSafe(F.col(f"c.{p}"))
+    change = (
+        F.when(~in_base & in_current, F.lit("I"))
+        .when(in_base & ~in_current, F.lit("D"))
+        .when(in_base & in_current & ~same, F.lit("U"))
+    )
+    tagged = both.withColumn("change", change).filter(F.col("change").isNotNull())
+    source = F.when(F.col("change") == "D", F.col("b")).otherwise(F.col("c"))
+    return tagged.select("change", KEY, source.alias("r")).select(
+        "change", KEY, *[F.col(f"r.{p}").alias(p) for p in ORDER_PAYLOAD]
+    )
 
 
 __all__ = [

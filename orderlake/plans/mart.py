@@ -143,7 +143,10 @@ def bi_mart_load(orders: DataFrame, details: DataFrame, root: str, *, as_of: Dat
 
 def fact_by_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Lines, orders, quantity and line revenue per year and month of the calendar."""
-    joined = fact.join(calendar.select("DateKey", "Year", "Month", "MonthName"), F.col("OrderDateKey") == F.col("DateKey"))
+    # The calendar has one row per day (a few thousand): a bounded broadcast.
+    joined = fact.join(
+        F.broadcast(calendar.select("DateKey", "Year", "Month", "MonthName")), F.col("OrderDateKey") == F.col("DateKey")
+    )
     return joined.groupBy("Year", "Month", "MonthName").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("OrderID").alias("orders"),

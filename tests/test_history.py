@@ -55,3 +55,25 @@ def test_segments_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == ["2026-03-08 02:30:00", "2026-01-01 23:45:00"]
+
+
+def test_seq_conflicts_and_sequence_issues(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from orderlake.sources.schemas import ORDER_CHANGES
+
+    t = dt.datetime(2026, 1, 1)
+    # Change rows made up for the test: a conflicting seq, a repeated copy, a clock running behind.
+    rows = [
+        (1, t, "I", 7, 1, 1, t, None, None, "Open", Decimal(1)),
+        (1, t, "I", 7, 1, 1, t, None, None, "Open", Decimal(1)),
+        (2, t + dt.timedelta(hours=2), "U", 7, 1, 1, t, None, None, "Open", Decimal(2)),
+        (3, t + dt.timedelta(hours=1), "U", 7, 1, 1, t, None, None, None, None),
+        (4, t, "D", 8, None, None, None, None, None, None, None),
+        (5, t, "I", 9, 1, 1, t, None, None, "Open", Decimal(1)),
+        (5, t, "I", 9, 1, 1, t, None, None, "Open", Decimal(9)),
+        (6, t, "I", 7, 1, 1, t, None, None, "Open", Decimal(1)),
+    ]
+    got = sorted((r.seq, r.issue) for r in history.change_log_validation(spark.createDataFrame(rows, ORDER_CHANGES)).collect())
+    assert got == [(3, "ts_behind"), (4, "delete_missing"), (5, "seq_conflict"), (6, "insert_existing"), (6, "ts_behind")]
