@@ -4,7 +4,8 @@
 Here the rows are range-partitioned on the order, each range computes its
 local running totals, and the per-range totals (one row per partition, so
 their size is bounded by the partition count, not by the data) are turned
-into offsets and broadcast back.
+into offsets and broadcast back. The input is checkpointed first, because
+range partitioning samples it before the main pass reads it again.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.sources.workspace import materialize
+
 _PID = "_range_id"
 
 
@@ -29,7 +32,7 @@ def running_totals(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in values.items()])
+    staged = materialize(df.select("*", *[expr.alias(f"_v_{name}") for name, expr in values.items()]))
     ranged = staged.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
 
     local_w = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -63,7 +66,7 @@ def running_max_before(df: DataFrame, order: list[Column], value: Column, name:
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.withColumn("_v", value).repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    ranged = materialize(df.withColumn("_v", value)).repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
     before_local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_l", F.max("_v").over(before_local))
     per_range = ranged.groupBy(_PID).agg(F.max("_v").alias("_p"))

@@ -17,6 +17,7 @@ from orderlake.functions.dates import DateLike, default_range, in_day_range, mid
 from orderlake.functions.decimals import round_quotient, trunc_quotient
 from orderlake.functions.status import clean_label
 from orderlake.operators.prefix import running_totals
+from orderlake.sources.workspace import materialize
 
 # Calendar months a KPI report looks back when no start date is given.
 DEFAULT_MONTHS_BACK = 1
@@ -259,53 +260,52 @@ def abc_product_classification(details) -> DataFrame:
     return ranked.select("ProductID", "revenue", F.col("rank").cast("int").alias("rank"), cls.alias("class"))
 
 
-def _worse_counts(profile: DataFrame, col: str, worse_first: Column) -> DataFrame:
-    """Per distinct value of ``col``: how many rows are strictly worse, and how many rows there are."""
-    histogram = profile.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    cumulative = running_totals(histogram, [worse_first], {"_at_or_worse": F.col("_n")})
-    return cumulative.select(
-        col,
-        (F.col("_at_or_worse") - F.col("_n")).alias(f"_{col}_worse"),
-        F.col("_at_or_worse_total").alias(f"_{col}_n"),
-    )
-
-
 def customer_rfm(orders, customers, *, as_of) -> DataFrame:
     """Recency, frequency and monetary values per customer with 1-to-5 scores.
 
     A value's rank is 1 plus the number of customers with a strictly worse
     value, and the score is ``1 + floor(5 * (rank - 1) / n)``; customers with
     no monetary value get no monetary score and are not counted in its ``n``.
-    Scores come from value histograms with distributed running totals, so no
-    global window is needed.
+
+    The customer profile is aggregated once and checkpointed. The three
+    metrics are then stacked into one (metric, key) histogram, keyed so that
+    a smaller key is worse, and a single distributed running total gives every
+    value's count of strictly worse customers.
     """
     now = ts_lit(as_of)
     known = orders.filter(F.col("OrderDate") <= now).join(customers.select("CustomerID"), "CustomerID", "left_semi")
-    profile = known.groupBy("CustomerID").agg(
-        midnights_between(F.max("OrderDate"), now).cast("int").alias("recency_days"),
-        F.count(F.lit(1)).alias("frequency"),
-        _money_sum("TotalAmount").alias("monetary"),
-    )
-    scored = profile
-    for col, worse_first in (
-        ("recency_days", F.col("recency_days").desc()),
-        ("frequency", F.col("frequency").asc()),
-        ("monetary", F.col("monetary").asc()),
-    ):
-        scored = scored.join(_worse_counts(profile, col, worse_first), col, "left")
-
-    def score(col: str) -> Column:
-        worse, n = F.col(f"_{col}_worse"), F.col(f"_{col}_n")
-        return (F.floor(F.lit(5) * worse / n) + 1).cast("int")
-
-    return scored.select(
-        "CustomerID",
-        "recency_days",
-        "frequency",
-        "monetary",
-        score("recency_days").alias("r_score"),
-        score("frequency").alias("f_score"),
-        score("monetary").alias("m_score"),
+    profile = materialize(
+        known.groupBy("CustomerID").agg(
+            midnights_between(F.max("OrderDate"), now).cast("int").alias("recency_days"),
+            F.count(F.lit(1)).alias("frequency"),
+            _money_sum("TotalAmount").alias("monetary"),
+        )
+    )
+    key = "decimal(38,6)"
+    stacked = F.array(
+        F.struct(F.lit("r").alias("metric"), (-F.col("recency_days")).cast(key).alias("key")),
+        F.struct(F.lit("f").alias("metric"), F.col("frequency").cast(key).alias("key")),
+        F.struct(F.lit("m").alias("metric"), F.col("monetary").cast(key).alias("key")),
+    )
+    long = profile.select("CustomerID", F.explode(stacked).alias("s")).select("CustomerID", "s.*").filter(
+        F.col("key").isNotNull()
+    )
+    histogram = long.groupBy("metric", "key").agg(F.count(F.lit(1)).alias("n"))
+    cumulative = running_totals(histogram, [F.col("metric").asc(), F.col("key").asc()], {"cum": F.col("n")}, grand_totals=False)
+    per_metric = histogram.groupBy("metric").agg(F.sum("n").alias("metric_n"))
+    # Three rows, one per metric: a bounded single-partition window and broadcast.
+    starts = per_metric.withColumn(
+        "before", F.coalesce(F.sum("metric_n").over(Window.orderBy("metric").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    worse = F.col("cum") - F.col("n") - F.col("before")
+    scores = cumulative.join(F.broadcast(starts), "metric").select(
+        "metric", "key", (F.floor(F.lit(5) * worse / F.col("metric_n")) + 1).cast("int").alias("score")
+    )
+    per_customer = long.join(scores, ["metric", "key"]).groupBy("CustomerID").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("score"))).alias(f"{m}_score") for m in ("r", "f", "m")]
+    )
+    return profile.join(per_customer, "CustomerID").select(
+        "CustomerID", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
 
 

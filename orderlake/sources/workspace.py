@@ -16,16 +16,26 @@ from pyspark.sql import SparkSession
 
 def base_folder(spark: SparkSession) -> str:
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    folder = sc.getCheckpointDir()
     if not folder:
-        folder = tempfile.mkdtemp(prefix="orderlake-")
-        sc.setCheckpointDir(folder)
-        folder = sc.getCheckpointDir() or folder
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        # Only when the cluster names no checkpoint folder (a local session) is a private one made.
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderlake-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared base folder."""
     return f"{base_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used before a plan reads the same input several times (range-partition
+    sampling, then the main pass): upstream work runs once and the lineage is
+    cut, so a lost executor recomputes from the checkpoint.
+    """
+    base_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
