@@ -46,18 +46,25 @@ def write_conformed(conformed: DataFrame, clean_path: str, quarantine_path: str)
     conformed.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
 
 
-def key_problems(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that are NULL (in any part) or shared by several rows, with the number of rows."""
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+def _key_issue(keys: list[str]) -> Column:
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    issue = F.when(any_null, F.lit("null_key")).when(F.col("rows") > 1, F.lit("repeated_key"))
-    return counted.withColumn("issue", issue).filter(F.col("issue").isNotNull())
+    return F.when(any_null, F.lit("null_key")).when(F.col("rows") > 1, F.lit("repeated_key"))
+
+
+def key_problems(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that are NULL (in any part) or shared by several rows, with the number of rows."""
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.withColumn("issue", _key_issue(keys)).filter(F.col("issue").isNotNull())
 
 
 def source_key_check(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """NULL or repeated keys of the extract, and lines whose header is missing."""
+    """NULL or repeated keys of the extract, and lines whose header is missing.
+
+    Each table is counted per key once; key issues and orphan lines both come
+    from that count.
+    """
     header_keys = key_problems(headers.select("DocEntry"), ["DocEntry"]).select(
         F.lit("source_headers").alias("table_name"),
         "DocEntry",
@@ -66,15 +73,17 @@ def source_key_check(headers: DataFrame, lines: DataFrame) -> DataFrame:
         "rows",
     )
     line_counts = lines.groupBy("DocEntry", "LineNum").agg(F.count(F.lit(1)).alias("rows"))
-    line_keys = key_problems(lines.select("DocEntry", "LineNum"), ["DocEntry", "LineNum"]).select(
-        F.lit("source_lines").alias("table_name"), "DocEntry", "LineNum", "issue", "rows"
+    known = headers.select("DocEntry").distinct().withColumn("_has_header", F.lit(True))
+    tagged = line_counts.join(known, "DocEntry", "left")
+    issues = F.array(
+        _key_issue(["DocEntry", "LineNum"]),
+        F.when(F.col("DocEntry").isNotNull() & F.col("_has_header").isNull(), F.lit("orphan_line")),
     )
-    orphans = (
-        line_counts.filter(F.col("DocEntry").isNotNull())
-        .join(headers.select("DocEntry"), "DocEntry", "left_anti")
-        .select(F.lit("source_lines").alias("table_name"), "DocEntry", "LineNum", F.lit("orphan_line").alias("issue"), "rows")
+    line_issues = (
+        tagged.select(F.lit("source_lines").alias("table_name"), "DocEntry", "LineNum", F.explode(issues).alias("issue"), "rows")
+        .filter(F.col("issue").isNotNull())
     )
-    return header_keys.unionByName(line_keys).unionByName(orphans)
+    return header_keys.unionByName(line_issues)
 
 
 def unknown_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -165,8 +165,11 @@ def moving_average_daily_revenue(orders, window_days: int = 7) -> DataFrame:
     runs over a table bounded by the length of the history, not by the number
     of orders.
     """
-    daily = orders.groupBy(F.col("OrderDate").cast("date").alias("day")).agg(
-        F.sum("TotalAmount").cast("decimal(38,6)").alias("amount")
+    # One row per day: checkpointed so the bounds and the join do not re-read the orders.
+    daily = materialize(
+        orders.groupBy(F.col("OrderDate").cast("date").alias("day")).agg(
+            F.sum("TotalAmount").cast("decimal(38,6)").alias("amount")
+        )
     )
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
@@ -185,8 +188,9 @@ def moving_average_daily_revenue(orders, window_days: int = 7) -> DataFrame:
 
 def year_over_year_sales(orders) -> DataFrame:
     """Monthly revenue next to the same month one year earlier, with growth in percent."""
-    monthly = orders.groupBy(month_start(F.col("OrderDate")).alias("month")).agg(
-        _money_sum("TotalAmount").alias("revenue")
+    # One row per month: checkpointed so the self-join does not re-read the orders.
+    monthly = materialize(
+        orders.groupBy(month_start(F.col("OrderDate")).alias("month")).agg(_money_sum("TotalAmount").alias("revenue"))
     )
     prior = monthly.select(F.add_months("month", 12).alias("month"), F.col("revenue").alias("prior_revenue"))
     joined = monthly.join(prior, "month", "left")
@@ -310,21 +314,28 @@ def customer_rfm(orders, customers, *, as_of) -> DataFrame:
 
 
 def customer_cohort_retention(orders) -> DataFrame:
-    """Monthly cohorts by first order month and how many order again k months later."""
+    """Monthly cohorts by first order month and how many order again k months later.
+
+    After the distinct (customer, month) step each customer has at most one
+    row per month, so the cohort is a window minimum over a bounded group, and
+    the cohort size is the count at offset 0 (every member is active in its
+    own first month): one pass over the orders, no self-join.
+    """
     active = (
         orders.filter(F.col("CustomerID").isNotNull())
         .select("CustomerID", month_start(F.col("OrderDate")).alias("month"))
         .distinct()
     )
-    cohorts = active.groupBy("CustomerID").agg(F.min("month").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    offsets = (
-        active.join(cohorts, "CustomerID")
-        .withColumn("month_offset", F.months_between("month", "cohort").cast("int"))
+    with_cohort = active.withColumn("cohort", F.min("month").over(Window.partitionBy("CustomerID")))
+    counts = (
+        with_cohort.withColumn("month_offset", F.months_between("month", "cohort").cast("int"))
         .groupBy("cohort", "month_offset")
         .agg(F.count(F.lit(1)).alias("active"))
     )
-    return offsets.join(sizes, "cohort").select(
+    sized = counts.withColumn(
+        "cohort_size", F.max(F.when(F.col("month_offset") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    )
+    return sized.select(
         "cohort",
         "month_offset",
         "cohort_size",
