@@ -35,16 +35,19 @@ KPI_REP_ID = 3
 # On-time delivery ------------------------------------------------------------
 
 def otd_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery status, signed days of variance and on-time flag of each half-year order with a known customer, newest first."""
     t = Tables(spark, root)
     return delivery.otd_detail(t.sales_orders, t.customers, PERIOD_START, PERIOD_END, as_of=RUN_AS_OF)
 
 
 def otd_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row of status counts, on-time rate, truncated average lateness and revenue over the half-year orders."""
     t = Tables(spark, root)
     return delivery.otd_summary(t.sales_orders, t.customers, PERIOD_START, PERIOD_END, as_of=RUN_AS_OF)
 
 
 def otd_detail_one_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The on-time detail restricted to the key account, the report's optional customer filter."""
     t = Tables(spark, root)
     return delivery.otd_detail(
         t.sales_orders, t.customers, PERIOD_START, PERIOD_END, customer_id=KEY_ACCOUNT_ID, as_of=RUN_AS_OF
@@ -52,6 +55,7 @@ def otd_detail_one_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def otd_summary_default_range(spark: SparkSession, root: str) -> DataFrame:
+    """The on-time summary with no range given: the 30 days before the run date."""
     t = Tables(spark, root)
     return delivery.otd_summary(t.sales_orders, t.customers, as_of=RUN_AS_OF)
 
@@ -63,54 +67,65 @@ def otd_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def otd_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """On-time trend: status counts and rate per calendar month of order date, all orders up to the run time."""
     return delivery.otd_by_month(Tables(spark, root).sales_orders, as_of=RUN_AS_OF)
 
 
 def otd_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """On-time scorecard per customer over the half year."""
     t = Tables(spark, root)
     return delivery.otd_by_customer(t.sales_orders, t.customers, PERIOD_START, PERIOD_END, as_of=RUN_AS_OF)
 
 
 def otd_by_rep(spark: SparkSession, root: str) -> DataFrame:
+    """On-time scorecard per known sales representative over the half year."""
     t = Tables(spark, root)
     return delivery.otd_by_rep(t.sales_orders, t.sales_reps, PERIOD_START, PERIOD_END, as_of=RUN_AS_OF)
 
 
 def late_order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Undelivered, not cancelled orders past their promise, most overdue first, for expediting."""
     t = Tables(spark, root)
     return delivery.late_order_backlog(t.sales_orders, t.customers, as_of=RUN_AS_OF)
 
 
 def pending_orders_due_soon(spark: SparkSession, root: str) -> DataFrame:
+    """Undelivered orders promised within the next seven days, for delivery planning."""
     return delivery.pending_orders_due_soon(Tables(spark, root).sales_orders, as_of=RUN_AS_OF)
 
 
 def delivery_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with impossible or suspicious delivery dates that distort on-time figures."""
     return delivery.delivery_date_anomalies(Tables(spark, root).sales_orders, as_of=RUN_AS_OF)
 
 
 def delivery_lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of order-to-delivery days per rep."""
     return delivery.delivery_lead_time_percentiles(Tables(spark, root).sales_orders)
 
 
 # Sales KPIs and trends ---------------------------------------------------------
 
 def sales_by_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Sales KPIs per representative over the half year."""
     t = Tables(spark, root)
     return sales.sales_by_rep(t.sales_orders, t.sales_reps, PERIOD_START, PERIOD_END)
 
 
 def sales_by_rep_one_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Sales KPIs of the house account (rep 0), the report's rep filter with a real id of 0."""
     t = Tables(spark, root)
     return sales.sales_by_rep(t.sales_orders, t.sales_reps, PERIOD_START, PERIOD_END, HOUSE_ACCOUNT_REP_ID)
 
 
 def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity, line revenue, mean unit price and orders per product over the half year, highest revenue first."""
     t = Tables(spark, root)
     return sales.sales_by_product(t.order_details, t.products, t.sales_orders, PERIOD_START, PERIOD_END)
 
 
 def sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, spend, mean order value and last purchase per customer over the half year, highest spend first."""
     t = Tables(spark, root)
     return sales.sales_by_customer(t.customers, t.sales_orders, PERIOD_START, PERIOD_END)
 
@@ -125,50 +140,61 @@ def sales_kpis_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_sales_by_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per rep and calendar month over the whole history."""
     return sales.monthly_sales_by_rep(Tables(spark, root).sales_orders)
 
 
 def rep_ranking_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Top three reps by revenue in every month, ties sharing a rank."""
     t = Tables(spark, root)
     return sales.rep_ranking_monthly(t.sales_orders, t.sales_reps)
 
 
 def running_revenue_ytd(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and year-to-date revenue per rep."""
     return sales.running_revenue_ytd(Tables(spark, root).sales_orders)
 
 
 def moving_average_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Company daily revenue over every calendar day with a trailing seven-day mean."""
     return sales.moving_average_daily_revenue(Tables(spark, root).sales_orders)
 
 
 def year_over_year_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue against the same month a year earlier, with growth in percent."""
     return sales.year_over_year_sales(Tables(spark, root).sales_orders)
 
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, quantity and line revenue per cleaned product category."""
     t = Tables(spark, root)
     return sales.category_revenue(t.order_details, t.products)
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest-revenue products of each cleaned category."""
     t = Tables(spark, root)
     return sales.top_products_per_category(t.order_details, t.products)
 
 
 def abc_product_classification(spark: SparkSession, root: str) -> DataFrame:
+    """ABC class of every product by cumulative share of line revenue."""
     return sales.abc_product_classification(Tables(spark, root).order_details)
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary profile of each customer with 1-to-5 scores, for campaign targeting."""
     t = Tables(spark, root)
     return sales.customer_rfm(t.sales_orders, t.customers, as_of=RUN_AS_OF)
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again in each later month."""
     return sales.customer_cohort_retention(Tables(spark, root).sales_orders)
 
 
 def rep_customer_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Customers served by several reps, with the top rep and its share, for territory clean-up."""
     return sales.rep_customer_overlap(Tables(spark, root).sales_orders)
 
 
@@ -186,48 +212,58 @@ def conform_sales_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated keys and orphan lines of the ERP extract, checked before staging."""
     t = Tables(spark, root)
     return quality.source_key_check(t.source_headers, t.source_lines)
 
 
 def unknown_customer_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that customer-joined reports drop, so report totals can be reconciled."""
     t = Tables(spark, root)
     return quality.unknown_customer_orders(t.sales_orders, t.customers)
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose order does not exist, per missing order id."""
     t = Tables(spark, root)
     return quality.orphan_order_lines(t.order_details, t.sales_orders)
 
 
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers without lines, which drop out of product and fact loads."""
     t = Tables(spark, root)
     return quality.orders_without_lines(t.sales_orders, t.order_details)
 
 
 def order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose header total differs from the sum of their line totals."""
     t = Tables(spark, root)
     return quality.order_total_mismatch(t.sales_orders, t.order_details)
 
 
 def line_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose stored total differs from quantity x unit price, with the implied discount."""
     return quality.line_total_mismatch(Tables(spark, root).order_details)
 
 
 def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines stored more than once with identical values."""
     return quality.duplicate_order_lines(Tables(spark, root).order_details)
 
 
 def duplicate_customer_names(spark: SparkSession, root: str) -> DataFrame:
+    """Customers entered more than once under different ids with the same normalised name."""
     return quality.duplicate_customer_names(Tables(spark, root).customers)
 
 
 def document_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """ERP documents whose total differs from the sum of their extracted lines."""
     t = Tables(spark, root)
     return quality.document_total_check(t.source_headers, t.source_lines)
 
 
 def backdated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """ERP documents dated well before lower-numbered ones, which the one-day lookback never stages."""
     return quality.backdated_documents(Tables(spark, root).source_headers)
 
 
@@ -240,33 +276,40 @@ LOOKUP_TO = "2026-06-08 00:00:00"
 
 
 def effective_permissions(spark: SparkSession, root: str) -> DataFrame:
+    """Allowed or not, per user, object and action, from roles and grants."""
     t = Tables(spark, root)
     return access.effective_permissions(t.role_members, t.permission_grants, t.db_objects)
 
 
 def object_access_list(spark: SparkSession, root: str) -> DataFrame:
+    """Per object and action, users allowed and users blocked only by a deny."""
     t = Tables(spark, root)
     return access.object_access_list(t.role_members, t.permission_grants, t.db_objects)
 
 
 def denied_access_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Audit events the user's roles do not allow: possible breaches or misconfigured roles."""
     t = Tables(spark, root)
     return access.denied_access_attempts(t.access_audit, t.role_members, t.permission_grants)
 
 
 def audit_lookup_user(spark: SparkSession, root: str) -> DataFrame:
+    """Every audit event of one login, compared ignoring case."""
     return access.audit_lookup_user(Tables(spark, root).access_audit, LOOKUP_LOGIN)
 
 
 def audit_lookup_range(spark: SparkSession, root: str) -> DataFrame:
+    """Every audit event in the first week of June."""
     return access.audit_lookup_range(Tables(spark, root).access_audit, LOOKUP_FROM, LOOKUP_TO)
 
 
 def audit_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Events and distinct objects per day, login and action."""
     return access.audit_activity_daily(Tables(spark, root).access_audit)
 
 
 def dormant_privileged_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users who may change data but have not used the database for 90 days, for access review."""
     t = Tables(spark, root)
     return access.dormant_privileged_users(
         t.role_members, t.permission_grants, t.db_objects, t.access_audit, as_of=RUN_AS_OF
@@ -274,15 +317,18 @@ def dormant_privileged_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmapped_audit_users(spark: SparkSession, root: str) -> DataFrame:
+    """Logins in the audit log that hold no role."""
     t = Tables(spark, root)
     return access.unmapped_audit_users(t.access_audit, t.role_members)
 
 
 def audit_duplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events logged more than once under different audit ids."""
     return access.audit_duplicate_events(Tables(spark, root).access_audit)
 
 
 def audit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each login with a 30-minute inactivity gap."""
     return access.audit_sessions(Tables(spark, root).access_audit)
 
 
@@ -303,6 +349,7 @@ POINT_IN_TIME = "2026-04-01 00:00:00"
 
 
 def snapshot_full(spark: SparkSession, root: str) -> DataFrame:
+    """Write today's full copy of the orders into its dated partition and read it back."""
     out = run_folder(spark, "snapshot_full")
     return history.snapshot_full(Tables(spark, root).sales_orders, f"{out}/orders", as_of=RUN_AS_OF)
 
@@ -316,6 +363,7 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Fold changes older than 30 days into a new base (written with the kept changes); return the base."""
     out = run_folder(spark, "history_retention")
     return history.history_retention(
         Tables(spark, root).order_changes, f"{out}/base", f"{out}/changes", as_of=RUN_AS_OF
@@ -323,10 +371,12 @@ def history_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_history_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of every version of every order, for audits and point-in-time joins."""
     return history.order_history_versions(Tables(spark, root).order_changes)
 
 
 def change_log_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Conflicting sequence numbers, clocks running behind and impossible operations in the change log."""
     return history.change_log_validation(Tables(spark, root).order_changes)
 
 
@@ -354,11 +404,13 @@ BACKFILL_DAYS = 3650
 
 
 def bi_mart_load(spark: SparkSession, root: str) -> DataFrame:
+    """The BI transform into a fresh location: calendar once, then the recent order lines into the fact; return the fact."""
     t = Tables(spark, root)
     return mart.bi_mart_load(t.sales_orders, t.order_details, run_folder(spark, "bi_mart"), as_of=RUN_AS_OF)
 
 
 def sales_fact_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Initial full load of the fact over the whole order history; return the fact."""
     t = Tables(spark, root)
     return mart.bi_mart_load(
         t.sales_orders, t.order_details, run_folder(spark, "bi_backfill"), as_of=RUN_AS_OF, lookback_days=BACKFILL_DAYS
@@ -366,15 +418,18 @@ def sales_fact_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _history_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of the whole order history, without surrogate ids (for star queries)."""
     t = Tables(spark, root)
     return mart.fact_rows(t.sales_orders, t.order_details, as_of=RUN_AS_OF, lookback_days=BACKFILL_DAYS)
 
 
 def sales_fact_by_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """BI star query: the history fact per calendar year and month."""
     return mart.fact_by_calendar(_history_fact(spark, root), mart.date_dimension(spark, as_of=RUN_AS_OF))
 
 
 def weekday_weekend_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue per day of week with its name and weekend flag."""
     return mart.weekday_weekend_revenue(_history_fact(spark, root), mart.date_dimension(spark, as_of=RUN_AS_OF))
 
 
@@ -405,18 +460,22 @@ TRAIN_BEFORE = "2026-01-01"
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate delay quartiles and 95th percentile per customer from mergeable quantile sketches."""
     return sketches.approx_delivery_delay_quantiles(Tables(spark, root).sales_orders)
 
 
 def approx_distinct_customers_by_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per rep and month from HyperLogLog sketches."""
     return sketches.approx_distinct_customers_by_rep(Tables(spark, root).sales_orders)
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products on most order lines, with their line counts."""
     return sketches.approx_top_products(Tables(spark, root).order_details)
 
 
 def late_delivery_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a late-delivery model on 2025 and earlier deliveries and score the half year's orders."""
     t = Tables(spark, root)
     return models.late_delivery_risk_model(
         t.sales_orders,
@@ -429,10 +488,12 @@ def late_delivery_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly quantity forecast per product for the next four weeks."""
     t = Tables(spark, root)
     return models.product_demand_forecast(t.order_details, t.sales_orders, as_of=RUN_AS_OF)
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    """K-means segments of customers by order behaviour, for account management."""
     t = Tables(spark, root)
     return models.customer_segments_kmeans(t.sales_orders, t.customers, as_of=RUN_AS_OF)
