@@ -255,3 +255,25 @@ def audit_append(events: DataFrame, audit_path: str, run_folder: str, *, as_of:
         partition_by=["day"],
     )
     return appended.drop("day")
+
+
+# Working hours of the business day; access outside them, or at weekends, is reported.
+WORKDAY_START_HOUR = 7
+WORKDAY_END_HOUR = 19
+
+
+def after_hours_access(audit: DataFrame) -> DataFrame:
+    """Access outside working hours or at weekends, per lower-cased login and day.
+
+    ``events`` counts such audit rows; ``objects`` counts distinct non-NULL
+    (schema, object) pairs; ``writes`` counts INSERT, UPDATE and DELETE among
+    them (action compared upper-cased).
+    """
+    ts = F.col("Timestamp")
+    outside = (F.hour(ts) < WORKDAY_START_HOUR) | (F.hour(ts) >= WORKDAY_END_HOUR) | F.dayofweek(ts).isin(1, 7)
+    rows = audit.filter(ts.isNotNull() & outside)
+    return rows.groupBy(F.lower("Username").alias("Username"), ts.cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("SchemaName", "ObjectName").alias("objects"),
+        F.count(F.when(F.upper("Action").isin(*WRITE_ACTIONS), 1)).alias("writes"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, default_range, in_day_range, midnights_between, month_start, ts_lit
 from orderlake.functions.decimals import int_div, percent
-from orderlake.functions.status import LATE, ON_TIME, PENDING, days_variance, delivery_status, flag, is_cancelled
+from orderlake.functions.status import LATE, ON_TIME, PENDING, clean_label, days_variance, delivery_status, flag, is_cancelled
 
 DETAIL_COLUMNS = [
     "OrderID",
@@ -249,3 +249,38 @@ def delivery_lead_time_percentiles(orders) -> DataFrame:
         F.min(F.when(F.col("at_or_below") >= need50, F.col("lead_days"))).alias("p50_days"),
         F.min(F.when(F.col("at_or_below") >= need90, F.col("lead_days"))).alias("p90_days"),
     )
+
+
+def otd_by_category(orders, details, products, start, end, *, as_of) -> DataFrame:
+    """On-time delivery per cleaned product category over a date range.
+
+    An order counts once in every category among its lines (lines of unknown
+    products are ignored), so a category's rate reflects the orders that
+    carried it. Lines are reduced to distinct (order, category) pairs before
+    meeting the orders, so a product on a large share of lines costs one row
+    per order.
+    """
+    categories = (
+        details.select("OrderID", "ProductID")
+        .join(products.select("ProductID", clean_label(F.col("Category")).alias("category")), "ProductID")
+        .select("OrderID", "category")
+        .distinct()
+    )
+    rows = classify(orders.filter(in_day_range(F.col("OrderDate"), start, end)), as_of).select("OrderID", "DeliveryStatus")
+    return _scorecard(rows.join(categories, "OrderID"), ["category"]).select(
+        "category", "total", "on_time", "late", "pending", "otd_rate"
+    )
+
+
+def late_order_backlog_by_rep(orders, *, as_of) -> DataFrame:
+    """Overdue backlog per raw rep id (NULL its own group): orders, amount, oldest and mean days overdue."""
+    now = ts_lit(as_of)
+    overdue = orders.filter(
+        F.col("ActualDeliveryDate").isNull() & (F.col("PromisedDeliveryDate") < now) & ~is_cancelled(F.col("OrderStatus"))
+    ).withColumn("days_overdue", midnights_between(F.col("PromisedDeliveryDate"), now))
+    return overdue.groupBy("SalesRepID").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("TotalAmount").cast("decimal(38,6)").alias("amount"),
+        F.max("days_overdue").cast("int").alias("max_days_overdue"),
+        int_div(F.sum("days_overdue"), F.count(F.lit(1))).cast("int").alias("avg_days_overdue"),
+    )

@@ -497,3 +497,23 @@ def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments of customers by order behaviour, for account management."""
     t = Tables(spark, root)
     return models.customer_segments_kmeans(t.sales_orders, t.customers, as_of=RUN_AS_OF)
+
+
+# Further reports -----------------------------------------------------------------
+
+def otd_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """On-time delivery per cleaned product category over the half year."""
+    t = Tables(spark, root)
+    return delivery.otd_by_category(
+        t.sales_orders, t.order_details, t.products, PERIOD_START, PERIOD_END, as_of=RUN_AS_OF
+    )
+
+
+def late_order_backlog_by_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Overdue backlog totals per sales rep at the run time, for expediting."""
+    return delivery.late_order_backlog_by_rep(Tables(spark, root).sales_orders, as_of=RUN_AS_OF)
+
+
+def after_hours_access(spark: SparkSession, root: str) -> DataFrame:
+    """Database access outside working hours or at weekends, per login and day."""
+    return access.after_hours_access(Tables(spark, root).access_audit)
