@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, ts_lit
+from orderlake.operators.prefix import running_totals
 
 
 class KeyCheckError(ValueError):
@@ -123,3 +124,17 @@ def not_yet_loaded(batch: DataFrame, target: DataFrame, keys: list[str]) -> Data
     batch_keys = batch.select(*keys).distinct()
     relevant = target.select(*keys).join(batch_keys, keys, "left_semi")
     return batch.join(relevant, keys, "left_anti")
+
+
+def with_ordered_ids(rows: DataFrame, column: str, start_after: int, order: list[str]) -> DataFrame:
+    """Number ``rows`` ``start_after + 1`` to ``start_after + n`` in the order of ``order``
+    (ascending, NULLs first), so the numbering is reproducible.
+
+    Rows that tie on ``order`` get consecutive ids in any order; ``order``
+    should cover every column that can differ, so that tied rows are identical.
+    The numbering is a distributed running count (range partitions plus
+    carried offsets); no task holds all rows.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    counted = running_totals(rows, sort, {"_n": F.lit(1).cast("bigint")}, grand_totals=False)
+    return counted.withColumn(column, (F.col("_n") + F.lit(int(start_after))).cast("bigint")).drop("_n")

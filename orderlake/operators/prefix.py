@@ -5,7 +5,8 @@ Here the rows are range-partitioned on the order, each range computes its
 local running totals, and the per-range totals (one row per partition, so
 their size is bounded by the partition count, not by the data) are turned
 into offsets and broadcast back. The input is checkpointed first, because
-range partitioning samples it before the main pass reads it again.
+range partitioning samples it before the main pass reads it again, and the
+range assignment is checkpointed too, so every branch sees the same ranges.
 """
 
 from __future__ import annotations
@@ -18,6 +19,16 @@ from orderlake.sources.workspace import materialize
 _PID = "_range_id"
 
 
+def _fixed_ranges(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """Range-partition ``df`` and record each row's range, checkpointed.
+
+    Range boundaries come from a sample whose seed depends on the plan, so
+    two branches of one query could draw different boundaries. Writing the
+    rows with their range id fixes one assignment that every branch reads.
+    """
+    return materialize(df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()))
+
+
 def running_totals(
     df: DataFrame,
     order: list[Column],
@@ -33,7 +44,7 @@ def running_totals(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = materialize(df.select("*", *[expr.alias(f"_v_{name}") for name, expr in values.items()]))
-    ranged = staged.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    ranged = _fixed_ranges(staged, order, n)
 
     local_w = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged
@@ -66,7 +77,7 @@ def running_max_before(df: DataFrame, order: list[Column], value: Column, name:
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.withColumn("_v", value)).repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    ranged = _fixed_ranges(materialize(df.withColumn("_v", value)), order, n)
     before_local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_l", F.max("_v").over(before_local))
     per_range = ranged.groupBy(_PID).agg(F.max("_v").alias("_p"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, ts_lit
-from orderlake.operators.loads import append_checked, max_id, table_exists, with_surrogate_ids
+from orderlake.operators.loads import append_checked, max_id, table_exists, with_ordered_ids
 from orderlake.operators.sessions import sessionize
 from orderlake.sources.schemas import ACCESS_AUDIT
 
@@ -233,7 +233,8 @@ def audit_append(events: DataFrame, audit_path: str, run_folder: str, *, as_of:
     """Append access events to the audit table (partitioned by day); return the appended rows.
 
     A missing Timestamp becomes ``as_of``; each event gets a new AuditID above
-    the largest stored one, with no gaps. Events logged twice stay two rows.
+    the largest stored one, with no gaps, numbered in the order of its columns
+    (time first). Events logged twice stay two rows.
     """
     spark = events.sparkSession
     start_after = 0
@@ -243,9 +244,7 @@ def audit_append(events: DataFrame, audit_path: str, run_folder: str, *, as_of:
     filled = events.select(
         *[F.coalesce(F.col(c), ts_lit(as_of)).alias(c) if c == "Timestamp" else F.col(c) for c in fields]
     )
-    filled.write.mode("overwrite").parquet(f"{run_folder}/events")
-    fixed = spark.read.parquet(f"{run_folder}/events")
-    numbered = with_surrogate_ids(fixed, "AuditID", start_after)
+    numbered = with_ordered_ids(filled, "AuditID", start_after, fields)
     appended = append_checked(
         numbered.withColumn("day", F.col("Timestamp").cast("date")),
         audit_path,

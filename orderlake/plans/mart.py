@@ -22,7 +22,7 @@ from orderlake.operators.loads import (
     not_yet_loaded,
     read_target,
     table_exists,
-    with_surrogate_ids,
+    with_ordered_ids,
 )
 from orderlake.sources.schemas import DATE_DIM, SALES_FACT
 
@@ -33,6 +33,9 @@ MONTH_NAMES = [
 ]
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
+# Order in which new fact rows receive their ids; the other columns follow from OrderID.
+FACT_ORDER = ["OrderID", "ProductKey", "Quantity", "UnitPrice", "LineTotal"]
+
 # Days of order history the incremental fact load looks back.
 DEFAULT_LOOKBACK_DAYS = 30
 
@@ -108,16 +111,16 @@ def sales_fact_load(
     as_of: DateLike,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Append new fact rows with FactID continuing from the largest existing id; return them."""
+    """Append new fact rows with FactID continuing from the largest existing id; return them.
+
+    New rows are numbered in ``FACT_ORDER``, so a re-run assigns the same ids.
+    """
     spark = orders.sparkSession
     ensure_table(spark, fact_path, SALES_FACT)
     fact = read_target(spark, fact_path, SALES_FACT)
     start_after = max_id(fact, "FactID")
     candidates = new_fact_rows(fact_rows(orders, details, as_of=as_of, lookback_days=lookback_days), fact)
-    # Materialise the new rows first, so numbering and the append see fixed input.
-    candidates.write.mode("overwrite").parquet(f"{run_folder}/new")
-    fixed = spark.read.parquet(f"{run_folder}/new")
-    numbered = with_surrogate_ids(fixed, "FactID", start_after)
+    numbered = with_ordered_ids(candidates, "FactID", start_after, FACT_ORDER)
     return append_checked(numbered, fact_path, f"{run_folder}/numbered", SALES_FACT, keys=["FactID"])
 
 

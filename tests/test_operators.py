@@ -72,3 +72,25 @@ def test_neighbors_match_brute_force(spark):
             prev = mine[i - 1][1] if i > 0 else None
             nxt = mine[i + 1][1] if i + 1 < len(mine) else None
             assert got[s] == (prev, nxt)
+
+
+def test_running_totals_with_sampled_ranges_and_ties(spark):
+    """Big enough that range boundaries are sampled; many tied rows."""
+    df = spark.range(0, 300_000, numPartitions=12).select((F.col("id") % 997).alias("k"), F.lit(1).alias("one"))
+    got = running_totals(df, [F.col("k").asc()], {"n": F.col("one")}, grand_totals=False)
+    stats = got.agg(F.count("*").alias("rows"), F.count_distinct("n").alias("ids"), F.min("n"), F.max("n")).first()
+    assert tuple(stats) == (300_000, 300_000, 1, 300_000)
+
+
+def test_ordered_ids_are_reproducible(spark):
+    from orderlake.operators.loads import with_ordered_ids
+
+    df = spark.range(0, 50_000, numPartitions=9).select((F.col("id") % 101).alias("a"), (F.col("id") % 7).alias("b"))
+    first = with_ordered_ids(df, "id", 10, ["a", "b"]).select("a", "b", "id")
+    second = with_ordered_ids(df.repartition(5), "id", 10, ["a", "b"]).select("a", "b", "id")
+    def per_key(d):
+        spans = d.groupBy("a", "b").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
+        return {(r.a, r.b): (r.lo, r.hi) for r in spans}
+
+    assert per_key(first) == per_key(second)
+    assert first.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (11, 50_010, 50_000)
