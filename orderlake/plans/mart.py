@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, add_months, date_key, date_lit, sunday_week, to_date, ts_lit
 from orderlake.operators.loads import (
@@ -33,6 +34,11 @@ MONTH_NAMES = [
 ]
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
+# The stored fact is partitioned by month (yyyymm of the order date), so date-bounded BI
+# queries read only their months; rows within a file are sorted by customer.
+FACT_PARTITION = "OrderMonthKey"
+STORED_FACT = T.StructType(SALES_FACT.fields + [T.StructField(FACT_PARTITION, T.IntegerType())])
+
 # Order in which new fact rows receive their ids; the other columns follow from OrderID.
 FACT_ORDER = ["OrderID", "ProductKey", "Quantity", "UnitPrice", "LineTotal"]
 
@@ -116,12 +122,24 @@ def sales_fact_load(
     New rows are numbered in ``FACT_ORDER``, so a re-run assigns the same ids.
     """
     spark = orders.sparkSession
-    ensure_table(spark, fact_path, SALES_FACT)
-    fact = read_target(spark, fact_path, SALES_FACT)
+    ensure_table(spark, fact_path, STORED_FACT, partition_by=[FACT_PARTITION])
+    fact = read_fact(spark, fact_path)
     start_after = max_id(fact, "FactID")
     candidates = new_fact_rows(fact_rows(orders, details, as_of=as_of, lookback_days=lookback_days), fact)
     numbered = with_ordered_ids(candidates, "FactID", start_after, FACT_ORDER)
-    return append_checked(numbered, fact_path, f"{run_folder}/numbered", SALES_FACT, keys=["FactID"])
+    month = (F.col("OrderDateKey") / 100).cast("int")
+    # No shuffle by month (a busy month would land in one task): each task writes its own
+    # rows per month, sorted by customer so readers can skip row groups on customer filters.
+    stored = numbered.withColumn(FACT_PARTITION, month).sortWithinPartitions(FACT_PARTITION, "CustomerKey")
+    appended = append_checked(
+        stored, fact_path, f"{run_folder}/numbered", STORED_FACT, keys=["FactID"], partition_by=[FACT_PARTITION]
+    )
+    return appended.select(*SALES_FACT.fieldNames())
+
+
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The stored fact with its declared columns (the month partition column dropped)."""
+    return read_target(spark, fact_path, STORED_FACT).select(*SALES_FACT.fieldNames())
 
 
 def ensure_date_dimension(spark: SparkSession, path: str, *, as_of: DateLike) -> DataFrame:
@@ -137,11 +155,10 @@ def bi_mart_load(orders: DataFrame, details: DataFrame, root: str, *, as_of: Dat
     Returns the whole fact after the run.
     """
     spark = orders.sparkSession
-    ensure_table(spark, f"{root}/sales_fact", SALES_FACT)
     ensure_date_dimension(spark, f"{root}/date_dim", as_of=as_of)
     run = f"{root}/_runs/{to_date(as_of).strftime('%Y%m%d')}-{dt.datetime.now().strftime('%H%M%S%f')}"
     sales_fact_load(orders, details, f"{root}/sales_fact", run, as_of=as_of, lookback_days=lookback_days)
-    return read_target(spark, f"{root}/sales_fact", SALES_FACT)
+    return read_fact(spark, f"{root}/sales_fact")
 
 
 def fact_by_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:

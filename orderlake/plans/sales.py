@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import DateLike, default_range, in_day_range, midnights_between, month_start, ts_lit
+from orderlake.functions.dates import default_range, in_day_range, midnights_between, month_start, ts_lit
 from orderlake.functions.decimals import round_quotient, trunc_quotient
 from orderlake.functions.status import clean_label
 from orderlake.operators.prefix import running_totals
