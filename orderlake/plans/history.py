@@ -215,6 +215,29 @@ def change_log_validation(changes: DataFrame) -> DataFrame:
     return conflicts.unionByName(sequence)
 
 
+def split_seq_conflicts(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split change rows into those safe to archive or apply and those whose seq conflicts.
+
+    A seq conflicts when its rows differ in any column; all rows of such a seq
+    go to the second frame, to be quarantined away from the archive.
+    """
+    row = F.struct(*CHANGE_FIELDS[1:])
+    conflicting = (
+        changes.groupBy("seq")
+        .agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+        .filter(~F.col("lo").eqNullSafe(F.col("hi")))
+        .select("seq")
+    )
+    return changes.join(conflicting, "seq", "left_anti"), changes.join(conflicting, "seq", "left_semi")
+
+
+def quarantine_seq_conflicts(changes: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the rows of conflicting seqs to ``quarantine_path``; return the remaining rows."""
+    clean, conflicting = split_seq_conflicts(changes)
+    conflicting.select(*CHANGE_FIELDS).write.mode("overwrite").parquet(quarantine_path)
+    return clean
+
+
 def snapshot_diff_between(changes: DataFrame, base_at: DateLike, current_at: DateLike) -> DataFrame:
     """The differential between the states of the change log at two times.
 
@@ -256,6 +279,8 @@ __all__ = [
     "snapshot_diff",
     "snapshot_diff_between",
     "snapshot_full",
+    "split_seq_conflicts",
+    "quarantine_seq_conflicts",
     "state_at",
     "write_diff",
 ]

@@ -376,8 +376,13 @@ def order_history_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_log_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Conflicting sequence numbers, clocks running behind and impossible operations in the change log."""
-    return history.change_log_validation(Tables(spark, root).order_changes)
+    """Conflicting sequence numbers, clocks running behind and impossible operations in the change log.
+
+    Rows of conflicting sequence numbers are also written to a quarantine folder, away from the archive.
+    """
+    changes = Tables(spark, root).order_changes
+    history.quarantine_seq_conflicts(changes, f"{run_folder(spark, 'change_log_quarantine')}/rows")
+    return history.change_log_validation(changes)
 
 
 def otd_summary_point_in_time(spark: SparkSession, root: str) -> DataFrame:

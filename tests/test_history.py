@@ -77,3 +77,22 @@ def test_seq_conflicts_and_sequence_issues(spark):
     ]
     got = sorted((r.seq, r.issue) for r in history.change_log_validation(spark.createDataFrame(rows, ORDER_CHANGES)).collect())
     assert got == [(3, "ts_behind"), (4, "delete_missing"), (5, "seq_conflict"), (6, "insert_existing"), (6, "ts_behind")]
+
+
+def test_conflicting_seqs_are_split_off(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from orderlake.sources.schemas import ORDER_CHANGES
+
+    t = dt.datetime(2026, 1, 1)
+    # Change rows made up for the test: seq 2 has two different versions, seq 1 a repeated copy.
+    rows = [
+        (1, t, "I", 7, 1, 1, t, None, None, "Open", Decimal(1)),
+        (1, t, "I", 7, 1, 1, t, None, None, "Open", Decimal(1)),
+        (2, t, "U", 7, 1, 1, t, None, None, "Open", Decimal(2)),
+        (2, t, "U", 7, 1, 1, t, None, None, "Open", Decimal(3)),
+    ]
+    clean = history.quarantine_seq_conflicts(spark.createDataFrame(rows, ORDER_CHANGES), f"{scratch}/q")
+    assert sorted(r.seq for r in clean.collect()) == [1, 1]
+    assert sorted(r.TotalAmount for r in spark.read.parquet(f"{scratch}/q").collect()) == [Decimal(2), Decimal(3)]
