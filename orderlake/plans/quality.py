@@ -86,6 +86,21 @@ def source_key_check(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return header_keys.unionByName(line_issues)
 
 
+class ExtractKeyError(ValueError):
+    """The ERP extract has NULL or repeated keys; staging must not run."""
+
+
+def block_on_key_problems(headers: DataFrame, lines: DataFrame) -> None:
+    """Raise :class:`ExtractKeyError` when the extract has a NULL or repeated key.
+
+    Orphan lines do not block: they simply never stage. Only the first
+    problem is brought to the driver.
+    """
+    blocking = source_key_check(headers, lines).filter(F.col("issue").isin("null_key", "repeated_key")).limit(1).collect()
+    if blocking:
+        raise ExtractKeyError(f"extract blocked: {blocking[0].asDict()}")
+
+
 def unknown_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders that customer-joined reports drop: NULL or unknown customer."""
     known = customers.select("CustomerID", F.lit(True).alias("_known"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, to_date, ts_lit
 from orderlake.operators.loads import append_checked, ensure_table, not_yet_loaded, read_target, stamp
+from orderlake.plans.quality import block_on_key_problems
 from orderlake.sources.schemas import STAGED_HEADERS, STAGED_LINES
 
 # Days before the run date from which headers are extracted (from midnight).
@@ -95,7 +96,12 @@ def erp_extract(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     stop_after_headers: bool = False,
 ) -> None:
-    """The whole extract: headers first, then lines of every staged header."""
+    """The whole extract: headers first, then lines of every staged header.
+
+    The extract is checked first; NULL or repeated keys block the run before
+    anything is written.
+    """
+    block_on_key_problems(source_headers, source_lines)
     stage_order_headers(source_headers, headers_path, as_of=as_of, lookback_days=lookback_days)
     if not stop_after_headers:
         stage_order_lines(source_lines, headers_path, lines_path, as_of=as_of)

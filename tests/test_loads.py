@@ -92,3 +92,13 @@ def test_bi_mart_second_run_keeps_calendar(spark, scratch):
     assert mart.bi_mart_load(orders, lines, root, as_of="2024-03-16 12:00:00").count() == 1
     assert sorted(p.name for p in __import__("pathlib").Path(f"{root}/date_dim").glob("*.parquet")) == cal_files
     assert spark.read.schema(SALES_FACT).parquet(f"{root}/sales_fact").agg(F.max("FactID")).first()[0] == 1
+
+
+def test_extract_with_repeated_keys_is_blocked(spark, scratch):
+    from orderlake.plans.quality import ExtractKeyError
+
+    src = headers(spark, [(5, D(2024, 3, 14)), (5, D(2024, 3, 15))])
+    lines = spark.createDataFrame([], SOURCE_LINES)
+    with pytest.raises(ExtractKeyError):
+        staging.erp_extract(src, lines, f"{scratch}/h", f"{scratch}/l", as_of=AS_OF)
+    assert not __import__("os").path.exists(f"{scratch}/h")
