@@ -96,3 +96,20 @@ def test_conflicting_seqs_are_split_off(spark, scratch):
     clean = history.quarantine_seq_conflicts(spark.createDataFrame(rows, ORDER_CHANGES), f"{scratch}/q")
     assert sorted(r.seq for r in clean.collect()) == [1, 1]
     assert sorted(r.TotalAmount for r in spark.read.parquet(f"{scratch}/q").collect()) == [Decimal(2), Decimal(3)]
+
+
+def test_snapshot_replaces_only_its_day(spark, sf001, scratch):
+    orders = Tables(spark, sf001).sales_orders
+    root = f"{scratch}/snapshots"
+    history.snapshot_full(orders, root, as_of="2026-06-30 12:00:00")
+    history.snapshot_full(orders, root, as_of="2026-06-30 18:00:00")
+    history.snapshot_full(orders.limit(10), root, as_of="2026-07-01 02:00:00")
+    stored = spark.read.parquet(root).groupBy("snapshot").count()
+    assert {r.snapshot: r["count"] for r in stored.collect()} == {20260630: orders.count(), 20260701: 10}
+
+
+def test_archive_second_run_appends_nothing(spark, sf001, scratch):
+    changes = Tables(spark, sf001).order_changes
+    first = history.change_log_archive(changes, f"{scratch}/archive", f"{scratch}/run1")
+    assert first.count() == changes.select("seq").distinct().count()
+    assert history.change_log_archive(changes, f"{scratch}/archive", f"{scratch}/run2").count() == 0
