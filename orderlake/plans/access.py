@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, ts_lit
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.loads import append_checked, max_id, table_exists, with_ordered_ids
 from orderlake.operators.sessions import sessionize
 from orderlake.sources.schemas import ACCESS_AUDIT
@@ -45,8 +46,7 @@ def _role_object_rights(grants: DataFrame, objects: DataFrame) -> DataFrame:
     cover = (F.col("g.SchemaName") == F.col("o.SchemaName")) & (
         F.col("g.ObjectName").isNull() | (F.col("g.ObjectName") == F.col("o.ObjectName"))
     )
-    # Both sides are the fixed permission catalog (tens of rows).
-    covered = F.broadcast(g).join(F.broadcast(o), cover)
+    covered = broadcast_if_small(g).join(broadcast_if_small(o), cover)
     return covered.groupBy("g.RoleName", "o.SchemaName", "o.ObjectName", "g.Action").agg(
         F.max(F.col("g.Effect") == "GRANT").alias("granted"),
         F.max(F.col("g.Effect") == "DENY").alias("denied"),
@@ -66,7 +66,7 @@ def permission_flags(members: DataFrame, grants: DataFrame, objects: DataFrame)
     rights = _role_object_rights(grants, objects)
     per_user = (
         members.select("Username", "RoleName")
-        .join(F.broadcast(rights), "RoleName")
+        .join(broadcast_if_small(rights), "RoleName")
         .groupBy("Username", "SchemaName", "ObjectName", "Action")
         .agg(F.max("granted").alias("granted"), F.max("denied").alias("denied"))
     )
@@ -126,7 +126,7 @@ def denied_access_attempts(audit: DataFrame, members: DataFrame, grants: DataFra
     user_grants = (
         members.select(F.lower("Username").alias("login"), "RoleName")
         .distinct()
-        .join(F.broadcast(role_action_grants(grants)), "RoleName")
+        .join(broadcast_if_small(role_action_grants(grants)), "RoleName")
         .select("login", "Effect", "Action", "SchemaName", F.col("ObjectName").alias("grant_object"))
     )
     covering = accesses.join(user_grants, ["login", "SchemaName", "Action"]).filter(

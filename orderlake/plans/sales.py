@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import default_range, in_day_range, midnights_between, month_start, ts_lit
 from orderlake.functions.decimals import round_quotient, trunc_quotient
 from orderlake.functions.status import clean_label
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.prefix import running_totals
 from orderlake.sources.workspace import materialize
 
@@ -61,8 +62,7 @@ def sales_by_rep(orders, reps, start, end, sales_rep_id=None) -> DataFrame:
         trunc_quotient(F.sum("TotalAmount"), F.count_distinct(F.dayofmonth("OrderDate"))).alias("DailyAvgRevenue"),
         F.max("OrderDate").alias("LastOrderDate"),
     )
-    # sales_reps is a fixed, small list: broadcasting it is bounded.
-    return per_rep.join(F.broadcast(reps.select("SalesRepID", "SalesRepName")), "SalesRepID").select(*REP_COLUMNS)
+    return per_rep.join(broadcast_if_small(reps.select("SalesRepID", "SalesRepName")), "SalesRepID").select(*REP_COLUMNS)
 
 
 def sales_by_product(details, products, orders, start, end) -> DataFrame:
@@ -128,7 +128,7 @@ def monthly_sales_by_rep(orders) -> DataFrame:
 
 def rep_ranking_monthly(orders, reps, top: int = 3) -> DataFrame:
     """The top reps by revenue per month; ties share a rank and the next rank skips."""
-    known = orders.join(F.broadcast(reps.select("SalesRepID")), "SalesRepID", "left_semi")
+    known = orders.join(broadcast_if_small(reps.select("SalesRepID")), "SalesRepID", "left_semi")
     per_month = (
         known.groupBy(month_start(F.col("OrderDate")).alias("month"), "SalesRepID")
         .agg(_money_sum("TotalAmount").alias("revenue"))
