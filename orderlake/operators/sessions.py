@@ -35,7 +35,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     flagged = events.join(carried_last, [key, b]).withColumn(
         "_start", F.when(prev.isNull() | (F.col(ts) > prev + gap), F.col(ts))
     )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame: rows with the same time all see a start marked on any of them.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = flagged.withColumn("_local_start", F.max("_start").over(running))
 
     last_start = local.groupBy(key, b).agg(F.max("_start").alias("_last_start"))

@@ -94,3 +94,24 @@ def test_ordered_ids_are_reproducible(spark):
 
     assert per_key(first) == per_key(second)
     assert first.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (11, 50_010, 50_000)
+
+
+def test_sessionize_keeps_tied_events_together(spark):
+    rng = random.Random(23)
+    base = dt.datetime(2024, 1, 1, 23, 10)
+    times, t = [], base
+    for _ in range(60):
+        t = t + dt.timedelta(minutes=rng.choice([0, 5, 30, 31, 59, 61, 180]))
+        times.append(t)
+    # Every event repeated five times, as re-sent log lines would be (made up for the test).
+    rows = [("svc", x) for x in times for _ in range(5)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "u string, ts timestamp_ntz").repartition(7)
+    got = sessionize(df, "u", "ts", 1800).groupBy("session_start").agg(F.count("*").alias("n")).collect()
+    starts, prev = [], None
+    for x in sorted(set(times)):
+        if prev is None or x - prev > dt.timedelta(minutes=30):
+            starts.append(x)
+        prev = x
+    assert sorted(r.session_start for r in got) == starts
+    assert all(r.n % 5 == 0 for r in got)
