@@ -64,3 +64,31 @@ def test_forecast_and_segments_shape(spark, sf001):
     segments = runs.customer_segments_kmeans(spark, sf001)
     assert segments.select("segment").distinct().count() == 4
     assert not math.isnan(segments.agg(F.avg("late_rate")).first()[0])
+
+
+def test_forecast_matches_least_squares(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    import numpy as np
+
+    from orderlake.sources.schemas import ORDER_DETAILS, SALES_ORDERS
+
+    # Order history made up for the test: one product over eight weeks, two weeks without orders.
+    as_of = "2024-03-06 12:00:00"  # a Wednesday; the current week starts Monday 2024-03-04
+    weekly = {0: 5, 1: 7, 2: 0, 3: 9, 4: 12, 5: 0, 6: 15, 7: 16}
+    first_monday = dt.datetime(2024, 1, 8)
+    orders, lines = [], []
+    for week, qty in weekly.items():
+        if qty:
+            oid = 100 + week
+            orders.append((oid, 1, 1, first_monday + dt.timedelta(days=7 * week + 2), None, None, None, Decimal(1)))
+            lines.append((oid, 7, Decimal(qty), Decimal(1), Decimal(qty)))
+    got = models.product_demand_forecast(
+        spark.createDataFrame(lines, ORDER_DETAILS), spark.createDataFrame(orders, SALES_ORDERS),
+        as_of=as_of, history_weeks=8, horizon_weeks=3,
+    ).orderBy("weeks_ahead").collect()
+    slope, intercept = np.polyfit(np.arange(8), [weekly[w] for w in range(8)], 1)
+    expected = [max(0.0, intercept + slope * (7 + h)) for h in (1, 2, 3)]
+    assert [r.week_start for r in got] == [dt.date(2024, 3, 4), dt.date(2024, 3, 11), dt.date(2024, 3, 18)]
+    assert np.allclose([r.forecast_quantity for r in got], expected)
