@@ -18,3 +18,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Keys holding at least this share of a join side's rows are handled as hot keys.
+HOT_KEY_SUPPORT = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
+    """Keys that may hold at least ``support`` of the rows of ``df``.
+
+    Spark's frequent-items sketch finds them in one pass; the answer can hold
+    false positives but never more than about ``1 / support`` keys, so it is a
+    bounded list to bring to the driver.
+    """
+    found = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], support).first()
+    return [k for k in (found[0] or []) if k is not None]
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner", support: float = HOT_KEY_SUPPORT) -> DataFrame:
+    """Join many ``facts`` rows to ``dim`` on one key, splitting off hot keys.
+
+    Fact rows whose key is hot meet a broadcast of just the matching ``dim``
+    rows (a bounded set, size-checked); all other rows take an ordinary
+    shuffle join. So one key holding a third of the facts never lands in a
+    single task, whether or not adaptive skew handling is on. ``how`` is any
+    join type that keeps the result per key: inner, left, left_semi, left_anti.
+    """
+    hot = hot_keys(facts, key, support)
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = facts.filter(is_hot).join(broadcast_if_small(dim.filter(is_hot)), key, how)
+    cold_part = facts.filter(F.coalesce(~is_hot, F.lit(True))).join(dim.filter(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import DateLike, default_range, in_day_range, midnights_between, month_start, ts_lit
 from orderlake.functions.decimals import int_div, percent
 from orderlake.functions.status import LATE, ON_TIME, PENDING, clean_label, days_variance, delivery_status, flag, is_cancelled
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.joins import broadcast_if_small, lookup_join
 
 DETAIL_COLUMNS = [
     "OrderID",
@@ -64,7 +64,7 @@ def otd_rows(
     """The unsorted detail rows shared by the detail and the summary."""
     start, end = default_range(start, end, as_of, days_back=DEFAULT_DAYS_BACK)
     rows = _orders_in_range(orders, start, end, customer_id)
-    named = rows.join(customers.select("CustomerID", "CustomerName"), "CustomerID", "inner")
+    named = lookup_join(rows, customers.select("CustomerID", "CustomerName"), "CustomerID")
     return classify(named, as_of).select(*DETAIL_COLUMNS)
 
 
@@ -179,7 +179,7 @@ def late_order_backlog(orders, customers, *, as_of) -> DataFrame:
     overdue = orders.filter(
         F.col("ActualDeliveryDate").isNull() & (F.col("PromisedDeliveryDate") < now) & ~is_cancelled(F.col("OrderStatus"))
     )
-    named = overdue.join(customers.select("CustomerID", "CustomerName"), "CustomerID", "left")
+    named = lookup_join(overdue, customers.select("CustomerID", "CustomerName"), "CustomerID", "left")
     return named.select(
         "OrderID",
         "CustomerID",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, add_months, date_key, date_lit, sunday_week, to_date, ts_lit
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.loads import (
     append_checked,
     ensure_table,
@@ -88,7 +89,7 @@ def fact_rows(orders: DataFrame, details: DataFrame, *, as_of: DateLike, lookbac
         "OrderID", "CustomerID", "SalesRepID", "OrderDate", "TotalAmount"
     )
     lines = details.select("OrderID", "ProductID", "Quantity", "UnitPrice", "LineTotal")
-    return recent.join(lines, "OrderID").select(
+    return lookup_join(lines, recent, "OrderID").select(
         date_key(F.col("OrderDate")).alias("OrderDateKey"),
         F.col("CustomerID").alias("CustomerKey"),
         F.col("ProductID").alias("ProductKey"),

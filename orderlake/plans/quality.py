@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import DateLike, midnights_between, ts_lit
 from orderlake.functions.decimals import round_quotient
 from orderlake.functions.status import name_key, order_status
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.prefix import running_max_before
 from orderlake.sources.schemas import ORDER_DETAILS, SALES_ORDERS
 
@@ -27,7 +28,7 @@ def conform_sales_orders(orders: DataFrame, customers: DataFrame, *, as_of: Date
     a NULL reason.
     """
     known = customers.select("CustomerID", F.lit(True).alias("_known"))
-    tagged = orders.join(known, "CustomerID", "left")
+    tagged = lookup_join(orders, known, "CustomerID", "left")
     reason = (
         F.when(F.col("CustomerID").isNull(), F.lit("null_customer"))
         .when(F.col("_known").isNull(), F.lit("unknown_customer"))
@@ -104,7 +105,7 @@ def block_on_key_problems(headers: DataFrame, lines: DataFrame) -> None:
 def unknown_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders that customer-joined reports drop: NULL or unknown customer."""
     known = customers.select("CustomerID", F.lit(True).alias("_known"))
-    tagged = orders.join(known, "CustomerID", "left")
+    tagged = lookup_join(orders, known, "CustomerID", "left")
     reason = F.when(F.col("CustomerID").isNull(), F.lit("null")).when(F.col("_known").isNull(), F.lit("unknown"))
     return tagged.select("OrderID", "CustomerID", reason.alias("reason"), "OrderDate", "TotalAmount").filter(
         F.col("reason").isNotNull()

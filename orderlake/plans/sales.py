@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import default_range, in_day_range, midnights_between, month_start, ts_lit
 from orderlake.functions.decimals import round_quotient, trunc_quotient
 from orderlake.functions.status import clean_label
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.joins import broadcast_if_small, lookup_join
 from orderlake.operators.prefix import running_totals
 from orderlake.sources.workspace import materialize
 
@@ -73,7 +73,7 @@ def sales_by_product(details, products, orders, start, end) -> DataFrame:
     average price is not weighted by quantity.
     """
     in_range = orders.filter(in_day_range(F.col("OrderDate"), start, end)).select("OrderID")
-    lines = details.filter(F.col("ProductID").isNotNull()).join(in_range, "OrderID", "left_semi")
+    lines = lookup_join(details.filter(F.col("ProductID").isNotNull()), in_range, "OrderID", "left_semi")
     per_product = lines.groupBy("ProductID").agg(
         F.sum("Quantity").cast("decimal(38,6)").alias("TotalQuantity"),
         F.sum(F.col("Quantity") * F.col("UnitPrice")).cast("decimal(38,11)").alias("TotalRevenue"),

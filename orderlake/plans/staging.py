@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, to_date, ts_lit
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.loads import append_checked, ensure_table, not_yet_loaded, read_target, stamp
 from orderlake.plans.quality import block_on_key_problems
 from orderlake.sources.schemas import STAGED_HEADERS, STAGED_LINES
@@ -41,7 +42,7 @@ def new_headers(source_headers: DataFrame, staged: DataFrame, *, as_of: DateLike
 def new_lines(source_lines: DataFrame, staged_headers: DataFrame, staged_lines: DataFrame, *, as_of: DateLike) -> DataFrame:
     """Lines of staged headers whose (DocEntry, LineNum) is not staged, renamed to the staging schema."""
     headers = staged_headers.select("DocEntry")
-    candidates = source_lines.join(headers, "DocEntry", "left_semi")
+    candidates = lookup_join(source_lines, headers, "DocEntry", "left_semi")
     fresh = not_yet_loaded(candidates, staged_lines, ["DocEntry", "LineNum"])
     return stamp(
         fresh.select(
