@@ -38,8 +38,10 @@ def running_totals(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add, for each ``name: expr`` in ``values``, ``name`` = the running sum of
-    ``expr`` over rows at or before the current one in ``order`` (which must be
-    a total order), and ``name + "_total"`` = the sum over all rows.
+    ``expr`` over rows at or before the current one in ``order``, and
+    ``name + "_total"`` = the sum over all rows. Rows that tie on ``order`` are
+    summed one after another in any order, so give a total order where that
+    matters.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
