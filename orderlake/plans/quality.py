@@ -15,6 +15,7 @@ from orderlake.functions.status import name_key, order_status
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.prefix import running_max_before
 from orderlake.sources.schemas import ORDER_DETAILS, SALES_ORDERS
+from orderlake.sources.workspace import materialize
 
 ORDER_FIELDS = [f.name for f in SALES_ORDERS.fields]
 LINE_FIELDS = [f.name for f in ORDER_DETAILS.fields]
@@ -42,9 +43,14 @@ def conform_sales_orders(orders: DataFrame, customers: DataFrame, *, as_of: Date
 
 
 def write_conformed(conformed: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean rows and quarantined rows to their own tables (each run replaces both)."""
-    conformed.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    conformed.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    """Write clean rows and quarantined rows to their own tables (each run replaces both).
+
+    The conformed rows are checkpointed once, so the two writes do not each
+    repeat the join with the customers.
+    """
+    fixed = materialize(conformed)
+    fixed.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    fixed.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
 
 
 def _key_issue(keys: list[str]) -> Column:
