@@ -109,9 +109,9 @@ def object_access_list(members: DataFrame, grants: DataFrame, objects: DataFrame
 def denied_access_attempts(audit: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
     """Audit events whose action the user's roles do not allow on that object.
 
-    Each distinct (login, schema, object, action) seen in the log is judged
+    Each distinct (login, schema, object, action) seen in the log is checked
     once against the user's covering grants, then the events are matched to
-    the verdicts, so heavy service accounts cost one verdict per object.
+    those decisions, so heavy service accounts cost one decision per object.
     """
     events = audit.filter(F.upper("Action").isin(*ACTIONS) & F.col("ObjectName").isNotNull()).select(
         "AuditID",
