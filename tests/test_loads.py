@@ -102,3 +102,12 @@ def test_extract_with_repeated_keys_is_blocked(spark, scratch):
     with pytest.raises(ExtractKeyError):
         staging.erp_extract(src, lines, f"{scratch}/h", f"{scratch}/l", as_of=AS_OF)
     assert not __import__("os").path.exists(f"{scratch}/h")
+
+
+def test_fact_load_with_nothing_new(spark, scratch):
+    orders = spark.createDataFrame([(1, 10, 3, D(2024, 3, 14), None, None, None, Decimal(1))], SALES_ORDERS)
+    lines = spark.createDataFrame([(1, 7, Decimal(1), Decimal(1), Decimal(1))], ORDER_DETAILS)
+    fact = f"{scratch}/fact"
+    assert mart.sales_fact_load(orders, lines, fact, f"{scratch}/r1", as_of=AS_OF).count() == 1
+    assert mart.sales_fact_load(orders, lines, fact, f"{scratch}/r2", as_of=AS_OF).count() == 0
+    assert mart.read_fact(spark, fact).count() == 1
