@@ -16,6 +16,7 @@ from orderlake.functions.dates import DateLike, day_label, midnight, to_date, ts
 from orderlake.operators.changelog import KEY, apply_changes, latest_changes, state_at, state_from_changes
 from orderlake.operators.neighbors import with_neighbors
 from orderlake.sources.schemas import ORDER_CHANGES, ORDER_PAYLOAD, SALES_ORDERS
+from orderlake.sources.workspace import materialize
 
 ORDER_FIELDS = [f.name for f in SALES_ORDERS.fields]
 # Width of the sequence-number ranges that split one order's changes across tasks.
@@ -171,7 +172,8 @@ def order_history_versions(changes: DataFrame) -> DataFrame:
     The next change is found per (order, day) with day edges carried across,
     so an order with a very long history is not sorted in one task.
     """
-    distinct = changes.select(*CHANGE_FIELDS).dropDuplicates(["seq"])
+    # Checkpointed: the neighbour search reads the deduplicated log twice.
+    distinct = materialize(changes.select(*CHANGE_FIELDS).dropDuplicates(["seq"]))
     with_next = with_neighbors(distinct, KEY, ["ts", "seq"], F.col("ts").cast("date"), ["ts"], previous=False)
     return with_next.filter(F.col("op") != "D").select(
         KEY,
@@ -194,8 +196,9 @@ def change_log_validation(changes: DataFrame) -> DataFrame:
     # Identical copies agree on every column, so a seq conflicts exactly when
     # its smallest and largest rows differ: one aggregate, one shuffle.
     row = F.struct(*CHANGE_FIELDS[1:])
-    per_seq = changes.groupBy("seq").agg(
-        F.min(row).alias("r"), F.max(row).alias("top"), F.min(KEY).alias("_first_key")
+    # Checkpointed: conflicts and the sequence checks (two branches) all read it.
+    per_seq = materialize(
+        changes.groupBy("seq").agg(F.min(row).alias("r"), F.max(row).alias("top"), F.min(KEY).alias("_first_key"))
     )
     conflicts = per_seq.filter(~F.col("r").eqNullSafe(F.col("top"))).select(
         "seq", F.col("_first_key").alias(KEY), F.lit("seq_conflict").alias("issue")
