@@ -36,14 +36,18 @@ def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner", support: float = HOT_KEY_SUPPORT) -> DataFrame:
-    """Join many ``facts`` rows to ``dim`` on one key, splitting off hot keys.
+    """Join many ``facts`` rows to ``dim`` on one key without a hot-key task.
 
-    Fact rows whose key is hot meet a broadcast of just the matching ``dim``
-    rows (a bounded set, size-checked); all other rows take an ordinary
-    shuffle join. So one key holding a third of the facts never lands in a
+    A ``dim`` of at most ``SMALL_TABLE_ROWS`` rows (checked) is broadcast
+    whole. Otherwise hot keys are split off: fact rows whose key is hot meet
+    a broadcast of just the matching ``dim`` rows (a bounded set,
+    size-checked), and all other rows take an ordinary shuffle join. So one key holding a third of the facts never lands in a
     single task, whether or not adaptive skew handling is on. ``how`` is any
     join type that keeps the result per key: inner, left, left_semi, left_anti.
     """
+    if dim.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
+        # A small lookup side is broadcast whole: no shuffle, so no hot task.
+        return facts.join(F.broadcast(dim), key, how)
     hot = hot_keys(facts, key, support)
     if not hot:
         return facts.join(dim, key, how)

@@ -23,8 +23,21 @@ def test_hot_key_is_found(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_split_join_equals_plain_join(skewed, how):
+def test_split_join_equals_plain_join(skewed, how, monkeypatch):
+    from orderlake.operators import joins
+
+    facts, dim = skewed
+    # Force the split path: treat the 400-row dimension as too large to broadcast.
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 100)
+    got = lookup_join(facts, dim, "k", how)
+    want = facts.join(dim, "k", how)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_small_side_is_broadcast(skewed, how):
     facts, dim = skewed
     got = lookup_join(facts, dim, "k", how)
+    assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
     want = facts.join(dim, "k", how)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
