@@ -364,3 +364,41 @@ def rep_customer_overlap(orders) -> DataFrame:
         (-F.col("top.neg_rep")).alias("top_rep"),
         round_quotient(F.col("top.n"), F.col("orders"), out_scale=4).cast("decimal(7,4)").alias("top_share"),
     )
+
+
+def customer_reorder_gap(orders, customers, *, as_of, factor: int = 3) -> DataFrame:
+    """Known customers whose time since their last order exceeds ``factor`` times their median reorder gap.
+
+    Gaps are days between a customer's consecutive distinct order dates (orders
+    up to ``as_of``); the median is the nearest-rank median of those gaps.
+    Customers need at least two order dates. After the distinct step a
+    customer has one row per calendar day at most, so the per-customer
+    window is bounded by the length of the history, however many orders a
+    large customer places.
+    """
+    now = ts_lit(as_of)
+    known = lookup_join(
+        orders.filter((F.col("OrderDate") <= now) & F.col("CustomerID").isNotNull()),
+        customers.select("CustomerID"),
+        "CustomerID",
+        "left_semi",
+    ).select("CustomerID", F.col("OrderDate").cast("date").alias("day"))
+    days = known.distinct()
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(Window.partitionBy("CustomerID").orderBy("day"))))
+    histogram = gaps.filter(F.col("gap").isNotNull()).groupBy("CustomerID", "gap").agg(F.count(F.lit(1)).alias("n"))
+    cumulative = histogram.withColumn(
+        "at_or_below", F.sum("n").over(Window.partitionBy("CustomerID").orderBy("gap").rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("gaps", F.sum("n").over(Window.partitionBy("CustomerID")))
+    median = cumulative.groupBy("CustomerID").agg(
+        F.min(F.when(F.col("at_or_below") >= F.ceil(F.col("gaps") / 2), F.col("gap"))).cast("int").alias("median_gap_days")
+    )
+    profile = known.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("orders"), F.max("day").alias("last_order_date"))
+    since = F.datediff(F.to_date(now), F.col("last_order_date")).cast("int")
+    overdue = (
+        profile.join(median, "CustomerID")
+        .withColumn("days_since_last", since)
+        .filter(F.col("days_since_last") > F.col("median_gap_days") * F.lit(factor))
+    )
+    return lookup_join(overdue, customers.select("CustomerID", "CustomerName"), "CustomerID").select(
+        "CustomerID", "CustomerName", "orders", "last_order_date", "median_gap_days", "days_since_last"
+    )

@@ -522,3 +522,9 @@ def late_order_backlog_by_rep(spark: SparkSession, root: str) -> DataFrame:
 def after_hours_access(spark: SparkSession, root: str) -> DataFrame:
     """Database access outside working hours or at weekends, per login and day."""
     return access.after_hours_access(Tables(spark, root).access_audit)
+
+
+def customer_reorder_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Customers overdue against their own reorder rhythm: no order for three times their median gap."""
+    t = Tables(spark, root)
+    return sales.customer_reorder_gap(t.sales_orders, t.customers, as_of=RUN_AS_OF)
