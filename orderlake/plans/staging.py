@@ -110,3 +110,38 @@ def erp_extract(
 
 def staged_tables(spark: SparkSession, headers_path: str, lines_path: str) -> tuple[DataFrame, DataFrame]:
     return read_target(spark, headers_path, STAGED_HEADERS), read_target(spark, lines_path, STAGED_LINES)
+
+
+def staging_coverage_daily(source_headers: DataFrame, source_lines: DataFrame, staged_headers: DataFrame, staged_lines: DataFrame) -> DataFrame:
+    """Per document date: source headers and lines against what the staging tables hold.
+
+    Shows how much the one-day lookback leaves unstaged (back-dated documents,
+    runs that were missed). Lines count under their header's date; lines
+    without a source header are left out.
+    """
+    header_flags = lookup_join(
+        source_headers.select("DocEntry", F.col("DocDate").cast("date").alias("day")),
+        staged_headers.select("DocEntry", F.lit(True).alias("_staged")),
+        "DocEntry",
+        "left",
+    )
+    per_day_headers = header_flags.groupBy("day").agg(
+        F.count(F.lit(1)).alias("source_headers"),
+        F.count("_staged").alias("staged_headers"),
+    )
+    line_keys = staged_lines.select("DocEntry", "LineNum", F.lit(True).alias("_line_staged"))
+    lines = lookup_join(source_lines.select("DocEntry", "LineNum"), header_flags.select("DocEntry", "day"), "DocEntry")
+    per_day_lines = (
+        lines.join(line_keys, ["DocEntry", "LineNum"], "left")
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("source_lines"), F.count("_line_staged").alias("staged_lines"))
+    )
+    zero = F.lit(0).cast("bigint")
+    return per_day_headers.join(per_day_lines, "day", "left").select(
+        "day",
+        "source_headers",
+        "staged_headers",
+        (F.col("source_headers") - F.col("staged_headers")).alias("unstaged_headers"),
+        F.coalesce("source_lines", zero).alias("source_lines"),
+        F.coalesce("staged_lines", zero).alias("staged_lines"),
+    )
