@@ -111,3 +111,15 @@ def test_fact_load_with_nothing_new(spark, scratch):
     assert mart.sales_fact_load(orders, lines, fact, f"{scratch}/r1", as_of=AS_OF).count() == 1
     assert mart.sales_fact_load(orders, lines, fact, f"{scratch}/r2", as_of=AS_OF).count() == 0
     assert mart.read_fact(spark, fact).count() == 1
+
+
+def test_staging_coverage_counts_per_day(spark, scratch):
+    src = headers(spark, [(1, D(2024, 3, 1)), (2, D(2024, 3, 14)), (3, D(2024, 3, 14))])
+    lines = spark.createDataFrame(
+        [(e, n, "P", "x", Decimal(1), Decimal(1), Decimal(1)) for e, n in [(1, 0), (2, 0), (2, 1), (3, 0), (9, 0)]],
+        SOURCE_LINES,
+    )
+    staging.erp_extract(src, lines, f"{scratch}/h", f"{scratch}/l", as_of=AS_OF)
+    staged_h, staged_l = staging.staged_tables(spark, f"{scratch}/h", f"{scratch}/l")
+    got = {r.day: tuple(r)[1:] for r in staging.staging_coverage_daily(src, lines, staged_h, staged_l).collect()}
+    assert got == {dt.date(2024, 3, 1): (1, 0, 1, 1, 0), dt.date(2024, 3, 14): (2, 2, 0, 3, 3)}
