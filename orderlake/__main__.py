@@ -1,4 +1,4 @@
-"""Run one standard report and write it as Parquet.
+"""Run one standard report and write it as Parquet to a new output folder.
 
     python -m orderlake <report> <tables folder> <output folder>
 
@@ -24,7 +24,7 @@ def main(argv: list[str]) -> int:
         print(f"unknown report {name!r}")
         return 2
     spark = SparkSession.builder.appName(f"orderlake-{name}").getOrCreate()
-    job(spark, root).write.mode("overwrite").parquet(out)
+    job(spark, root).write.parquet(out)
     return 0
 
 

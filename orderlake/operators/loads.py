@@ -102,7 +102,7 @@ def append_checked(
     """
     spark = rows.sparkSession
     ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    ordered.write.mode("overwrite").parquet(run_folder)
+    ordered.write.parquet(run_folder)
     staged = spark.read.schema(schema).parquet(run_folder)
     if keys:
         check_key(staged, keys, what=target)

@@ -8,6 +8,8 @@ that decides a key's state is the one with the largest ``(ts, seq)``.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from orderlake.functions.dates import DateLike, day_label, midnight, to_date, ts
 from orderlake.operators.changelog import KEY, apply_changes, latest_changes, state_at, state_from_changes
 from orderlake.operators.neighbors import with_neighbors
 from orderlake.sources.schemas import ORDER_CHANGES, ORDER_PAYLOAD, SALES_ORDERS
-from orderlake.sources.workspace import materialize
+from orderlake.sources.workspace import list_folders, materialize
 
 ORDER_FIELDS = [f.name for f in SALES_ORDERS.fields]
 # Width of the sequence-number ranges that split one order's changes across tasks.
@@ -28,24 +30,45 @@ def snapshot_label(as_of: DateLike) -> str:
     return to_date(as_of).strftime("%Y%m%d")
 
 
+def _new_version() -> str:
+    """A version name that sorts in write order."""
+    return f"{time.time_ns():020d}"
+
+
+def _latest_version(spark: SparkSession, folder: str) -> str | None:
+    names = [n for n in list_folders(spark, folder) if n.startswith("version=")]
+    return max(names).split("=", 1)[1] if names else None
+
+
 def snapshot_full(orders: DataFrame, root: str, *, as_of: DateLike) -> DataFrame:
-    """Write today's full copy under ``snapshot=yyyymmdd``, replacing only that partition.
+    """Write today's full copy of the orders under ``snapshot=yyyymmdd``; return it read back.
 
-    Returns the snapshot read back from storage.
+    Each run adds a new version inside the day's partition and readers take
+    the latest, so a second run on the same day replaces that day's copy for
+    every reader while nothing already written is deleted; other days are
+    untouched.
     """
     label = snapshot_label(as_of)
-    (
-        orders.select(*ORDER_FIELDS)
-        .withColumn("snapshot", F.lit(label))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot")
-        .parquet(root)
+    orders.select(*ORDER_FIELDS).write.parquet(f"{root}/snapshot={label}/version={_new_version()}")
+    return read_snapshot(orders.sparkSession, root, label)
+
+
+def read_snapshot(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """The latest version of one day's snapshot, with its ``snapshot`` label."""
+    version = _latest_version(spark, f"{root}/snapshot={label}")
+    return spark.read.schema(SALES_ORDERS).parquet(f"{root}/snapshot={label}/version={version}").withColumn(
+        "snapshot", F.lit(label)
     )
-    spark = orders.sparkSession
-    with_label = T.StructType(SALES_ORDERS.fields + [T.StructField("snapshot", T.StringType())])
-    stored = spark.read.schema(with_label).parquet(root)
-    return stored.filter(F.col("snapshot") == label)
+
+
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of every day's snapshot."""
+    days = sorted(n.split("=", 1)[1] for n in list_folders(spark, root) if n.startswith("snapshot="))
+    frames = [read_snapshot(spark, root, day) for day in days]
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
 
 
 def snapshot_diff(base: DataFrame, current: DataFrame, key: str = KEY) -> DataFrame:
@@ -72,11 +95,18 @@ def snapshot_diff(base: DataFrame, current: DataFrame, key: str = KEY) -> DataFr
 
 
 def write_diff(diff: DataFrame, root: str, base_label: str) -> DataFrame:
-    """Store a differential under ``base=<label of its full snapshot>`` and read it back."""
-    diff.withColumn("base", F.lit(base_label)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("base").parquet(root)
-    return diff.sparkSession.read.parquet(root).filter(F.col("base") == base_label).drop("base")
+    """Store a differential under ``base=<label of its full snapshot>`` and read it back.
+
+    Like snapshots, each write adds a version and readers take the latest.
+    """
+    diff.write.parquet(f"{root}/base={base_label}/version={_new_version()}")
+    return read_diff(diff.sparkSession, root, base_label)
+
+
+def read_diff(spark: SparkSession, root: str, base_label: str) -> DataFrame:
+    """The latest differential stored for a base snapshot."""
+    version = _latest_version(spark, f"{root}/base={base_label}")
+    return spark.read.parquet(f"{root}/base={base_label}/version={version}")
 
 
 def apply_diff(base: DataFrame, diff: DataFrame, key: str = KEY) -> DataFrame:
@@ -115,7 +145,7 @@ def change_log_archive(changes: DataFrame, archive_root: str, run_root: str, min
     spark = changes.sparkSession
     existing = _read_or_none(spark, archive_root)
     fresh = archive_rows(changes, existing, minutes)
-    fresh.write.mode("overwrite").parquet(run_root)
+    fresh.write.parquet(run_root)
     appended = spark.read.parquet(run_root)
     appended.write.mode("append").partitionBy("day").parquet(archive_root)
     return spark.read.parquet(run_root)
@@ -156,8 +186,8 @@ def history_retention(changes: DataFrame, base_out: str, kept_out: str, *, as_of
     both writes have succeeded, and only then drops the folded changes.
     """
     base, kept = retention_split(changes, as_of=as_of, days=days)
-    base.write.mode("overwrite").parquet(base_out)
-    kept.write.mode("overwrite").parquet(kept_out)
+    base.write.parquet(base_out)
+    kept.write.parquet(kept_out)
     return changes.sparkSession.read.schema(SALES_ORDERS).parquet(base_out)
 
 
@@ -237,7 +267,7 @@ def split_seq_conflicts(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_seq_conflicts(changes: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the rows of conflicting seqs to ``quarantine_path``; return the remaining rows."""
     clean, conflicting = split_seq_conflicts(changes)
-    conflicting.select(*CHANGE_FIELDS).write.mode("overwrite").parquet(quarantine_path)
+    conflicting.select(*CHANGE_FIELDS).write.parquet(quarantine_path)
     return clean
 
 
@@ -282,6 +312,9 @@ __all__ = [
     "snapshot_diff",
     "snapshot_diff_between",
     "snapshot_full",
+    "read_snapshot",
+    "read_snapshots",
+    "read_diff",
     "split_seq_conflicts",
     "quarantine_seq_conflicts",
     "state_at",

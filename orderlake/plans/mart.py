@@ -146,7 +146,7 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 def ensure_date_dimension(spark: SparkSession, path: str, *, as_of: DateLike) -> DataFrame:
     """Create and fill the calendar only when it is missing; return the stored calendar."""
     if not table_exists(spark, path):
-        date_dimension(spark, as_of=as_of).write.mode("overwrite").parquet(path)
+        date_dimension(spark, as_of=as_of).write.parquet(path)
     return read_target(spark, path, DATE_DIM)
 
 

@@ -145,11 +145,11 @@ def late_delivery_risk_model(
         ]
     )
     model = pipeline.fit(train_set)
-    model.write().overwrite().save(f"{model_path}/pipeline")
+    model.write().save(f"{model_path}/pipeline")
     spark = orders.sparkSession
-    spark.createDataFrame([(json.dumps({"features": RISK_FEATURES, "seed": seed}),)], "spec string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{model_path}/features")
+    spark.createDataFrame([(json.dumps({"features": RISK_FEATURES, "seed": seed}),)], "spec string").coalesce(1).write.text(
+        f"{model_path}/features"
+    )
     scored_features = risk_features(scored, customers, training)
     predictions = PipelineModel.load(f"{model_path}/pipeline").transform(scored_features)
     return predictions.select("OrderID", vector_to_array("probability")[1].alias("p_late"))

@@ -43,14 +43,14 @@ def conform_sales_orders(orders: DataFrame, customers: DataFrame, *, as_of: Date
 
 
 def write_conformed(conformed: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean rows and quarantined rows to their own tables (each run replaces both).
+    """Write clean rows and quarantined rows to two new tables (existing paths are refused).
 
     The conformed rows are checkpointed once, so the two writes do not each
     repeat the join with the customers.
     """
     fixed = materialize(conformed)
-    fixed.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    fixed.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    fixed.filter(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    fixed.filter(F.col("reason").isNotNull()).write.parquet(quarantine_path)
 
 
 def _key_issue(keys: list[str]) -> Column:

@@ -10,6 +10,8 @@ order over those folders, deletes removed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +31,9 @@ def start_order_state(changes: DataFrame, updates_root: str, checkpoint: str) ->
     winners = latest_changes(changes)
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{updates_root}/batch={batch_id}")
+        # Each attempt writes its own folder; a replayed batch only repeats
+        # winners, which the latest-wins fold in current_orders absorbs.
+        batch.write.parquet(f"{updates_root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (
         winners.writeStream.outputMode("update")
@@ -43,6 +46,6 @@ def start_order_state(changes: DataFrame, updates_root: str, checkpoint: str) ->
 
 def current_orders(spark: SparkSession, updates_root: str) -> DataFrame:
     """The current orders: per OrderID the latest emitted winner, deletes dropped."""
-    updates = spark.read.parquet(updates_root).drop("batch")
+    updates = spark.read.parquet(updates_root).drop("batch", "attempt")
     final = latest_changes(updates.select(KEY, "ts", "seq", "op", *ORDER_PAYLOAD))
     return final.filter(F.col("op") != "D").select(KEY, *ORDER_PAYLOAD)

@@ -104,8 +104,8 @@ def test_snapshot_replaces_only_its_day(spark, sf001, scratch):
     history.snapshot_full(orders, root, as_of="2026-06-30 12:00:00")
     history.snapshot_full(orders, root, as_of="2026-06-30 18:00:00")
     history.snapshot_full(orders.limit(10), root, as_of="2026-07-01 02:00:00")
-    stored = spark.read.parquet(root).groupBy("snapshot").count()
-    assert {r.snapshot: r["count"] for r in stored.collect()} == {20260630: orders.count(), 20260701: 10}
+    stored = history.read_snapshots(spark, root).groupBy("snapshot").count()
+    assert {r.snapshot: r["count"] for r in stored.collect()} == {"20260630": orders.count(), "20260701": 10}
 
 
 def test_archive_second_run_appends_nothing(spark, sf001, scratch):
