@@ -26,8 +26,9 @@ WRITE_ACTIONS = ("INSERT", "UPDATE", "DELETE")
 # The stored audit table: the audit columns plus the day partition.
 AUDIT_WITH_DAY = T.StructType(ACCESS_AUDIT.fields + [T.StructField("day", T.DateType())])
 
-# Upper bound on the number of securable objects expanded into the per-user grid.
-MAX_OBJECTS = 100_000
+# Upper bound on the number of securable objects expanded into the per-user grid: the
+# (object, action) grid becomes one literal array in the plan, so it must stay small.
+MAX_OBJECTS = 10_000
 
 
 def role_action_grants(grants: DataFrame) -> DataFrame:
