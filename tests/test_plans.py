@@ -21,3 +21,23 @@ def test_reports_use_no_python_udf(spark, sf001):
 def test_columns_are_pruned(spark, sf001):
     plan = plan_of(runs.monthly_sales_by_rep(spark, sf001))
     assert "ReadSchema: struct<SalesRepID:bigint,OrderDate:timestamp_ntz,TotalAmount:decimal(19,6)>" in plan
+
+
+def test_audit_range_is_pushed_to_the_scan(spark, sf001):
+    plan = plan_of(runs.audit_lookup_range(spark, sf001))
+    pushed = plan.split("PushedFilters")[1][:300]
+    assert "GreaterThanOrEqual(Timestamp" in pushed and "LessThan(Timestamp" in pushed
+
+
+def test_fact_month_filter_prunes_partitions(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from orderlake.plans import mart
+    from orderlake.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    mart.bi_mart_load(t.sales_orders, t.order_details, scratch, as_of=runs.RUN_AS_OF)
+    stored = spark.read.parquet(f"{scratch}/sales_fact").filter(F.col(mart.FACT_PARTITION) == 202606)
+    plan = plan_of(stored)
+    assert "PartitionFilters: [isnotnull(OrderMonthKey" in plan and "= 202606" in plan
+    assert stored.count() == mart.read_fact(spark, f"{scratch}/sales_fact").filter(F.col("OrderDateKey") >= 20260601).filter(F.col("OrderDateKey") < 20260701).count()
