@@ -61,3 +61,22 @@ def test_sync_replay_appends_nothing(spark, sf001, scratch):
     batch(t.source_headers, 0)
     assert spark.read.parquet(f"{out}/l").count() == lines
     assert spark.read.parquet(f"{out}/h").count() == headers
+
+
+def test_sync_result_does_not_depend_on_batch_split(spark, sf001, scratch):
+    from orderlake.plans import staging
+
+    t = Tables(spark, sf001)
+    as_of = "2026-06-30 12:00:00"
+    # The headers split into several files, so the stream sees several batches (split made up for the test).
+    t.source_headers.repartition(5).write.parquet(f"{scratch}/src/source_headers.parquet")
+    stream = sync.header_stream(spark, f"{scratch}/src", 1)
+    query = sync.incremental_sync(
+        stream, t.source_lines, f"{scratch}/sh", f"{scratch}/sl", f"{scratch}/cp", clock=lambda: as_of
+    )
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 5
+    staging.erp_extract(t.source_headers, t.source_lines, f"{scratch}/bh", f"{scratch}/bl", as_of=as_of)
+    streamed_h, streamed_l = staging.staged_tables(spark, f"{scratch}/sh", f"{scratch}/sl")
+    batch_h, batch_l = staging.staged_tables(spark, f"{scratch}/bh", f"{scratch}/bl")
+    assert same(streamed_h, batch_h) and same(streamed_l, batch_l)
