@@ -139,7 +139,9 @@ def denied_access_attempts(audit: DataFrame, members: DataFrame, grants: DataFra
         .filter(F.col("g") & ~F.col("d"))
         .select("login", "SchemaName", "ObjectName", "Action")
     )
-    return events.join(allowed, ["login", "SchemaName", "ObjectName", "Action"], "left_anti").select(
+    # The allowed combinations are few (logins x objects x actions actually used); once
+    # size-checked they are broadcast, so the events are filtered without a shuffle.
+    return events.join(broadcast_if_small(allowed), ["login", "SchemaName", "ObjectName", "Action"], "left_anti").select(
         "AuditID", "Username", "SchemaName", "ObjectName", "Action", "Timestamp"
     )
 
