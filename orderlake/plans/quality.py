@@ -127,8 +127,13 @@ def orphan_order_lines(details: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orders_without_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """Order headers with no line at all."""
-    return orders.join(details.select("OrderID"), "OrderID", "left_anti").select("OrderID", "OrderDate", "TotalAmount")
+    """Order headers with no line at all.
+
+    The lines' order ids are de-duplicated map-side first, so an order with
+    very many lines sends one row per task into the anti-join.
+    """
+    with_lines = details.select("OrderID").distinct()
+    return orders.join(with_lines, "OrderID", "left_anti").select("OrderID", "OrderDate", "TotalAmount")
 
 
 def order_total_mismatch(orders: DataFrame, details: DataFrame) -> DataFrame:
