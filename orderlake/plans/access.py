@@ -63,30 +63,44 @@ def _object_actions(objects: DataFrame) -> list[tuple[str, str, str]]:
 
 
 def permission_flags(members: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per distinct user, object and action: ``granted`` and ``denied`` over all the user's roles."""
-    rights = _role_object_rights(grants, objects)
+    """Per distinct user, object and action: ``granted`` and ``denied`` over all the user's roles.
+
+    The (object, action) grid is numbered once. Each user's granted and
+    denied cell numbers are collected per user (sets bounded by the grid
+    size), and only then is the grid exploded, so the users x grid rows are
+    produced where they are needed and never shuffled.
+    """
+    spark = members.sparkSession
+    cells = _object_actions(objects)
+    numbered = spark.createDataFrame(
+        [(i, s_, o, a) for i, (s_, o, a) in enumerate(cells)], "cell int, SchemaName string, ObjectName string, Action string"
+    )
+    role_cells = _role_object_rights(grants, objects).join(
+        broadcast_if_small(numbered), ["SchemaName", "ObjectName", "Action"]
+    ).select("RoleName", "cell", "granted", "denied")
     per_user = (
         members.select("Username", "RoleName")
-        .join(broadcast_if_small(rights), "RoleName")
-        .groupBy("Username", "SchemaName", "ObjectName", "Action")
-        .agg(F.max("granted").alias("granted"), F.max("denied").alias("denied"))
+        .join(broadcast_if_small(role_cells), "RoleName", "left")
+        .groupBy("Username")
+        .agg(
+            F.collect_set(F.when(F.col("granted"), F.col("cell"))).alias("_g"),
+            F.collect_set(F.when(F.col("denied"), F.col("cell"))).alias("_d"),
+        )
     )
     grid = F.array(
         *[
-            F.struct(F.lit(s).alias("SchemaName"), F.lit(o).alias("ObjectName"), F.lit(a).alias("Action"))
-            for s, o, a in _object_actions(objects)
+            F.struct(F.lit(s_).alias("SchemaName"), F.lit(o).alias("ObjectName"), F.lit(a).alias("Action"))
+            for s_, o, a in cells
         ]
     )
-    users = members.select("Username").distinct()
-    every = users.select("Username", F.explode(grid).alias("t")).select("Username", "t.*")
-    flags = every.join(per_user, ["Username", "SchemaName", "ObjectName", "Action"], "left")
-    return flags.select(
+    every = per_user.select("Username", "_g", "_d", F.posexplode(grid).alias("_cell", "t"))
+    return every.select(
         "Username",
-        "SchemaName",
-        "ObjectName",
-        "Action",
-        F.coalesce(F.col("granted"), F.lit(False)).alias("granted"),
-        F.coalesce(F.col("denied"), F.lit(False)).alias("denied"),
+        "t.SchemaName",
+        "t.ObjectName",
+        "t.Action",
+        F.array_contains("_g", F.col("_cell")).alias("granted"),
+        F.array_contains("_d", F.col("_cell")).alias("denied"),
     )
 
 
