@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, day_label, midnight, to_date, ts_lit
 from orderlake.operators.changelog import KEY, apply_changes, latest_changes, state_at, state_from_changes
+from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.loads import not_yet_loaded
 from orderlake.operators.neighbors import with_neighbors
 from orderlake.sources.schemas import ORDER_CHANGES, ORDER_PAYLOAD, SALES_ORDERS
 from orderlake.sources.workspace import list_folders, materialize
@@ -112,7 +114,8 @@ def read_diff(spark: SparkSession, root: str, base_label: str) -> DataFrame:
 def apply_diff(base: DataFrame, diff: DataFrame, key: str = KEY) -> DataFrame:
     """``base`` with a differential applied: D and U rows replace or remove, I and U rows add."""
     payload = [c for c in base.columns if c != key]
-    kept = base.join(diff.select(key), key, "left_anti")
+    # A differential is small next to its base: its keys are broadcast once size-checked.
+    kept = base.join(broadcast_if_small(diff.select(key)), key, "left_anti")
     return kept.unionByName(diff.filter(F.col("change") != "D").select(key, *payload))
 
 
@@ -127,7 +130,7 @@ def archive_rows(changes: DataFrame, archived_seqs: DataFrame | None, minutes: i
     """Change rows not yet archived, each ``seq`` once, with their segment and day label."""
     fresh = changes.select(*CHANGE_FIELDS).dropDuplicates(["seq"])
     if archived_seqs is not None:
-        fresh = fresh.join(archived_seqs.select("seq"), "seq", "left_anti")
+        fresh = not_yet_loaded(fresh, archived_seqs, ["seq"])
     return fresh.select(
         *CHANGE_FIELDS,
         segment_start(F.col("ts"), minutes).alias("segment_start"),
