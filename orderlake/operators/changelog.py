@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import DateLike, ts_lit
 from orderlake.operators.joins import broadcast_if_small
 from orderlake.sources.schemas import ORDER_PAYLOAD
+from orderlake.sources.workspace import materialize
 
 KEY = "OrderID"
 
@@ -45,7 +46,8 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str = KEY, payload:
     gives the same table.
     """
     payload = payload or ORDER_PAYLOAD
-    winners = latest_changes(changes, key, payload)
+    # Checkpointed: the size check, the anti-join and the union all read the winners.
+    winners = materialize(latest_changes(changes, key, payload))
     # A change batch usually touches few keys next to the table: broadcast them once size-checked.
     kept = base.join(broadcast_if_small(winners.select(key)), key, "left_anti").select(key, *payload)
     return kept.unionByName(winners.filter(F.col("op") != "D").select(key, *payload))

@@ -18,6 +18,7 @@ from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.loads import append_checked, max_id, table_exists, with_ordered_ids
 from orderlake.operators.sessions import sessionize
 from orderlake.sources.schemas import ACCESS_AUDIT
+from orderlake.sources.workspace import materialize
 
 # The actions a permission can allow; CONTROL implies all of them.
 ACTIONS = ("SELECT", "INSERT", "UPDATE", "DELETE", "EXECUTE")
@@ -147,7 +148,8 @@ def denied_access_attempts(audit: DataFrame, members: DataFrame, grants: DataFra
     covering = accesses.join(user_grants, ["login", "SchemaName", "Action"]).filter(
         F.col("grant_object").isNull() | (F.col("grant_object") == F.col("ObjectName"))
     )
-    allowed = (
+    # Checkpointed: the size check and the anti-join both read it, and it is small.
+    allowed = materialize(
         covering.groupBy("login", "SchemaName", "ObjectName", "Action")
         .agg(F.max(F.col("Effect") == "GRANT").alias("g"), F.max(F.col("Effect") == "DENY").alias("d"))
         .filter(F.col("g") & ~F.col("d"))
