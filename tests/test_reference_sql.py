@@ -20,17 +20,14 @@ def test_matches_reference(spark, sf001, con, name):
     assert ok, msg
 
 
-ODD_CHECKED = [
-    "otd_summary", "otd_detail", "sales_by_rep", "sales_by_product", "sales_by_customer", "customer_rfm",
-    "abc_product_classification", "effective_permissions", "denied_access_attempts", "audit_sessions",
-    "snapshot_diff", "change_log_validation", "order_history_versions", "backdated_documents", "line_total_mismatch",
-]
+@pytest.fixture(scope="module")
+def odd_con(data_dir):
+    return duck(f"{data_dir}/odd")
 
 
-@pytest.mark.parametrize("name", ODD_CHECKED)
-def test_odd_rows_match_reference(spark, data_dir, name):
-    root = f"{data_dir}/odd"
-    ok, msg = compare(getattr(runs, name)(spark, root), duck(root), SQL[name])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_odd_rows_match_reference(spark, data_dir, odd_con, name):
+    ok, msg = compare(getattr(runs, name)(spark, f"{data_dir}/odd"), odd_con, SQL[name])
     assert ok, msg
 
 
