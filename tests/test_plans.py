@@ -12,10 +12,19 @@ def test_date_range_is_pushed_to_the_scan(spark, sf001):
     assert "PushedFilters" in plan and "OrderDate" in plan.split("PushedFilters")[1][:400]
 
 
-def test_reports_use_no_python_udf(spark, sf001):
-    for name in ["otd_summary", "sales_by_product", "customer_rfm", "audit_sessions", "denied_access_attempts", "snapshot_diff"]:
+PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+def test_no_run_uses_python_per_row(spark, sf001):
+    import inspect
+
+    names = [
+        n for n, fn in inspect.getmembers(runs, inspect.isfunction)
+        if fn.__module__ == runs.__name__ and not n.startswith("_") and list(inspect.signature(fn).parameters) == ["spark", "root"]
+    ]
+    for name in names:
         plan = plan_of(getattr(runs, name)(spark, sf001))
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        assert not any(op in plan for op in PYTHON_OPERATORS), name
 
 
 def test_columns_are_pruned(spark, sf001):
