@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a single longer text is still taken whole.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C13  # odd, and one below a multiple of 4
 _SEPARATOR = np.zeros(256, bool)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,16 @@ from pyspark.sql import functions as F
 from orderlake.llm import rans
 
 #: Ids of a group and of a block, at which the next begins. A document is never split over blocks.
-GROUP_IDS, BLOCK_IDS = 4_000_000, 1_000_000
+GROUP_IDS, BLOCK_IDS = 2_000_000, 1_000_000
 #: The id after every document.
 END_ID = 0
 #: Pieces of text whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
-_UNEVEN = re.compile(r" \s|\s ")
+#: Full stops and commas that do not follow a letter or digit, so that they may belong to a longer token.
+_RUN = re.compile(r"(?<![^\W_])[.,]")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+_RARE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["\0"]
 
 FILE_SCHEMA = (
     "part int, in_part int, n_ids long, table binary,"
@@ -37,11 +40,17 @@ FILE_SCHEMA = (
 
 
 def pieces(text: str) -> list[str]:
-    """Cut before single spaces between words, where a byte-level tokenizer always begins a new token."""
-    if _UNEVEN.search(text) or text[:1] == " " or text[-1:] == " ":
+    """Cut a text where a byte-level tokenizer always begins a new token.
+
+    That is before a single space, around a single line feed, and before a
+    full stop or comma after a letter or digit. Other texts, with several
+    spaces on end or the like, are cut at single spaces between words only.
+    """
+    if any(pair in text for pair in ("  ", "\n\n", " \n", "\n ", *_RARE_SPACE)):
         return _CUT.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + r for r in rest]]
+    if not _RUN.search(text):
+        text = text.replace(".", "\0.").replace(",", "\0,")
+    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
 
 class Encoder:
@@ -56,12 +65,13 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [pieces(t) for t in texts]
-        new = list({p for row in cut for p in row if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known = {}
-            new = list({p for row in cut for p in row})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        new = list(set().union(*cut).difference(self.known))
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ends = (4 * np.cumsum([0, *map(len, ids)])).tolist()
+        joined = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
+        self.known.update(zip(new, [joined[a:b] for a, b in pairwise(ends)], strict=True))
         return [b"".join(map(self.known.__getitem__, row)) for row in cut]
 
 
@@ -166,7 +176,7 @@ def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id", with_ids
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     schema = "part int, in_part int, id long, offset long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    before = Window.orderBy("part", "in_part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each group of four million ids
+    before = Window.orderBy("part", "in_part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each group of two million ids
     groups = files.select("part", "in_part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
     found = files.mapInArrow(_decode(with_ids), schema).join(groups, ["part", "in_part"])
     return found.select(F.col("id").alias(id_col), (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
