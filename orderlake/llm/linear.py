@@ -18,6 +18,10 @@ _FOLDED[:128] = 32
 _FOLDED[97:123] = np.arange(97, 123)
 _FOLDED[65:91] = np.arange(97, 123)
 
+#: Digits all count as one digit.
+_SHAPES = np.arange(256, dtype=np.uint8)
+_SHAPES[49:58] = 48
+
 
 def letter_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash bucket of every run of three bytes with A-Z and accented Latin capitals lowered, and where each text begins.
@@ -29,9 +33,20 @@ def letter_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = bounds[:-1] + np.arange(len(bounds) - 1)
     capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
     data[capital] += 32
+    return _buckets(data), starts
+
+
+def raw_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash bucket of every run of three bytes with all digits alike, and where each text begins; each is followed by a space."""
+    data, bounds = text_bytes(texts)
+    data = np.insert(_SHAPES[data], bounds[1:], 32) if len(texts) else data
+    return _buckets(data), bounds[:-1] + np.arange(len(bounds) - 1)
+
+
+def _buckets(data: np.ndarray) -> np.ndarray:
     wide = np.concatenate([data, np.full(2, 32, np.uint8)]).astype(np.uint32)
     runs = (wide[:-2] << np.uint32(16)) | (wide[1:-1] << np.uint32(8)) | wide[2:]
-    return (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1), starts
+    return (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
 def gram_counts(grams: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:

@@ -11,7 +11,9 @@ from orderlake.llm.decontamination import contaminations
 from orderlake.llm.language import identify_languages, train_language_model
 from orderlake.llm.minhash import near_duplicates
 from orderlake.llm.mixing import mix_sources, tempered_weights
+from orderlake.llm.quality import document_quality, train_quality_model
 from orderlake.llm.tokens import read_tokens, write_tokens
+from orderlake.llm.vectors import near_vectors
 from orderlake.sources.workspace import run_folder
 
 
@@ -48,3 +50,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings within their label."""
+    return near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document. Its source is the host, and its language the section within the host."""
+    docs = _documents(spark, root)
+    model = train_quality_model(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return document_quality(docs, model, F.col("source"), F.col("lang"))
