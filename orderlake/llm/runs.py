@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import contaminations
 from orderlake.llm.language import identify_languages, train_language_model
+from orderlake.llm.licenses import license_statements
 from orderlake.llm.minhash import near_duplicates
 from orderlake.llm.mixing import mix_sources, tempered_weights
+from orderlake.llm.phrases import without_known_passages
 from orderlake.llm.quality import document_quality, train_quality_model
+from orderlake.llm.suffixes import without_repeats
 from orderlake.llm.tokens import read_tokens, write_tokens
 from orderlake.llm.vectors import near_vectors
 from orderlake.sources.workspace import run_folder
@@ -62,3 +65,20 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root)
     model = train_quality_model(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return document_quality(docs, model, F.col("source"), F.col("lang"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence statement in all documents."""
+    return license_statements(_documents(spark, root))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when strings of 400 bytes that stand elsewhere go, and a checksum of the rest."""
+    found = without_repeats(_documents(spark, root))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_known_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when passages of 50 words from earlier documents go, and a checksum of the rest."""
+    found = without_known_passages(_documents(spark, root))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
