@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.repeats import blocks, covered, repeated_spans, with_spans
+from orderlake.llm.repeats import WORD_RUN, blocks, covered, repeated_spans, with_company, with_spans
 from orderlake.llm.text import range_hashes, running_sums, split_words
 
 #: Bytes of word hashes, eight a word, behind one automaton.
-BLOCK_BYTES = 500_000
+BLOCK_BYTES = 2_000_000
 #: Words stand as characters from here on in an automaton.
 _FIRST_LETTER = 0x10000
 
@@ -36,16 +36,19 @@ def recurring(texts: list[np.ndarray], window: int) -> list[np.ndarray]:
     at = np.arange(len(joined) - window + 1)
     found = range_hashes(running_sums(joined), at, at + window)
     starts = np.cumsum([0, *map(len, texts)])
-    own = [found[a : b - window + 1] for a, b in zip(starts[:-1], starts[1:], strict=True)]
-    values, counts = np.unique(np.concatenate(own), return_counts=True)
-    many = values[counts > 1]
-    return [np.isin(x, many) for x in own]
+    inside = np.concatenate([np.arange(a, b - window + 1) for a, b in zip(starts[:-1], starts[1:], strict=True)])
+    _, which, counts = np.unique(found[inside], return_inverse=True, return_counts=True)
+    again = np.zeros(len(joined), bool)
+    again[inside] = counts[which] > 1
+    return [again[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
 
 def _compare(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in blocks(batches, BLOCK_BYTES):
         rows.sort(key=lambda r: r["id"])
-        texts = [np.frombuffer(r["units"], np.uint64) for r in rows]
+        rows, texts = with_company(rows, np.uint64, window, min(WORD_RUN, window))
+        if not rows:
+            continue
         _, letters = np.unique(np.concatenate(texts), return_inverse=True)
         written = (letters + _FIRST_LETTER).astype("<u4").tobytes().decode("utf-32-le")
         automaton, at, lines = ahocorasick.Automaton(), 0, []
@@ -87,5 +90,5 @@ def without_known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     share an id and a text, none counts as earlier.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(texts, _word_hashes, np.dtype(np.uint64), words, min(8, words), partial(_compare, words), keep_first=True)
+    spans = repeated_spans(texts, _word_hashes, np.dtype(np.uint64), words, min(WORD_RUN, words), partial(_compare, words), keep_first=True)
     return with_spans(texts, spans).mapInArrow(_cut, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)

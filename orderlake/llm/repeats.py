@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import BROADCAST_IDS, rows_with_ids, stored, whole_groups
-from orderlake.llm.text import range_hashes, running_sums, slices
+from orderlake.llm.text import mix, range_hashes, running_sums, slices
 
 #: Segments around one anchor that are compared together; beyond, their windows are counted one by one.
 CROWD = 2_000
+#: Units in the short run that anchors a window, for texts taken as bytes and as words.
+BYTE_RUN, WORD_RUN = 32, 8
 #: Low bits that hold a position while the smallest hash is sought.
 _PLACE = np.uint64((1 << 20) - 1)
 
@@ -137,13 +139,17 @@ def repeated_spans(texts: DataFrame, read: Reader, kind: np.dtype, window: int,
     twice = F.broadcast(twice) if twice.count() <= BROADCAST_IDS else twice
     places = long.join(later, "id", "left_anti").join(twice, "id", "left").select("id", F.coalesce("more", F.lit(0)).alias("more"), F.explode(F.arrays_zip("anchor", "segment", "start", "windows")).alias("s")).select("id", "more", "s.*")
     kinds = places.groupBy("anchor", "segment").agg(
-        F.min(F.struct("id", "start")).alias("first"), (F.count("*") + F.sum("more")).alias("n"), F.max("id").alias("last"), F.min("windows").alias("windows")
+        F.min(F.struct("id", "start")).alias("first"), (F.count("*") + F.sum("more")).alias("n"), F.min("windows").alias("windows")
     )
-    again = kinds.where("last > first.id" if keep_first else "n > 1").select("anchor", "segment", F.col("first.id").alias("lowest"))
-    same = places.join(again, ["anchor", "segment"]).where("id > lowest" if keep_first else "true")
-    same = same.select("id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    again = kinds.where("n > 1").select("anchor", "segment", "first", "n")
+    same = places.join(again, ["anchor", "segment"])
     crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = kinds.join(crowds, "anchor").select(F.col("first.id").alias("id"), F.struct("anchor", F.col("first.start").alias("start"), "windows", "n", (F.col("kinds") > CROWD).alias("crowded")).alias("s"))
+    places_to_read = kinds.select(F.col("first.id").alias("id"), "anchor", F.col("first.start").alias("start"), "windows", "n")
+    if keep_first:  # a segment may stand several times in the first text that has it
+        places_to_read = places_to_read.unionByName(same.where("id = first.id and start > first.start").select("id", "anchor", "start", "windows", "n"))
+        same = same.where("id > first.id")
+    same = same.select("id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    wanted = places_to_read.join(crowds, "anchor").select("id", F.struct("anchor", "start", "windows", "n", (F.col("kinds") > CROWD).alias("crowded")).alias("s"))
     wanted = stored(wanted.groupBy("id").agg(F.collect_list("s").alias("wanted")), "segments")  # as many as a text has
     found = rows_with_ids(texts, "id", wanted.select("id")).join(wanted, "id").select("id", "text", "wanted")
     found = stored(found.mapInArrow(_contents(read, window), "anchor long, id long, start long, n long, crowded boolean, units binary"), "segment-units")
@@ -155,6 +161,27 @@ def repeated_spans(texts: DataFrame, read: Reader, kind: np.dtype, window: int,
     return whole.unionByName(same).unionByName(near).unionByName(crowded)
 
 
+def with_company(rows: list[dict], kind: np.dtype, window: int, run: int) -> tuple[list[dict], list[np.ndarray]]:
+    """The rows, and their units, that may hold a window which another row of their anchor has too.
+
+    On one side of the anchor such a window has at least half of its other
+    units, and both rows have the same there.
+    """
+    texts = [np.frombuffer(r["units"], kind) for r in rows]
+    starts = np.cumsum([0, *map(len, texts)])
+    sums = running_sums(np.concatenate(texts).astype(np.uint64) + np.uint64(1))
+    at = np.arange(starts[-1] - run + 1)
+    runs = range_hashes(sums, at, at + run) & ~_PLACE
+    place = np.array([a + np.argmin(runs[a : b - run + 1]) for a, b in zip(starts[:-1], starts[1:], strict=True)])
+    anchors, half = mix(np.array([r["anchor"] for r in rows]).view(np.uint64)), -(-(window - run) // 2)
+    keep = np.zeros(len(rows), bool)
+    for low, high in ((place - half, place), (place + run, place + run + half)):
+        fits = np.flatnonzero((low >= starts[:-1]) & (high <= starts[1:]))
+        _, which, times = np.unique(range_hashes(sums, low[fits], high[fits]) ^ anchors[fits], return_inverse=True, return_counts=True)
+        keep[fits[times[which] > 1]] = True
+    return [r for r, k in zip(rows, keep, strict=True) if k], [t for t, k in zip(texts, keep, strict=True) if k]
+
+
 def covered(n: int, starts: list[int] | None, ends: list[int] | None) -> np.ndarray:
     """Which of ``n`` units lie in a span."""
     change = np.zeros(n + 1, np.int64)

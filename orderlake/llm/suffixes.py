@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.repeats import blocks, covered, repeated_spans, with_spans
+from orderlake.llm.repeats import BYTE_RUN, blocks, covered, repeated_spans, with_company, with_spans
 from orderlake.llm.text import text_bytes
 
-#: Bytes sorted together.
-BLOCK_BYTES = 1_000_000
+#: Bytes looked at together.
+BLOCK_BYTES = 2_000_000
 #: A byte that UTF-8 never uses, between joined texts.
 _BETWEEN = 0xFF
 
@@ -79,7 +79,9 @@ def long_prefixes(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray
 
 def _compare(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in blocks(batches, BLOCK_BYTES):
-        texts = [np.frombuffer(r["units"], np.uint8) for r in rows]
+        rows, texts = with_company(rows, np.uint8, least, min(BYTE_RUN, least))
+        if not rows:
+            continue
         text = np.concatenate([x for t in texts for x in (t, np.array([_BETWEEN], np.uint8))])
         order = suffix_order(text, least)
         shares = long_prefixes(text, order, least)
@@ -119,5 +121,5 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id are returned whole, and rows that share one count as copies.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(texts, text_bytes, np.dtype(np.uint8), least, min(32, least), partial(_compare, least), keep_first=False)
+    spans = repeated_spans(texts, text_bytes, np.dtype(np.uint8), least, min(BYTE_RUN, least), partial(_compare, least), keep_first=False)
     return with_spans(texts, spans).mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
