@@ -26,7 +26,7 @@ GROUP_IDS, BLOCK_IDS = 2_000_000, 1_000_000
 #: The id after every document.
 END_ID = 0
 #: Pieces of text whose ids a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 #: Full stops and commas that do not follow a letter or digit, so that they may belong to a longer token.
 _RUN = re.compile(r"(?<![^\W_])[.,]")
@@ -75,9 +75,6 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, row)) for row in cut]
 
 
-_encoders: dict[str, Encoder] = {}
-
-
 def _group(part: int, in_part: int, docs: list[tuple[int, bytes]]) -> dict:
     ids = np.frombuffer(b"".join(d for _, d in docs), "<u4")
     table = rans.frequency_table(np.bincount(ids))
@@ -96,14 +93,13 @@ def _group(part: int, in_part: int, docs: list[tuple[int, bytes]]) -> dict:
 
 def _encode(file_name: str, schema: pa.Schema) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if file_name not in _encoders:
-            with open(SparkFiles.get(file_name), encoding="utf-8") as file:
-                _encoders[file_name] = Encoder(file.read())
+        with open(SparkFiles.get(file_name), encoding="utf-8") as file:
+            encoder = Encoder(file.read())  # for this task only: workers live on and would keep its memory
         part, in_part, docs, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
             for at in range(0, len(batch), 200):
                 some = batch.slice(at, 200)
-                for doc_id, found in zip(some.column(0).to_pylist(), _encoders[file_name]([t or "" for t in some.column(1).to_pylist()]), strict=True):
+                for doc_id, found in zip(some.column(0).to_pylist(), encoder([t or "" for t in some.column(1).to_pylist()]), strict=True):
                     docs.append((doc_id, found + END_ID.to_bytes(4, "little")))
                     size += len(found) // 4 + 1
                     if size >= GROUP_IDS:
