@@ -27,10 +27,6 @@ WRITE_ACTIONS = ("INSERT", "UPDATE", "DELETE")
 # The stored audit table: the audit columns plus the day partition.
 AUDIT_WITH_DAY = T.StructType(ACCESS_AUDIT.fields + [T.StructField("day", T.DateType())])
 
-# Upper bound on the number of securable objects expanded into the per-user grid: the
-# (object, action) grid becomes one literal array in the plan, so it must stay small.
-MAX_OBJECTS = 10_000
-
 
 def role_action_grants(grants: DataFrame) -> DataFrame:
     """Grant rows with CONTROL expanded to every action, repeated rows removed."""
@@ -55,54 +51,27 @@ def _role_object_rights(grants: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def _object_actions(objects: DataFrame) -> list[tuple[str, str, str]]:
-    """The (schema, object, action) grid, checked against ``MAX_OBJECTS`` before use."""
-    rows = objects.distinct().limit(MAX_OBJECTS + 1).collect()
-    if len(rows) > MAX_OBJECTS:
-        raise ValueError(f"more than {MAX_OBJECTS} securable objects; the permission grid would not be bounded")
-    return [(r["SchemaName"], r["ObjectName"], a) for r in rows for a in ACTIONS]
-
-
 def permission_flags(members: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
     """Per distinct user, object and action: ``granted`` and ``denied`` over all the user's roles.
 
-    The (object, action) grid is numbered once. Each user's granted and
-    denied cell numbers are collected per user (sets bounded by the grid
-    size), and only then is the grid exploded, so the users x grid rows are
-    produced where they are needed and never shuffled.
+    Many users hold the same roles, so the grid of objects and actions is
+    worked out once for each distinct set of roles and then given to its users.
     """
-    spark = members.sparkSession
-    cells = _object_actions(objects)
-    numbered = spark.createDataFrame(
-        [(i, s_, o, a) for i, (s_, o, a) in enumerate(cells)], "cell int, SchemaName string, ObjectName string, Action string"
+    holders = members.groupBy("Username").agg(F.array_sort(F.collect_set("RoleName")).alias("roles"))
+    role_sets = holders.select("roles").distinct()
+    key = ["roles", "SchemaName", "ObjectName", "Action"]
+    rights = (
+        role_sets.select("roles", F.explode("roles").alias("RoleName"))
+        .join(_role_object_rights(grants, objects), "RoleName")
+        .groupBy(*key)
+        .agg(F.max("granted").alias("granted"), F.max("denied").alias("denied"))
     )
-    role_cells = _role_object_rights(grants, objects).join(
-        broadcast_if_small(numbered), ["SchemaName", "ObjectName", "Action"]
-    ).select("RoleName", "cell", "granted", "denied")
-    per_user = (
-        members.select("Username", "RoleName")
-        .join(broadcast_if_small(role_cells), "RoleName", "left")
-        .groupBy("Username")
-        .agg(
-            F.collect_set(F.when(F.col("granted"), F.col("cell"))).alias("_g"),
-            F.collect_set(F.when(F.col("denied"), F.col("cell"))).alias("_d"),
-        )
-    )
-    grid = F.array(
-        *[
-            F.struct(F.lit(s_).alias("SchemaName"), F.lit(o).alias("ObjectName"), F.lit(a).alias("Action"))
-            for s_, o, a in cells
-        ]
-    )
-    every = per_user.select("Username", "_g", "_d", F.posexplode(grid).alias("_cell", "t"))
-    return every.select(
-        "Username",
-        "t.SchemaName",
-        "t.ObjectName",
-        "t.Action",
-        F.array_contains("_g", F.col("_cell")).alias("granted"),
-        F.array_contains("_d", F.col("_cell")).alias("denied"),
+    actions = F.explode(F.array(*[F.lit(a) for a in ACTIONS])).alias("Action")
+    cells = objects.select("SchemaName", "ObjectName").distinct().select("SchemaName", "ObjectName", actions)
+    grid = role_sets.crossJoin(cells).join(rights, key, "left").select(
+        *key, *[F.coalesce(c, F.lit(False)).alias(c) for c in ("granted", "denied")]
     )
+    return holders.join(grid, "roles").drop("roles")
 
 
 def effective_permissions(members: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:

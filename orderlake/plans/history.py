@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -240,7 +240,11 @@ def change_log_validation(changes: DataFrame) -> DataFrame:
     with_prev = with_neighbors(
         ordered, KEY, ["seq"], F.floor(F.col("seq") / F.lit(SEQ_BUCKET)), ["ts", "op"], following=False
     ).withColumnRenamed("prev_ts", "_prev_ts").withColumnRenamed("prev_op", "_prev_op")
-    exists_before = F.coalesce(F.col("_prev_op").isin("I", "U"), F.lit(False))
+    # Only inserts and deletes say whether an order exists; updates change nothing about that.
+    earlier = Window.partitionBy(KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    last_change = F.last(F.when(F.col("op").isin("I", "D"), F.col("op")), ignorenulls=True).over(earlier)
+    with_prev = with_prev.withColumn("_exists", F.coalesce(last_change == "I", F.lit(False)))
+    exists_before = F.col("_exists")
     issue = F.array(
         F.when(F.col("ts") < F.col("_prev_ts"), F.lit("ts_behind")),
         F.when((F.col("op") == "U") & ~exists_before, F.lit("update_missing")),

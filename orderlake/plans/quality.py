@@ -154,23 +154,28 @@ def order_total_mismatch(orders: DataFrame, details: DataFrame) -> DataFrame:
 def line_total_mismatch(details: DataFrame) -> DataFrame:
     """Lines whose stored total differs from quantity x unit price, with the implied discount.
 
-    The product is exact at 12 decimals: one factor is narrowed to
-    ``decimal(18,6)`` so Spark's result type ``decimal(38,12)`` needs no
-    rounding.
+    The product is exact at 12 decimals up to 25 digits before the point: the
+    whole and the fractional part of the quantity are multiplied apart, so that
+    no intermediate type has to round.
     """
     lines = details.filter(
         F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull() & F.col("LineTotal").isNotNull()
     )
-    expected = (F.col("Quantity").cast("decimal(18,6)") * F.col("UnitPrice")).cast("decimal(32,12)")
+    part = F.col("Quantity") % F.lit(1)
+    whole = (F.col("Quantity") - part).cast("decimal(13,0)") * F.col("UnitPrice")
+    expected = (whole.cast("decimal(31,6)") + (part.cast("decimal(7,6)") * F.col("UnitPrice")).cast("decimal(25,12)")).cast("decimal(37,12)")
     with_expected = lines.withColumn("expected", expected)
     gap = (F.col("LineTotal") - F.col("expected")).cast("decimal(38,12)")
+    near = F.col("expected").try_cast("decimal(32,12)")
     discount = round_quotient(
-        (F.col("expected") - F.col("LineTotal")) * F.lit(100),
-        F.nullif(F.col("expected"), F.lit(0)),
-        num_scale=12,
-        den_scale=12,
-        out_scale=2,
+        (near - F.col("LineTotal")) * F.lit(100), F.nullif(near, F.lit(0)), num_scale=12, den_scale=12, out_scale=2
     ).cast("decimal(38,2)")
+    # Beyond 20 digits before the point, whole units are more than exact enough for two decimals.
+    far = F.col("expected").cast("decimal(26,0)")
+    far_discount = round_quotient(
+        (far - F.col("LineTotal").cast("decimal(13,0)")) * F.lit(100), F.nullif(far, F.lit(0)), num_scale=0, den_scale=0, out_scale=2
+    ).cast("decimal(38,2)")
+    discount = F.when(near.isNotNull(), discount).otherwise(far_discount)
     return with_expected.filter(F.col("LineTotal") != F.col("expected")).select(
         *LINE_FIELDS,
         F.col("expected").cast("decimal(38,12)").alias("expected"),

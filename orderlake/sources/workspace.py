@@ -1,9 +1,9 @@
 """Where jobs put the tables they persist when the caller gives no location.
 
 The base folder is the cluster's checkpoint folder (``spark.checkpoint.dir``
-or the one set on the SparkContext), which is shared by all executors. Only
-when neither is set, as in a local session, a private temporary folder is
-created and registered as the checkpoint folder.
+or the one set on the SparkContext), which is shared by all executors. When
+neither is set, a local session gets a private temporary folder, and a cluster
+raises an error.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ def base_folder(spark: SparkSession) -> str:
     folder = sc.getCheckpointDir()
     if not folder:
         configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-        # Only when the cluster names no checkpoint folder (a local session) is a private one made.
+        if not configured and sc.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderlake-"))
         folder = sc.getCheckpointDir()
     return folder.rstrip("/")

@@ -71,3 +71,10 @@ def test_denied_attempts_match_logins_ignoring_case(spark):
     )
     got = sorted((r.AuditID, r.Action) for r in access.denied_access_attempts(audit, members, grants).collect())
     assert got == [(2, "INSERT"), (3, "SELECT")]
+
+
+def test_many_objects(spark):
+    members, grants, _ = frames(spark)
+    objects = spark.range(10_050).selectExpr("'dbo' AS SchemaName", "concat('t', id) AS ObjectName")
+    got = access.effective_permissions(members.where("Username = 'ann'"), grants, objects)
+    assert got.groupBy("Action", "Allowed").count().where("Allowed").collect() == [("SELECT", True, 10_050)]
