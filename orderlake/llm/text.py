@@ -84,6 +84,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield slice(at, to)
         at = to
+    pa.default_memory_pool().release_unused()  # Python workers live on after a task
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ order and name their place in it.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -57,6 +58,7 @@ class Encoder:
     """A byte-level tokenizer that encodes a repeated piece of text once. Ids come as little-endian 32-bit bytes."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
