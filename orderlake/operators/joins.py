@@ -5,53 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference lists (reps, roles, grants, securable objects) stay far below this.
+# A computed side with at most this many rows is sent to every executor.
 SMALL_TABLE_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+    """Mark a checkpointed ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unmarked and Spark plans an ordinary shuffle join.
+    Spark knows the size of stored tables and broadcasts small ones by itself;
+    this is for results computed just before, which are counted where they lie.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
-# Keys holding at least this share of a join side's rows are handled as hot keys.
-HOT_KEY_SUPPORT = 0.01
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many ``facts`` rows to ``dim`` on one key; starts no job of its own.
 
-
-def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
-    """Keys that may hold at least ``support`` of the rows of ``df``.
-
-    Spark's frequent-items sketch finds them in one pass; the answer can hold
-    false positives but never more than about ``1 / support`` keys, so it is a
-    bounded list to bring to the driver.
-    """
-    found = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], support).first()
-    return [k for k in (found[0] or []) if k is not None]
-
-
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner", support: float = HOT_KEY_SUPPORT) -> DataFrame:
-    """Join many ``facts`` rows to ``dim`` on one key without a hot-key task.
-
-    A ``dim`` of at most ``SMALL_TABLE_ROWS`` rows (checked) is broadcast
-    whole. Otherwise hot keys are split off: fact rows whose key is hot meet
-    a broadcast of just the matching ``dim`` rows (a bounded set,
-    size-checked), and all other rows take an ordinary shuffle join. So one key holding a third of the facts never lands in a
-    single task, whether or not adaptive skew handling is on. ``how`` is any
-    join type that keeps the result per key: inner, left, left_semi, left_anti.
+    Spark broadcasts a small ``dim`` and splits partitions of hot keys while it
+    runs. Rows without a key match nothing, but a left or anti join keeps them:
+    they are dealt over all tasks instead of meeting in one.
     """
-    if dim.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
-        # A small lookup side is broadcast whole: no shuffle, so no hot task.
-        return facts.join(F.broadcast(dim), key, how)
-    hot = hot_keys(facts, key, support)
-    if not hot:
+    if how not in ("left", "left_anti"):
         return facts.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = facts.filter(is_hot).join(broadcast_if_small(dim.filter(is_hot)), key, how)
-    cold_part = facts.filter(F.coalesce(~is_hot, F.lit(True))).join(dim.filter(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    own = F.xxhash64(F.col(key).cast(dim.schema[key].dataType))
+    dealt = facts.withColumn("_dealt", F.when(F.col(key).isNull(), F.xxhash64(*facts.columns)).otherwise(own))
+    return dealt.join(dim.withColumn("_dealt", F.xxhash64(key)), [key, "_dealt"], how).drop("_dealt")

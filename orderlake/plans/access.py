@@ -44,7 +44,7 @@ def _role_object_rights(grants: DataFrame, objects: DataFrame) -> DataFrame:
     cover = (F.col("g.SchemaName") == F.col("o.SchemaName")) & (
         F.col("g.ObjectName").isNull() | (F.col("g.ObjectName") == F.col("o.ObjectName"))
     )
-    covered = broadcast_if_small(g).join(broadcast_if_small(o), cover)
+    covered = g.join(o, cover)
     return covered.groupBy("g.RoleName", "o.SchemaName", "o.ObjectName", "g.Action").agg(
         F.max(F.col("g.Effect") == "GRANT").alias("granted"),
         F.max(F.col("g.Effect") == "DENY").alias("denied"),
@@ -111,7 +111,7 @@ def denied_access_attempts(audit: DataFrame, members: DataFrame, grants: DataFra
     user_grants = (
         members.select(F.lower("Username").alias("login"), "RoleName")
         .distinct()
-        .join(broadcast_if_small(role_action_grants(grants)), "RoleName")
+        .join(role_action_grants(grants), "RoleName")
         .select("login", "Effect", "Action", "SchemaName", F.col("ObjectName").alias("grant_object"))
     )
     covering = accesses.join(user_grants, ["login", "SchemaName", "Action"]).filter(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import DateLike, default_range, in_day_range, midnights_between, month_start, ts_lit
 from orderlake.functions.decimals import int_div, percent
 from orderlake.functions.status import LATE, ON_TIME, PENDING, clean_label, days_variance, delivery_status, flag, is_cancelled
-from orderlake.operators.joins import broadcast_if_small, lookup_join
+from orderlake.operators.joins import lookup_join
 
 DETAIL_COLUMNS = [
     "OrderID",
@@ -160,7 +160,7 @@ def otd_by_rep(orders, reps, start, end, *, as_of) -> DataFrame:
     """OTD counts and rate per known sales representative, whatever the customer."""
     rows = classify(orders.filter(in_day_range(F.col("OrderDate"), start, end)), as_of)
     per_rep = _scorecard(rows.filter(F.col("SalesRepID").isNotNull()), ["SalesRepID"])
-    return per_rep.join(broadcast_if_small(reps.select("SalesRepID", "SalesRepName")), "SalesRepID").select(
+    return per_rep.join(reps.select("SalesRepID", "SalesRepName"), "SalesRepID").select(
         "SalesRepID", "SalesRepName", "total", "on_time", "late", "pending", "otd_rate"
     )
 

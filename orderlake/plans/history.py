@@ -16,8 +16,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, day_label, midnight, to_date, ts_lit
 from orderlake.operators.changelog import KEY, apply_changes, latest_changes, state_at, state_from_changes
-from orderlake.operators.joins import broadcast_if_small
-from orderlake.operators.loads import not_yet_loaded
+from orderlake.operators.loads import not_yet_loaded, table_exists
 from orderlake.operators.neighbors import with_neighbors
 from orderlake.sources.schemas import ORDER_CHANGES, ORDER_PAYLOAD, SALES_ORDERS
 from orderlake.sources.workspace import list_folders, materialize
@@ -38,7 +37,8 @@ def _new_version() -> str:
 
 
 def _latest_version(spark: SparkSession, folder: str) -> str | None:
-    names = [n for n in list_folders(spark, folder) if n.startswith("version=")]
+    """The newest version whose write was finished."""
+    names = [n for n in list_folders(spark, folder) if n.startswith("version=") and table_exists(spark, f"{folder}/{n}/_SUCCESS")]
     return max(names).split("=", 1)[1] if names else None
 
 
@@ -66,7 +66,7 @@ def read_snapshot(spark: SparkSession, root: str, label: str) -> DataFrame:
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The latest version of every day's snapshot."""
     days = sorted(n.split("=", 1)[1] for n in list_folders(spark, root) if n.startswith("snapshot="))
-    frames = [read_snapshot(spark, root, day) for day in days]
+    frames = [read_snapshot(spark, root, day) for day in days if _latest_version(spark, f"{root}/snapshot={day}")]
     result = frames[0]
     for frame in frames[1:]:
         result = result.unionByName(frame)
@@ -114,8 +114,7 @@ def read_diff(spark: SparkSession, root: str, base_label: str) -> DataFrame:
 def apply_diff(base: DataFrame, diff: DataFrame, key: str = KEY) -> DataFrame:
     """``base`` with a differential applied: D and U rows replace or remove, I and U rows add."""
     payload = [c for c in base.columns if c != key]
-    # A differential is small next to its base: its keys are broadcast once size-checked.
-    kept = base.join(broadcast_if_small(diff.select(key)), key, "left_anti")
+    kept = base.join(diff.select(key), key, "left_anti")
     return kept.unionByName(diff.filter(F.col("change") != "D").select(key, *payload))
 
 
@@ -127,8 +126,13 @@ def segment_start(ts, minutes: int = 15):
 
 
 def archive_rows(changes: DataFrame, archived_seqs: DataFrame | None, minutes: int = 15) -> DataFrame:
-    """Change rows not yet archived, each ``seq`` once, with their segment and day label."""
-    fresh = changes.select(*CHANGE_FIELDS).dropDuplicates(["seq"])
+    """Change rows not yet archived, each ``seq`` once, with their segment and day label.
+
+    A ``seq`` whose rows differ is left out: see :func:`quarantine_seq_conflicts`.
+    """
+    row = F.struct(*CHANGE_FIELDS[1:])
+    per_seq = changes.groupBy("seq").agg(F.min(row).alias("r"), F.max(row).alias("top"))
+    fresh = per_seq.filter(F.col("r").eqNullSafe(F.col("top"))).select("seq", "r.*")
     if archived_seqs is not None:
         fresh = not_yet_loaded(fresh, archived_seqs, ["seq"])
     return fresh.select(

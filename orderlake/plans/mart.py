@@ -144,9 +144,12 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 
 def ensure_date_dimension(spark: SparkSession, path: str, *, as_of: DateLike) -> DataFrame:
-    """Create and fill the calendar only when it is missing; return the stored calendar."""
-    if not table_exists(spark, path):
-        date_dimension(spark, as_of=as_of).write.parquet(path)
+    """Create and fill the calendar only when it is missing or empty; return the stored calendar.
+
+    It is written as one file, so an interrupted fill leaves no days and the next run repeats it.
+    """
+    if not table_exists(spark, path) or read_target(spark, path, DATE_DIM).isEmpty():
+        date_dimension(spark, as_of=as_of).coalesce(1).write.mode("append").parquet(path)
     return read_target(spark, path, DATE_DIM)
 
 

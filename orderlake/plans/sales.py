@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import default_range, in_day_range, midnights_between, month_start, ts_lit
 from orderlake.functions.decimals import round_quotient, trunc_quotient
 from orderlake.functions.status import clean_label
-from orderlake.operators.joins import broadcast_if_small, lookup_join
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.prefix import running_totals
 from orderlake.sources.workspace import materialize
 
@@ -62,7 +62,7 @@ def sales_by_rep(orders, reps, start, end, sales_rep_id=None) -> DataFrame:
         trunc_quotient(F.sum("TotalAmount"), F.count_distinct(F.dayofmonth("OrderDate"))).alias("DailyAvgRevenue"),
         F.max("OrderDate").alias("LastOrderDate"),
     )
-    return per_rep.join(broadcast_if_small(reps.select("SalesRepID", "SalesRepName")), "SalesRepID").select(*REP_COLUMNS)
+    return per_rep.join(reps.select("SalesRepID", "SalesRepName"), "SalesRepID").select(*REP_COLUMNS)
 
 
 def sales_by_product(details, products, orders, start, end) -> DataFrame:
@@ -128,7 +128,7 @@ def monthly_sales_by_rep(orders) -> DataFrame:
 
 def rep_ranking_monthly(orders, reps, top: int = 3) -> DataFrame:
     """The top reps by revenue per month; ties share a rank and the next rank skips."""
-    known = orders.join(broadcast_if_small(reps.select("SalesRepID")), "SalesRepID", "left_semi")
+    known = orders.join(reps.select("SalesRepID"), "SalesRepID", "left_semi")
     per_month = (
         known.groupBy(month_start(F.col("OrderDate")).alias("month"), "SalesRepID")
         .agg(_money_sum("TotalAmount").alias("revenue"))
@@ -377,13 +377,9 @@ def customer_reorder_gap(orders, customers, *, as_of, factor: int = 3) -> DataFr
     large customer places.
     """
     now = ts_lit(as_of)
-    known = lookup_join(
-        orders.filter((F.col("OrderDate") <= now) & F.col("CustomerID").isNotNull()),
-        customers.select("CustomerID"),
-        "CustomerID",
-        "left_semi",
-    ).select("CustomerID", F.col("OrderDate").cast("date").alias("day"))
-    days = known.distinct()
+    dated = orders.filter((F.col("OrderDate") <= now) & F.col("CustomerID").isNotNull())
+    days = dated.groupBy("CustomerID", F.col("OrderDate").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("n_orders"))
+    days = days.join(customers.select("CustomerID"), "CustomerID", "left_semi")
     gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(Window.partitionBy("CustomerID").orderBy("day"))))
     histogram = gaps.filter(F.col("gap").isNotNull()).groupBy("CustomerID", "gap").agg(F.count(F.lit(1)).alias("n"))
     cumulative = histogram.withColumn(
@@ -392,7 +388,7 @@ def customer_reorder_gap(orders, customers, *, as_of, factor: int = 3) -> DataFr
     median = cumulative.groupBy("CustomerID").agg(
         F.min(F.when(F.col("at_or_below") >= F.ceil(F.col("gaps") / 2), F.col("gap"))).cast("int").alias("median_gap_days")
     )
-    profile = known.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("orders"), F.max("day").alias("last_order_date"))
+    profile = days.groupBy("CustomerID").agg(F.sum("n_orders").alias("orders"), F.max("day").alias("last_order_date"))
     since = F.datediff(F.to_date(now), F.col("last_order_date")).cast("int")
     overdue = (
         profile.join(median, "CustomerID")

@@ -113,3 +113,37 @@ def test_archive_second_run_appends_nothing(spark, sf001, scratch):
     first = history.change_log_archive(changes, f"{scratch}/archive", f"{scratch}/run1")
     assert first.count() == changes.select("seq").distinct().count()
     assert history.change_log_archive(changes, f"{scratch}/archive", f"{scratch}/run2").count() == 0
+
+
+def test_conflicting_seqs_stay_out_of_the_archive(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from orderlake.sources.schemas import ORDER_CHANGES
+
+    t = dt.datetime(2026, 1, 1)
+    # Change rows made up for the test: seq 2 has two different versions.
+    rows = [(seq, t, "I", seq, 1, 1, t, None, None, "Open", Decimal(amount)) for seq, amount in [(1, 1), (1, 1), (2, 2), (2, 3)]]
+    history.change_log_archive(spark.createDataFrame(rows, ORDER_CHANGES), f"{scratch}/a", f"{scratch}/run")
+    assert [r.seq for r in spark.read.parquet(f"{scratch}/a").collect()] == [1]
+
+
+def test_unfinished_snapshot_is_not_read(spark, sf001, scratch):
+    import os
+
+    orders = Tables(spark, sf001).sales_orders.limit(10)
+    history.snapshot_full(orders, f"{scratch}/s", as_of="2026-06-30 12:00:00")
+    os.makedirs(f"{scratch}/s/snapshot=20260630/version=99999999999999999999/_temporary")
+    os.makedirs(f"{scratch}/s/snapshot=20260701/version=99999999999999999999/_temporary")
+    assert history.read_snapshots(spark, f"{scratch}/s").count() == 10
+
+
+def test_interrupted_calendar_fill_is_repeated(spark, scratch):
+    import os
+
+    from orderlake.plans import mart
+
+    os.makedirs(f"{scratch}/date_dim/_temporary")
+    days = mart.ensure_date_dimension(spark, f"{scratch}/date_dim", as_of="2026-06-30").count()
+    assert days > 2_000
+    assert mart.ensure_date_dimension(spark, f"{scratch}/date_dim", as_of="2026-06-30").count() == days

@@ -1,9 +1,9 @@
-"""The hot-key-splitting lookup join equals a plain join (skewed rows made up for the test)."""
+"""The lookup join equals a plain join (skewed rows made up for the test)."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import hot_keys, lookup_join
+from orderlake.operators.joins import lookup_join
 
 
 @pytest.fixture(scope="module")
@@ -17,21 +17,31 @@ def skewed(spark):
     return facts, dim
 
 
-def test_hot_key_is_found(skewed):
-    facts, _ = skewed
-    assert 7 in hot_keys(facts, "k")
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_split_join_equals_plain_join(skewed, how, monkeypatch):
-    from orderlake.operators import joins
-
+def test_shuffled_join_equals_plain_join(skewed, how, spark):
     facts, dim = skewed
-    # Force the split path: treat the 400-row dimension as too large to broadcast.
-    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 100)
-    got = lookup_join(facts, dim, "k", how)
-    want = facts.join(dim, "k", how)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got, want = lookup_join(facts, dim, "k", how), facts.join(dim, "k", how)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rows_without_key_are_dealt_over_tasks(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        facts = spark.range(10_000).select(F.lit(None).cast("long").alias("k"), "id")
+        dim = spark.range(10).select(F.col("id").alias("k"), F.lit("x").alias("name"))
+        sizes = lookup_join(facts, dim, "k", "left").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in sizes) == 10_000 and max(r["count"] for r in sizes) < 5_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
