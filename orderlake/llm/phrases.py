@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.repeats import WORD_RUN, blocks, covered, repeated_spans, with_company, with_spans
-from orderlake.llm.text import range_hashes, running_sums, split_words
+from orderlake.llm.text import range_hashes, running_sums, sliced, split_words
 
 #: Bytes of word hashes, eight a word, behind one automaton.
 BLOCK_BYTES = 2_000_000
@@ -68,7 +68,7 @@ def _compare(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         words = split_words(batch.column(1))
         data, rows = words.data.tobytes(), []
         for i, (doc, starts, ends) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 2, 3)), strict=True)):

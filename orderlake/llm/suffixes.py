@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.repeats import BYTE_RUN, blocks, covered, repeated_spans, with_company, with_spans
-from orderlake.llm.text import text_bytes
+from orderlake.llm.text import sliced, text_bytes
 
 #: Bytes looked at together.
 BLOCK_BYTES = 2_000_000
@@ -100,7 +100,7 @@ def _compare(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         rows = []
         for doc, text, starts, ends in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = np.frombuffer((text or "").encode(), np.uint8)

@@ -87,6 +87,13 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()  # Python workers live on after a task
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of the text in ``column``."""
+    for batch in batches:
+        for part in slices(batch.column(column)):
+            yield batch.slice(part.start, part.stop - part.start)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one byte array, and where each begins; null is empty."""
     texts = pc.fill_null(texts, "")
