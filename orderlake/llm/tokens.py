@@ -28,6 +28,8 @@ GROUP_IDS, BLOCK_IDS = 2_000_000, 1_000_000
 END_ID = 0
 #: Pieces of text whose ids a Python worker remembers.
 REMEMBERED = 300_000
+#: Words that are encoded as one text, which costs less than a text for each.
+JOINED = 500
 
 #: Full stops and commas that do not follow a letter or digit, so that they may belong to a longer token.
 _RUN = re.compile(r"(?<![^\W_])[.,]")
@@ -63,19 +65,39 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.bytes_of[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character stands for a byte
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [pieces(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set().union(*cut).difference(self.known))
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = (4 * np.cumsum([0, *map(len, ids)])).tolist()
-        joined = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
-        self.known.update(zip(new, [joined[a:b] for a, b in pairwise(ends)], strict=True))
+        new = set().union(*cut).difference(self.known)
+        words = [p for p in new if p[0:1] == " " and p[1:2].strip() and p[-1:].strip()]
+        if not self._learn(words, JOINED):
+            words = []
+        self._learn(list(new.difference(words)), 1)
         return [b"".join(map(self.known.__getitem__, row)) for row in cut]
 
+    def _learn(self, new: list[str], together: int) -> bool:
+        """Encode pieces, ``together`` of them as one text; False if its tokens do not end where the pieces do."""
+        found = self.tokenizer.encode_batch_fast(["".join(new[i : i + together]) for i in range(0, len(new), together)], add_special_tokens=False)
+        lists = [f.ids for f in found]
+        ids = np.fromiter(chain.from_iterable(lists), "<u4", sum(map(len, lists)))
+        if together == 1:
+            ends = np.cumsum([0, *map(len, lists)])
+        else:
+            token_ends = np.concatenate([[0], np.cumsum(self.bytes_of[ids])])
+            piece_ends = np.cumsum([0, *[len(p.encode()) for p in new]])
+            ends = np.searchsorted(token_ends, piece_ends)
+            if token_ends[-1] != piece_ends[-1] or (token_ends[ends] != piece_ends).any():
+                return False
+        data = ids.tobytes()
+        self.known.update(zip(new, [data[a:b] for a, b in pairwise((4 * ends).tolist())], strict=True))
+        return True
+
 
 def _group(part: int, in_part: int, docs: list[tuple[int, bytes]]) -> dict:
     ids = np.frombuffer(b"".join(d for _, d in docs), "<u4")
