@@ -264,3 +264,34 @@ def after_hours_access(audit: DataFrame) -> DataFrame:
         F.count_distinct("SchemaName", "ObjectName").alias("objects"),
         F.count(F.when(F.upper("Action").isin(*WRITE_ACTIONS), 1)).alias("writes"),
     )
+
+
+def grant_usage_review(grants: DataFrame, members: DataFrame, audit: DataFrame, *, as_of: DateLike, days: int = 90) -> DataFrame:
+    """How the members of a role used each of its grants in the last ``days`` days; unused grants show 0, 0 and NULL.
+
+    The log is first reduced to one row per login, object and action, so busy
+    accounts cost no more than others in the joins.
+    """
+    key = ["RoleName", "Action", "SchemaName", "ObjectName"]
+    recent = (F.col("Timestamp") > ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("Timestamp") <= ts_lit(as_of))
+    used = audit.filter(recent & F.col("Action").isNotNull()).groupBy(
+        F.lower("Username").alias("login"), "SchemaName", F.col("ObjectName").alias("used_object"), F.upper("Action").alias("used_action")
+    ).agg(F.count(F.lit(1)).alias("n"), F.max("Timestamp").alias("last"))
+    holders = members.select("RoleName", F.lower("Username").alias("login")).distinct()
+    by_role = used.join(holders, "login").alias("u")
+    granted = grants.filter(F.col("Effect") == "GRANT").select(*key).distinct().alias("g")
+    covered = (
+        (F.col("g.RoleName") == F.col("u.RoleName"))
+        & (F.col("g.SchemaName") == F.col("u.SchemaName"))
+        & (F.col("g.ObjectName").isNull() | (F.col("g.ObjectName") == F.col("used_object")))
+        & ((F.col("g.Action") == "CONTROL") | (F.col("g.Action") == F.col("used_action")))
+    )
+    usage = granted.join(by_role, covered, "left").groupBy(*[f"g.{c}" for c in key]).agg(
+        F.count_distinct("login").alias("active_members"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("events"),
+        F.max("last").alias("last_used"),
+    )
+    per_role = holders.groupBy("RoleName").agg(F.count(F.lit(1)).alias("members"))
+    return usage.join(per_role, "RoleName", "left").select(
+        *key, F.coalesce("members", F.lit(0)).cast("bigint").alias("members"), "active_members", "events", "last_used"
+    )

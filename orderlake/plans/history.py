@@ -311,6 +311,36 @@ def snapshot_diff_between(changes: DataFrame, base_at: DateLike, current_at: Dat
     )
 
 
+def otd_against_first_promise(changes: DataFrame, *, as_of: DateLike) -> DataFrame:
+    """Delivered orders per rep, on time by their current promise and by the first one made.
+
+    The first promise is the earliest non-NULL one since the order was last
+    entered. Both it and the current state come from aggregates per order.
+    """
+    log = changes.filter(F.col("ts") <= ts_lit(as_of))
+    place = F.struct("ts", "seq")
+    orders = log.groupBy(KEY).agg(
+        F.max(F.struct("ts", "seq", "op", "SalesRepID", "PromisedDeliveryDate", "ActualDeliveryDate")).alias("now"),
+        F.max(F.when(F.col("op") == "I", place)).alias("entered"),
+    ).filter((F.col("now.op") != "D") & F.col("now.ActualDeliveryDate").isNotNull())
+    promises = log.filter(F.col("PromisedDeliveryDate").isNotNull()).select(KEY, place.alias("place"), "PromisedDeliveryDate")
+    first = (
+        promises.join(orders.select(KEY, "entered"), KEY)
+        .filter(F.col("entered").isNull() | (F.col("place") >= F.col("entered")))
+        .groupBy(KEY)
+        .agg(F.min(F.struct("place", "PromisedDeliveryDate")).alias("first"))
+    )
+    delivered, current, promised = F.col("now.ActualDeliveryDate"), F.col("now.PromisedDeliveryDate"), F.col("first.PromisedDeliveryDate")
+    by_current, by_first = (F.coalesce(delivered <= p, F.lit(False)) for p in (current, promised))
+    return orders.join(first, KEY, "left").groupBy(F.col("now.SalesRepID").alias("SalesRepID")).agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count_if(current > promised).alias("postponed"),
+        F.count_if(by_current).alias("on_time_current"),
+        F.count_if(by_first).alias("on_time_first"),
+        F.count_if(by_current & ~by_first).alias("hidden_late"),
+    )
+
+
 __all__ = [
     "apply_diff",
     "change_log_archive",
@@ -319,6 +349,7 @@ __all__ = [
     "latest_changes",
     "merge_order_changes",
     "order_history_versions",
+    "otd_against_first_promise",
     "restore_as_of",
     "snapshot_diff",
     "snapshot_diff_between",

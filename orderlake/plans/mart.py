@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, add_months, date_key, date_lit, sunday_week, to_date, ts_lit
+from orderlake.functions.status import clean_label, delivery_status, trim_space
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.loads import (
     append_checked,
@@ -189,3 +190,34 @@ def weekday_weekend_revenue(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return joined.groupBy("DayOfWeek", "DayName", "IsWeekend").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("LineTotal").cast("decimal(38,6)").alias("revenue")
     )
+
+
+def calendar_daily_sales(calendar: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every calendar day with its number of orders (0 if none) and their revenue (NULL if none)."""
+    per_day = orders.groupBy(date_key(F.col("OrderDate")).alias("DateKey")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("TotalAmount").cast("decimal(38,6)").alias("revenue")
+    )
+    return calendar.join(per_day, "DateKey", "left").select(
+        *calendar.columns, F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "revenue"
+    )
+
+
+def flat_sales_extract(
+    details: DataFrame, orders: DataFrame, customers: DataFrame, reps: DataFrame, products: DataFrame, path: str, *, as_of: DateLike
+) -> DataFrame:
+    """Write every order line with the details of its order, customer, rep and product to ``path``; return it read back.
+
+    Lines are never dropped or repeated: what is not found is NULL.
+    """
+    status = delivery_status(F.col("PromisedDeliveryDate"), F.col("ActualDeliveryDate"), ts_lit(as_of))
+    heads = orders.select("OrderID", "OrderDate", "CustomerID", "SalesRepID", status.alias("DeliveryStatus"))
+    names = {"CustomerID": (customers, "CustomerName"), "SalesRepID": (reps, "SalesRepName")}
+    for key, (table, name) in names.items():
+        heads = lookup_join(heads, table.select(key, trim_space(F.col(name)).alias(name)), key, "left")
+    items = products.select("ProductID", trim_space(F.col("ProductName")).alias("ProductName"), clean_label(F.col("Category")).alias("Category"))
+    flat = lookup_join(lookup_join(details, heads, "OrderID", "left"), items, "ProductID", "left").select(
+        "OrderID", "OrderDate", "CustomerID", "CustomerName", "SalesRepID", "SalesRepName", "ProductID", "ProductName", "Category",
+        "Quantity", "UnitPrice", "LineTotal", "DeliveryStatus",
+    )
+    flat.write.parquet(path)
+    return details.sparkSession.read.schema(flat.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, midnights_between, ts_lit
 from orderlake.functions.decimals import round_quotient
-from orderlake.functions.status import name_key, order_status
+from orderlake.functions.status import name_key, order_status, trim_space
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.prefix import running_max_before
 from orderlake.sources.schemas import ORDER_DETAILS, SALES_ORDERS
@@ -229,3 +229,39 @@ def backdated_documents(headers: DataFrame, min_days: int = 7) -> DataFrame:
         "prior_max",
         midnights_between(F.col("DocDate"), F.col("prior_max")).cast("int").alias("days_back"),
     )
+
+
+def surviving_customers(customers: DataFrame) -> DataFrame:
+    """Every customer id with the smallest id of the same normalised name, and its own name with tidy white space.
+
+    Customers without a name, or with a blank one, survive as themselves.
+    """
+    name = F.regexp_replace(trim_space(F.col("CustomerName")), r"\s+", " ")
+    keyed = customers.select("CustomerID", name.alias("CustomerName"), F.nullif(name_key(F.col("CustomerName")), F.lit("")).alias("name_key"))
+    groups = keyed.filter(F.col("name_key").isNotNull()).groupBy("name_key").agg(F.min("CustomerID").alias("first_id"))
+    return lookup_join(keyed, groups, "name_key", "left").select(
+        "CustomerID", F.coalesce("first_id", "CustomerID").alias("SurvivingID"), "CustomerName"
+    )
+
+
+def customer_master_merge(customers: DataFrame, orders: DataFrame, map_path: str, orders_path: str) -> DataFrame:
+    """Merge customers entered more than once, move their orders to the surviving id and total them.
+
+    Writes the map of ids to ``map_path`` and all orders, with surviving ids, to ``orders_path``.
+    """
+    spark = customers.sparkSession
+    surviving_customers(customers).write.parquet(map_path)
+    ids = spark.read.parquet(map_path)
+    moved = lookup_join(orders, ids.select("CustomerID", "SurvivingID"), "CustomerID", "left")
+    moved = moved.withColumn("CustomerID", F.coalesce("SurvivingID", "CustomerID"))
+    moved.select(*ORDER_FIELDS).write.parquet(orders_path)
+    totals = spark.read.schema(SALES_ORDERS).parquet(orders_path).groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("TotalAmount").cast("decimal(38,6)").alias("revenue"),
+        F.max("OrderDate").alias("last_order"),
+    )
+    own_name = F.max(F.when(F.col("CustomerID") == F.col("SurvivingID"), F.col("CustomerName")))
+    masters = ids.groupBy("SurvivingID").agg(own_name.alias("CustomerName"), F.count(F.lit(1)).alias("merged_ids"))
+    return masters.withColumnRenamed("SurvivingID", "CustomerID").join(totals, "CustomerID", "left").select(
+        "CustomerID", "CustomerName", "merged_ids", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "revenue", "last_order"
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import default_range, in_day_range, midnights_between, month_start, ts_lit
-from orderlake.functions.decimals import round_quotient, trunc_quotient
+from orderlake.functions.decimals import round_quotient, trunc_quotient, unscaled
 from orderlake.functions.status import clean_label
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.prefix import running_totals
@@ -398,3 +398,60 @@ def customer_reorder_gap(orders, customers, *, as_of, factor: int = 3) -> DataFr
     return lookup_join(overdue, customers.select("CustomerID", "CustomerName"), "CustomerID").select(
         "CustomerID", "CustomerName", "orders", "last_order_date", "median_gap_days", "days_since_last"
     )
+
+
+def price_volume_effects(details: DataFrame, orders: DataFrame, prior: tuple, current: tuple) -> DataFrame:
+    """Per product, how much of its change in revenue between two periods came from quantity and how much from price.
+
+    A period is its first moment and the first one after it. Quantity is
+    valued at the prior mean price; without sales in both periods the whole
+    change counts as quantity.
+    """
+    when = F.col("OrderDate")
+    before, now = ((when >= ts_lit(a)) & (when < ts_lit(b)) for a, b in (prior, current))
+    dated = orders.filter(before | now).select("OrderID", now.alias("is_now"))
+    lines = details.filter(F.col("ProductID").isNotNull() & F.col("LineTotal").isNotNull()).join(dated, "OrderID")
+
+    def total(column: str, wanted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(wanted, F.col(column))), F.lit(0)).cast("decimal(38,6)")
+
+    sums = lines.groupBy("ProductID").agg(
+        total("Quantity", ~F.col("is_now")).alias("prior_quantity"),
+        total("Quantity", F.col("is_now")).alias("quantity"),
+        total("LineTotal", ~F.col("is_now")).alias("prior_revenue"),
+        total("LineTotal", F.col("is_now")).alias("revenue"),
+    )
+    more, old_revenue, old_quantity = (
+        unscaled(c, 6) for c in (F.col("quantity") - F.col("prior_quantity"), F.col("prior_revenue"), F.col("prior_quantity"))
+    )
+    cents = round_quotient(more * old_revenue, old_quantity * F.lit(10_000), out_scale=0)
+    change = F.col("revenue") - F.col("prior_revenue")
+    both = (F.col("quantity") > 0) & (F.col("prior_quantity") > 0)
+    volume = F.when(both, (cents / F.lit(100)).cast("decimal(38,6)")).otherwise(change).cast("decimal(38,6)")
+    return sums.withColumn("volume_effect", volume).withColumn("price_effect", (change - F.col("volume_effect")).cast("decimal(38,6)"))
+
+
+def products_bought_together(details: DataFrame, least: int = 10) -> DataFrame:
+    """Pairs of products that at least ``least`` orders hold together, with confidence both ways and lift.
+
+    Products in fewer orders than that can be in no such pair and are left
+    out before orders are paired with themselves.
+    """
+    held = materialize(details.filter(F.col("ProductID").isNotNull()).select("OrderID", "ProductID").distinct())
+    n_orders = held.agg(F.count_distinct("OrderID")).first()[0]
+    counts = held.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    common = held.join(counts.select("ProductID"), "ProductID", "left_semi")
+    others = common.withColumnRenamed("ProductID", "OtherProductID")
+    pairs = common.join(others, "OrderID").filter(F.col("ProductID") < F.col("OtherProductID")).groupBy("ProductID", "OtherProductID").agg(
+        F.count(F.lit(1)).alias("orders_together")
+    ).filter(F.col("orders_together") >= least)
+    found = pairs.join(counts, "ProductID").join(counts.select(F.col("ProductID").alias("OtherProductID"), F.col("n").alias("other_n")), "OtherProductID")
+    together, n, other_n = (F.col(c).cast("decimal(19,0)") for c in ("orders_together", "n", "other_n"))
+    return found.select(
+        "ProductID",
+        "OtherProductID",
+        "orders_together",
+        round_quotient(together, n, out_scale=4).cast("decimal(7,4)").alias("confidence"),
+        round_quotient(together, other_n, out_scale=4).cast("decimal(7,4)").alias("confidence_back"),
+        round_quotient(together * F.lit(n_orders), n * other_n, out_scale=4).alias("lift"),
+    )

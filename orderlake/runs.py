@@ -528,3 +528,44 @@ def customer_reorder_gap(spark: SparkSession, root: str) -> DataFrame:
     """Customers overdue against their own reorder rhythm: no order for three times their median gap."""
     t = Tables(spark, root)
     return sales.customer_reorder_gap(t.sales_orders, t.customers, as_of=RUN_AS_OF)
+
+
+def calendar_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The BI calendar with the orders and revenue of each day."""
+    return mart.calendar_daily_sales(mart.date_dimension(spark, as_of=RUN_AS_OF), Tables(spark, root).sales_orders)
+
+
+def flat_sales_extract(spark: SparkSession, root: str) -> DataFrame:
+    """One wide table of all order lines with order, customer, rep and product details, for BI tools."""
+    t = Tables(spark, root)
+    path = f"{run_folder(spark, 'flat_sales')}/lines"
+    return mart.flat_sales_extract(t.order_details, t.sales_orders, t.customers, t.sales_reps, t.products, path, as_of=RUN_AS_OF)
+
+
+def customer_master_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Customers entered more than once merged into one id, with their orders moved and totalled."""
+    t = Tables(spark, root)
+    out = run_folder(spark, "customer_merge")
+    return quality.customer_master_merge(t.customers, t.sales_orders, f"{out}/ids", f"{out}/orders")
+
+
+def grant_usage_review(spark: SparkSession, root: str) -> DataFrame:
+    """Use of every granted permission in the last 90 days, so that unused grants can be withdrawn."""
+    t = Tables(spark, root)
+    return access.grant_usage_review(t.permission_grants, t.role_members, t.access_audit, as_of=RUN_AS_OF)
+
+
+def otd_against_first_promise(spark: SparkSession, root: str) -> DataFrame:
+    """On-time delivery per rep against the date first promised, showing late orders hidden by moving the promise."""
+    return history.otd_against_first_promise(Tables(spark, root).order_changes, as_of=RUN_AS_OF)
+
+
+def price_volume_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Why product revenue changed from the first half of 2025 to that of 2026: by quantity or by price."""
+    t = Tables(spark, root)
+    return sales.price_volume_effects(t.order_details, t.sales_orders, ("2025-01-01", "2025-07-01"), ("2026-01-01", "2026-07-01"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that customers order together, for cross-selling and warehouse placement."""
+    return sales.products_bought_together(Tables(spark, root).order_details)
