@@ -8,13 +8,14 @@ that decides a key's state is the one with the largest ``(ts, seq)``.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.dates import DateLike, day_label, midnight, to_date, ts_lit
+from orderlake.functions.dates import DateLike, day_label, midnight, to_date, to_datetime, ts_lit
 from orderlake.operators.changelog import KEY, apply_changes, latest_changes, state_at, state_from_changes
 from orderlake.operators.loads import not_yet_loaded, table_exists
 from orderlake.operators.neighbors import with_neighbors
@@ -25,6 +26,8 @@ ORDER_FIELDS = [f.name for f in SALES_ORDERS.fields]
 # Width of the sequence-number ranges that split one order's changes across tasks.
 SEQ_BUCKET = 65536
 CHANGE_FIELDS = [f.name for f in ORDER_CHANGES.fields]
+# How a differential's label writes its time.
+DIFF_TIME = "%Y%m%d_%H%M%S"
 
 
 def snapshot_label(as_of: DateLike) -> str:
@@ -96,19 +99,20 @@ def snapshot_diff(base: DataFrame, current: DataFrame, key: str = KEY) -> DataFr
     return tagged.select("change", key, row.alias("r")).select("change", key, *[F.col(f"r.{p}").alias(p) for p in payload])
 
 
-def write_diff(diff: DataFrame, root: str, base_label: str) -> DataFrame:
-    """Store a differential under ``base=<label of its full snapshot>`` and read it back.
+def write_diff(diff: DataFrame, root: str, base_label: str, at: DateLike) -> DataFrame:
+    """Store the differential from a full snapshot to ``at`` under ``base=<its label>/at=<yyyymmdd_hhmmss>``; return it read back.
 
     Like snapshots, each write adds a version and readers take the latest.
     """
-    diff.write.parquet(f"{root}/base={base_label}/version={_new_version()}")
-    return read_diff(diff.sparkSession, root, base_label)
+    label = to_datetime(at).strftime(DIFF_TIME)
+    diff.write.parquet(f"{root}/base={base_label}/at={label}/version={_new_version()}")
+    return read_diff(diff.sparkSession, root, base_label, label)
 
 
-def read_diff(spark: SparkSession, root: str, base_label: str) -> DataFrame:
-    """The latest differential stored for a base snapshot."""
-    version = _latest_version(spark, f"{root}/base={base_label}")
-    return spark.read.parquet(f"{root}/base={base_label}/version={version}")
+def read_diff(spark: SparkSession, root: str, base_label: str, label: str) -> DataFrame:
+    """The latest version of one differential of a base snapshot."""
+    folder = f"{root}/base={base_label}/at={label}"
+    return spark.read.parquet(f"{folder}/version={_latest_version(spark, folder)}")
 
 
 def apply_diff(base: DataFrame, diff: DataFrame, key: str = KEY) -> DataFrame:
@@ -178,24 +182,56 @@ def restore_as_of(base: DataFrame, diff: DataFrame | None, changes: DataFrame, s
     return apply_changes(state.select(*ORDER_FIELDS), later)
 
 
-def retention_split(changes: DataFrame, *, as_of: DateLike, days: int = 30) -> tuple[DataFrame, DataFrame]:
-    """Fold changes older than ``as_of - days`` into a base; keep the rest (each ``seq`` once)."""
+def restore_from_backups(spark: SparkSession, full_root: str, diff_root: str, changes: DataFrame, *, at: DateLike) -> DataFrame:
+    """The orders table at ``at``, from the newest stored full snapshot and its newest differential that are not later.
+
+    A snapshot names its day only, so one of the day of ``at`` itself is not
+    used, and without a differential all changes since its midnight are
+    applied again, which alters nothing in a snapshot taken later that day.
+    """
+    target = to_datetime(at)
+    days = [n.split("=", 1)[1] for n in list_folders(spark, full_root) if n.startswith("snapshot=")]
+    days = [d for d in days if d < snapshot_label(target) and _latest_version(spark, f"{full_root}/snapshot={d}")]
+    if not days:
+        raise ValueError(f"no full snapshot before the day of {target}")
+    base_folder = f"{diff_root}/base={max(days)}"
+    times = [n.split("=", 1)[1] for n in list_folders(spark, base_folder) if n.startswith("at=")]
+    times = [t for t in times if t <= target.strftime(DIFF_TIME) and _latest_version(spark, f"{base_folder}/at={t}")]
+    base = read_snapshot(spark, full_root, max(days)).drop("snapshot")
+    if not times:
+        return restore_as_of(base, None, changes, since=dt.datetime.strptime(max(days), "%Y%m%d"), at=target)
+    diff = read_diff(spark, diff_root, max(days), max(times))
+    return restore_as_of(base, diff, changes, since=dt.datetime.strptime(max(times), DIFF_TIME), at=target)
+
+
+def retention_split(changes: DataFrame, *, as_of: DateLike, days: int = 30, base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fold changes older than ``as_of - days`` into ``base``, if any; keep the rest (each ``seq`` once)."""
     cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    base = state_from_changes(changes.filter(F.col("ts") < cutoff))
+    old = changes.filter(F.col("ts") < cutoff)
     kept = changes.filter(F.col("ts") >= cutoff).dropDuplicates(["seq"])
-    return base, kept
+    return state_from_changes(old) if base is None else apply_changes(base.select(*ORDER_FIELDS), old), kept
 
 
-def history_retention(changes: DataFrame, base_out: str, kept_out: str, *, as_of: DateLike, days: int = 30) -> DataFrame:
-    """Write the new base and the kept changes to fresh locations; return the base.
+def history_retention(changes: DataFrame, root: str, *, as_of: DateLike, days: int = 30, base: DataFrame | None = None) -> DataFrame:
+    """Write the new base and then the kept changes as a new version under ``root``; return the base.
 
-    The old log is not touched here: the caller switches to ``kept_out`` once
-    both writes have succeeded, and only then drops the folded changes.
+    :func:`read_history` goes by the kept changes, so it drops the folded ones
+    only once both writes have succeeded. The next run passes in what it returns.
     """
-    base, kept = retention_split(changes, as_of=as_of, days=days)
-    base.write.parquet(base_out)
-    kept.write.parquet(kept_out)
-    return changes.sparkSession.read.schema(SALES_ORDERS).parquet(base_out)
+    version = _new_version()
+    folded, kept = retention_split(changes, as_of=as_of, days=days, base=base)
+    folded.write.parquet(f"{root}/base/version={version}")
+    kept.write.parquet(f"{root}/changes/version={version}")
+    return read_history(changes.sparkSession, root)[0]
+
+
+def read_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The base and the later changes of the newest finished retention run."""
+    version = _latest_version(spark, f"{root}/changes")
+    return (
+        spark.read.schema(SALES_ORDERS).parquet(f"{root}/base/version={version}"),
+        spark.read.schema(ORDER_CHANGES).parquet(f"{root}/changes/version={version}"),
+    )
 
 
 def merge_order_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -351,6 +387,8 @@ __all__ = [
     "order_history_versions",
     "otd_against_first_promise",
     "restore_as_of",
+    "restore_from_backups",
+    "read_history",
     "snapshot_diff",
     "snapshot_diff_between",
     "snapshot_full",

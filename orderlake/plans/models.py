@@ -49,19 +49,15 @@ def risk_features(orders: DataFrame, customers: DataFrame, training: DataFrame,
 
     Rates are smoothed toward the overall training rate with a prior of
     ``RATE_PRIOR`` orders. With ``own_label_out`` (for the training rows
-    themselves) each row's own outcome is taken out of its rates, so the
-    model cannot learn from a feature that contains its label.
+    themselves) each row's own outcome is returned as ``label`` and taken out
+    of its rates; otherwise ``label`` is NULL.
     """
     labelled = training.withColumn("label", _late_label())
     # The overall training rate is one aggregate value.
     overall = labelled.agg(F.avg("label")).first()[0]
     p = F.lit(float(overall) if overall is not None else 0.0)
     prior = F.lit(RATE_PRIOR)
-    own = (
-        orders.select("OrderID", _late_label().alias("_own"))
-        if own_label_out
-        else orders.select("OrderID", F.lit(None).cast("double").alias("_own"))
-    )
+    own = _late_label() if own_label_out else F.lit(None).cast("double")
 
     def sums(key: str) -> DataFrame:
         return labelled.filter(F.col(key).isNotNull()).groupBy(key).agg(
@@ -74,6 +70,7 @@ def risk_features(orders: DataFrame, customers: DataFrame, training: DataFrame,
         "OrderID",
         "CustomerID",
         "SalesRepID",
+        own.alias("_own"),
         lead.alias("lead_days"),
         (lead <= SHORT_LEAD_DAYS).cast("double").alias("short_lead"),
         F.hour("OrderDate").cast("double").alias("order_hour"),
@@ -85,8 +82,7 @@ def risk_features(orders: DataFrame, customers: DataFrame, training: DataFrame,
     )
     known = customers.select("CustomerID", F.lit(1.0).alias("known_customer"))
     joined = (
-        base.join(own, "OrderID", "left")
-        .join(sums("CustomerID"), "CustomerID", "left")
+        base.join(sums("CustomerID"), "CustomerID", "left")
         .join(sums("SalesRepID"), "SalesRepID", "left")
         .join(known, "CustomerID", "left")
     )
@@ -112,6 +108,7 @@ def risk_features(orders: DataFrame, customers: DataFrame, training: DataFrame,
         rep_rate.alias("rep_late_rate"),
         F.coalesce("known_customer", F.lit(0.0)).alias("known_customer"),
         "rep_missing",
+        F.col("_own").alias("label"),
     )
 
 
@@ -134,9 +131,7 @@ def late_delivery_risk_model(
     both = orders.filter(F.col("ActualDeliveryDate").isNotNull() & F.col("PromisedDeliveryDate").isNotNull())
     training = both.filter(F.col("OrderDate") < ts_lit(train_before))
     scored = both.filter(F.col("OrderDate").between(ts_lit(score_from), ts_lit(score_to)))
-    train_set = risk_features(training, customers, training, own_label_out=True).join(
-        training.select("OrderID", _late_label().alias("label")), "OrderID"
-    )
+    train_set = risk_features(training, customers, training, own_label_out=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep"),
@@ -166,9 +161,10 @@ def product_demand_forecast(details: DataFrame, orders: DataFrame, *, as_of: Dat
     this_week = week_start(ts_lit(as_of))
     first_week = F.date_sub(this_week, 7 * history_weeks)
     week = week_start(F.col("OrderDate"))
+    in_history = (F.col("OrderDate") >= first_week.cast("timestamp_ntz")) & (F.col("OrderDate") < this_week.cast("timestamp_ntz"))
     lines = details.filter(F.col("ProductID").isNotNull()).join(
-        orders.select("OrderID", week.alias("week")), "OrderID"
-    ).filter((F.col("week") >= first_week) & (F.col("week") < this_week))
+        orders.filter(in_history).select("OrderID", week.alias("week")), "OrderID"
+    )
     t = (F.datediff(F.col("week"), first_week) / 7).cast("double")
     per_product = lines.groupBy("ProductID").agg(
         F.sum(F.col("Quantity").cast("double")).alias("sy"),
@@ -196,14 +192,14 @@ SEGMENT_FEATURES = ["log_orders", "log_spend", "recency_days", "late_rate"]
 def customer_segments_kmeans(orders: DataFrame, customers: DataFrame, *, as_of: DateLike, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means segments of known customers by frequency, spend, recency and lateness."""
     now = ts_lit(as_of)
-    known = orders.filter(F.col("OrderDate") <= now).join(customers.select("CustomerID"), "CustomerID", "left_semi")
+    past = orders.filter((F.col("OrderDate") <= now) & F.col("CustomerID").isNotNull())
     status = delivery_status(F.col("PromisedDeliveryDate"), F.col("ActualDeliveryDate"), now)
-    profile = known.groupBy("CustomerID").agg(
+    profile = past.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("TotalAmount"), F.lit(0)).cast("double").alias("spend"),
         midnights_between(F.max("OrderDate"), now).cast("double").alias("recency_days"),
         F.avg((status == LATE).cast("double")).alias("late_rate"),
-    )
+    ).join(customers.select("CustomerID"), "CustomerID", "left_semi")
     feats = profile.select(
         "*",
         F.log1p("orders").alias("log_orders"),

@@ -277,13 +277,13 @@ def customer_rfm(orders, customers, *, as_of) -> DataFrame:
     value's count of strictly worse customers.
     """
     now = ts_lit(as_of)
-    known = orders.filter(F.col("OrderDate") <= now).join(customers.select("CustomerID"), "CustomerID", "left_semi")
+    past = orders.filter((F.col("OrderDate") <= now) & F.col("CustomerID").isNotNull())
     profile = materialize(
-        known.groupBy("CustomerID").agg(
+        past.groupBy("CustomerID").agg(
             midnights_between(F.max("OrderDate"), now).cast("int").alias("recency_days"),
             F.count(F.lit(1)).alias("frequency"),
             _money_sum("TotalAmount").alias("monetary"),
-        )
+        ).join(customers.select("CustomerID"), "CustomerID", "left_semi")
     )
     key = "decimal(38,6)"
     stacked = F.array(

@@ -359,15 +359,13 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     changes = Tables(spark, root).order_changes
     diff = history.snapshot_diff_between(changes, DIFF_BASE_AT, DIFF_CURRENT_AT)
     out = run_folder(spark, "snapshot_diff")
-    return history.write_diff(diff, f"{out}/diffs", history.snapshot_label(DIFF_BASE_AT))
+    return history.write_diff(diff, f"{out}/diffs", history.snapshot_label(DIFF_BASE_AT), DIFF_CURRENT_AT)
 
 
 def history_retention(spark: SparkSession, root: str) -> DataFrame:
     """Fold changes older than 30 days into a new base (written with the kept changes); return the base."""
     out = run_folder(spark, "history_retention")
-    return history.history_retention(
-        Tables(spark, root).order_changes, f"{out}/base", f"{out}/changes", as_of=RUN_AS_OF
-    )
+    return history.history_retention(Tables(spark, root).order_changes, out, as_of=RUN_AS_OF)
 
 
 def order_history_versions(spark: SparkSession, root: str) -> DataFrame:

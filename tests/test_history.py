@@ -147,3 +147,30 @@ def test_interrupted_calendar_fill_is_repeated(spark, scratch):
     days = mart.ensure_date_dimension(spark, f"{scratch}/date_dim", as_of="2026-06-30").count()
     assert days > 2_000
     assert mart.ensure_date_dimension(spark, f"{scratch}/date_dim", as_of="2026-06-30").count() == days
+
+
+def test_restore_picks_newest_backups_before_the_target(spark, sf001, scratch):
+    changes = Tables(spark, sf001).order_changes
+    full, diffs = f"{scratch}/full", f"{scratch}/diffs"
+    for day in ("2026-01-01", "2026-02-01", "2026-04-01"):
+        history.snapshot_full(history.state_at(changes, day), full, as_of=day)
+    base = history.state_at(changes, "2026-02-01")
+    for at in ("2026-02-10 06:00:00", "2026-02-20 06:00:00"):
+        history.write_diff(history.snapshot_diff(base, history.state_at(changes, at)), diffs, "20260201", at)
+    late = changes.filter(F.col("ts") > ts_lit("2026-02-10 06:00:00"))  # enough only from the first differential on
+    for at, log in (("2026-02-15 12:00:00", late), ("2026-01-20 00:00:00", changes), ("2026-03-15 00:00:00", late)):
+        assert same(history.restore_from_backups(spark, full, diffs, log, at=at), history.state_at(changes, at))
+
+
+def test_unfinished_retention_leaves_the_log_whole(spark, sf001, scratch):
+    import os
+
+    changes = Tables(spark, sf001).order_changes
+    history.history_retention(changes, scratch, as_of="2026-05-01")
+    base, kept = history.read_history(spark, scratch)
+    os.makedirs(f"{scratch}/base/version=99999999999999999999")  # a run that ended between its two writes
+    assert history.read_history(spark, scratch)[1].count() == kept.count()
+    history.history_retention(kept, scratch, as_of="2026-06-30", base=base)
+    again, rest = history.read_history(spark, scratch)
+    assert rest.count() < kept.count()
+    assert same(history.merge_order_changes(again, rest), history.state_at(changes, "2100-01-01"))
