@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from orderlake.llm import rans
 from orderlake.llm.decontamination import contaminations
 from orderlake.llm.language import identify_languages, train_language_model
 from orderlake.llm.licenses import license_statements
-from orderlake.llm.mixing import in_mixed_order, mix_sources, slot_order, whole_slots
+from orderlake.llm.mixing import in_mixed_order, mix_sources, slot_order
 from orderlake.llm.phrases import without_known_passages
 from orderlake.llm.quality import document_quality, train_quality_model
 from orderlake.llm.suffixes import without_repeats
@@ -81,12 +82,21 @@ def test_token_files(spark, scratch):
     assert [r.ids_crc32 for r in got] == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ids]
 
 
-def test_no_source_strays_a_block_from_its_weight():
-    slots = whole_slots({"a": 5, "b": 3.3, None: 0.1, "c": 1.6})
-    order, period = slot_order(slots), sum(slots.values())
-    for source, n in slots.items():
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3.3, None: 0.1, "c": 1.6}, {"hot": (1 / 3) ** 0.7, "tiny": 1e-5} | {f"s{i}": (2 / 57) ** 0.7 for i in range(19)}])
+def test_no_source_strays_a_block_from_its_weight(weights):
+    n = 30_000
+    order = list(islice(slot_order(weights, dict.fromkeys(weights, n)), n))
+    for source, weight in weights.items():
         had = np.cumsum([s == source for s, _ in order])
-        assert np.abs(had - np.arange(1, period + 1) * n / period).max() < 1
+        assert np.abs(had - np.arange(1, n + 1) * weight / sum(weights.values())).max() < 1
+        assert [k for s, k in order if s == source] == list(range(had[-1]))
+
+
+def test_other_sources_keep_their_weights_when_one_runs_out():
+    order = [s for s, _ in slot_order({"a": 1, "b": 2, "c": 1e-9}, {"a": 5000, "b": 100, "c": 3000})]
+    assert [order.count(s) for s in "abc"] == [5000, 100, 3000]
+    assert set(order[:150]) == {"a", "b"} and order[:150].count("b") == 100
+    assert set(order[5101:]) == {"c"}
 
 
 def test_mixing_keeps_every_document(spark):
