@@ -1,22 +1,27 @@
 """Find licence statements in documents and name their family, in Spark's own expressions and models.
 
-Passages that mention licensing at all go to a logistic regression over word
-n-grams, trained on known statements. Passages that it isn't sure of are of an
-unknown licence; the others are held against the family's statements.
+The sentences of a paragraph go to a logistic regression over word n-grams,
+trained on known statements, and are held against the statements of the family
+that it names. Only sentences that are too far from every known statement to
+be accepted are left out before. A paragraph that mentions licensing without
+an accepted statement is of an unknown licence.
 """
 
 from __future__ import annotations
 
+import re
+from math import ceil
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-#: Parts of words without which a passage says nothing about a licence.
+#: Parts of words by which a text without a known statement still mentions a licence.
 CUES = ["licen", "copyright", "rights reserved", "public domain", "permission is", "redistribut", "warrant", "creative commons", "spdx", "lizen", "droits réservés"]
 
 #: Statements by which texts are put under each licence.
@@ -27,6 +32,8 @@ STATEMENTS = {
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "SPDX-License-Identifier: Apache-2.0",
         "This project is released under the Apache 2.0 license.",
+        "Released under Apache 2.0.",
+        "Available under the Apache License 2.0.",
     ],
     "mit": [
         "Released under the MIT License.",
@@ -34,6 +41,8 @@ STATEMENTS = {
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
         "SPDX-License-Identifier: MIT",
         "This project is licensed under the terms of the MIT license.",
+        "Released under MIT.",
+        "Available under the MIT licence.",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -41,11 +50,19 @@ STATEMENTS = {
         "You should have received a copy of the GNU General Public License along with this program.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "Released under the GPL license, version 2 or later.",
+        "Released under GPL v3.",
+        "Licensed under GPLv3.",
+        "Available under the GNU GPL, version 2.",
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
         "SPDX-License-Identifier: LGPL-2.1-only",
+        "Released under LGPL v3.",
+        "Licensed under LGPLv3.",
+        "Available under the GNU LGPL, version 2.1.",
     ],
     "bsd": [
         "Released under the BSD License.",
@@ -53,36 +70,52 @@ STATEMENTS = {
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
         "SPDX-License-Identifier: BSD-3-Clause",
         "Use of this source code is governed by a BSD-style license",
+        "Released under BSD.",
+        "Available under the BSD licence.",
     ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
+        "Released under MPL 2.0.",
+        "Available under MPL 2.0.",
     ],
     "cc-by": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "SPDX-License-Identifier: CC-BY-4.0",
+        "Available under CC BY 4.0.",
+        "Released under CC BY 4.0.",
     ],
     "cc-by-sa": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Text is available under the Creative Commons Attribution-ShareAlike License",
+        "Available under CC BY-SA 4.0.",
+        "Released under CC BY-SA 4.0.",
     ],
     "cc-by-nc": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "SPDX-License-Identifier: CC-BY-NC-4.0",
+        "Available under CC BY-NC 4.0.",
+        "Released under CC BY-NC 4.0.",
     ],
     "public-domain": [
         "This work has been dedicated to the public domain under CC0 1.0.",
         "This is free and unencumbered software released into the public domain.",
         "SPDX-License-Identifier: CC0-1.0",
+        "Dedicated under CC0 1.0.",
+        "Released under CC0 1.0.",
+        "Available under CC0.",
     ],
     "all-rights-reserved": [
         "All rights reserved.",
         "Copyright 2020 by the authors. All rights reserved.",
         "No part of this publication may be reproduced without the prior written permission of the copyright holder.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
     ],
     UNKNOWN: [
         "Her driving licence was renewed last year.",
@@ -95,10 +128,42 @@ STATEMENTS = {
         "See the license for details.",
         "A court issued a search warrant on Monday.",
         "This text is distributed under its own license.",
+        "All people have the same rights.",
+        "The rights of all workers are protected by law.",
+        "All seats are reserved.",
+        "The film was released under a new title.",
+        "Tickets are available under this number.",
+        "She studied at MIT.",
+        "The prisoner was released under supervision.",
+        "Alle haben die gleichen Rechte.",
+        "Tous les citoyens ont des droits.",
+        "Todos los ciudadanos tienen derechos.",
     ],
 }
 
 
+#: Words that most texts have, so that they are the last to be looked for.
+COMMON = set("a all and any are as at available be by for free in is it may no not of on or part released that the this to under use was with work you your".split())
+
+
+def _known_words() -> list[list[str]]:
+    """The different words of each statement of a known licence."""
+    return [list(dict.fromkeys(re.findall(r"[^\W_]+", text.lower()))) for family, texts in STATEMENTS.items() if family != UNKNOWN for text in texts]
+
+
+def _markers(overlap: float) -> list[str]:
+    """Words of which a passage has one at least if it has the share ``overlap`` of any known statement's words.
+
+    A passage may lack so many of a statement's words and no more; among one
+    more than that, it has one.
+    """
+    found = set()
+    for words in _known_words():
+        rarest = sorted(words, key=lambda w: (w in COMMON, w.isdigit(), -len(w)))
+        found.update(rarest[: len(words) - ceil(overlap * len(words) - 1e-9) + 1])
+    return sorted(found)
+
+
 def _grams(passages: DataFrame) -> DataFrame:
     """Add ``words`` and ``grams``, the runs of one to three words, to passages."""
     passages = passages.withColumn("words", F.expr(r"regexp_extract_all(lower(passage), '[\\p{L}\\p{N}]+', 0)"))
@@ -128,17 +193,21 @@ def train_license_model(spark: SparkSession) -> tuple[PipelineModel, float]:
 
 
 def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", overlap: float = 0.6) -> DataFrame:
-    """Every passage of a document that mentions a licence, with the licence's family.
-
-    A passage is a line or a sentence. Returns ``id_col``, ``position`` (which
-    passage of the document), ``passage``, ``family``, ``probability`` and
-    ``overlap``, the share of the words of the family's nearest statement that
-    the passage has. The family is ``unknown`` when the probability is too low
-    or the overlap is under ``overlap``. Null and empty texts, and texts that
-    mention no licence, have no row.
+    """Every paragraph of a document that mentions a licence, with each licence family that it states.
+
+    Blank lines separate paragraphs; a statement may run over line breaks.
+    Returns ``id_col``, ``position`` (which paragraph of the document),
+    ``passage`` (the sentence or line that states the licence), ``family``,
+    ``probability`` and ``overlap``, the share of the words of the family's
+    nearest statement that the passage has. A passage states a licence when the
+    model is sure enough and the overlap is ``overlap`` at least. The family is
+    ``unknown`` when a paragraph mentions licensing and states no known
+    licence. Null and empty texts, and paragraphs that mention no licence, have
+    no row.
     """
     spark = docs.sparkSession
     model, least = train_license_model(spark)
+    marked = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_markers(overlap))})(?![\p{{L}}\p{{N}}])"
 
     def cued(text: Column) -> Column:
         lower = F.lower(text)
@@ -147,15 +216,31 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             found = found | lower.contains(cue)
         return found
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(cued(F.col("text")))
-    passages = texts.select("id", F.posexplode(F.split("text", r"\n|(?<=[.;!?])\s+")).alias("position", "passage")).where(cued(F.col("passage")))
+    def hopeful(text: Column) -> Column:
+        return cued(text) | F.lower(text).rlike(marked)
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(hopeful(F.col("text")))
+    paragraphs = texts.select("id", F.posexplode(F.split("text", r"\n\s*\n")).alias("position", "paragraph"))
+    sentences = paragraphs.select("id", "position", F.posexplode(F.split("paragraph", r"(?<=[.;!?])\s+(?!\d)")).alias("sentence", "text")).where(hopeful(F.col("text")))
+    # A sentence as a whole comes first, then its lines, which may be statements without a full stop.
+    parts = F.array_distinct(F.concat(F.array(F.regexp_replace("text", r"\s*\n\s*", " ")), F.split("text", r"\s*\n\s*")))
+    passages = _grams(sentences.select("id", "position", "sentence", F.posexplode(parts).alias("line", "passage")).where(hopeful(F.col("passage"))))
+    known_words = F.array(*[F.array(*map(F.lit, words)) for words in _known_words()])
+    near = F.exists(known_words, lambda s: F.size(F.array_intersect(s, F.col("words"))) / F.size(s) >= overlap)
     families = F.array(*[F.lit(f) for f in STATEMENTS])
-    found = model.transform(_grams(passages)).select(
-        "id", "position", "passage", "words", families[F.col("prediction").cast("int")].alias("guess"), F.array_max(vector_to_array("probability")).alias("probability")
+    found = model.transform(passages.where(cued(F.col("passage")) | near)).select(
+        "id", "position", "sentence", "line", "passage", "words", families[F.col("prediction").cast("int")].alias("guess"), F.array_max(vector_to_array("probability")).alias("probability")
     )
     known = _statements(spark).where(F.col("family") != UNKNOWN).groupBy("family").agg(F.collect_list("words").alias("statements"))
-    found = found.join(F.broadcast(known), F.col("guess") == F.col("family"), "left")
+    found = found.join(F.broadcast(known), F.col("guess") == F.col("family"), "left").drop("family")
     shared = F.expr("array_max(transform(statements, s -> size(array_intersect(s, words)) / size(array_distinct(s))))")
     found = found.withColumn("overlap", F.coalesce(shared, F.lit(0.0)))
     sure = (F.col("probability") >= least) & (F.col("overlap") >= overlap)
-    return found.select(F.col("id").alias(id_col), "position", "passage", F.when(sure, F.col("guess")).otherwise(UNKNOWN).alias("family"), "probability", "overlap")
+    found = found.withColumn("family", F.when(sure, F.col("guess")).otherwise(UNKNOWN)).where((F.col("family") != UNKNOWN) | cued(F.col("passage")))
+    # A line may end before the word that tells cc-by-sa from cc-by, or lgpl from gpl; the whole sentence then decides.
+    whole = F.max(F.when(F.col("line") == 0, F.col("family"))).over(Window.partitionBy("id", "position", "sentence"))
+    any_known = F.max(F.col("family") != UNKNOWN).over(Window.partitionBy("id", "position"))
+    found = found.withColumn("whole", F.coalesce(whole, F.lit(UNKNOWN))).withColumn("any_known", any_known)
+    found = found.where((F.col("whole") == F.col("family")) | ~F.col("whole").contains(F.col("family"))).where((F.col("family") != UNKNOWN) | ~F.col("any_known"))
+    best = F.max_by(F.struct("passage", "probability", "overlap"), F.struct("overlap", "probability", -F.col("sentence"), -F.col("line")))
+    return found.groupBy("id", "position", "family").agg(best.alias("best")).select(F.col("id").alias(id_col), "position", "best.passage", "family", "best.probability", "best.overlap")

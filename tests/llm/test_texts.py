@@ -137,3 +137,27 @@ def test_languages_quality_and_licences(spark, sf001):
     texts = [(1, "Some words.\nReleased under the MIT License."), (2, "The fishing license of the town is new."), (3, None), (4, "nothing here")]
     got = license_statements(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.family) for r in got} == {(1, "mit"), (2, "unknown")}
+
+
+def test_licences_without_cues_and_over_line_breaks(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    texts = {
+        "Released under GPL v3.": {(0, "gpl")},
+        "Content available under CC BY-SA 4.0.": {(0, "cc-by-sa")},
+        "Dedicated under CC0 1.0.": {(0, "public-domain")},
+        "Alle Rechte vorbehalten.": {(0, "all-rights-reserved")},
+        f"A title\n\n{gpl}\n\nMore text.": {(1, "gpl")},
+        gpl.replace("GNU General", "GNU Lesser\nGeneral"): {(0, "lgpl")},
+        "This work is licensed under a Creative Commons Attribution\nShareAlike 4.0 International License.": {(0, "cc-by-sa")},
+        "Released under the MIT License\nText: Licensed under CC BY-NC 4.0": {(0, "mit"), (0, "cc-by-nc")},
+        "All human rights are equal. He was released under a new law. It is available under the bridge.": set(),
+        "The fishing license of the town is new.": {(0, "unknown")},
+    }
+    got = license_statements(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {t: {(r.position, r.family) for r in got if r.doc_id == i} for i, t in enumerate(texts)} == texts
