@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import contaminations
+from orderlake.llm.divergence import source_divergence
+from orderlake.llm.infill import fill_in_middle, restored
 from orderlake.llm.language import identify_languages, train_language_model
 from orderlake.llm.licenses import license_statements
 from orderlake.llm.minhash import near_duplicates
@@ -17,6 +19,7 @@ from orderlake.llm.quality import document_quality, train_quality_model
 from orderlake.llm.suffixes import without_repeats
 from orderlake.llm.tokens import read_tokens, write_tokens
 from orderlake.llm.vectors import near_vectors
+from orderlake.llm.warc import read_warc, write_warc
 from orderlake.sources.workspace import run_folder
 
 
@@ -82,3 +85,22 @@ def documents_without_known_passages(spark: SparkSession, root: str) -> DataFram
     """What each document loses when passages of 50 words from earlier documents go, and a checksum of the rest."""
     found = without_known_passages(_documents(spark, root))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def infill_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with checksums of the result and of the text restored from it."""
+    found = fill_in_middle(_documents(spark, root))
+    checksum = [F.sha2(text.cast("binary"), 256).alias(name) for text, name in ((F.col("output"), "output_sha256"), (restored(F.col("output"), F.col("form")), "restored_sha256"))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *checksum)
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the words of every source are from those of the others in its language, and the words it favours."""
+    return source_divergence(_documents(spark, root))
+
+
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives, and return every page's record read back from them."""
+    path = run_folder(spark, "warc")
+    write_warc(spark.read.parquet(f"{root}/pages.parquet"), path)
+    return read_warc(spark, path).drop("url")
