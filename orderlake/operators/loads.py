@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, ts_lit
-from orderlake.operators.prefix import running_totals
+from orderlake.sources.workspace import materialize
 
 
 class KeyCheckError(ValueError):
@@ -126,15 +126,35 @@ def not_yet_loaded(batch: DataFrame, target: DataFrame, keys: list[str]) -> Data
     return batch.join(relevant, keys, "left_anti")
 
 
-def with_ordered_ids(rows: DataFrame, column: str, start_after: int, order: list[str]) -> DataFrame:
+def with_ordered_ids(rows: DataFrame, column: str, start_after: int, order: list[str], path: str | None = None) -> DataFrame:
     """Number ``rows`` ``start_after + 1`` to ``start_after + n`` in the order of ``order``
     (ascending, NULLs first), so the numbering is reproducible.
 
     Rows that tie on ``order`` get consecutive ids in any order; ``order``
     should cover every column that can differ, so that tied rows are identical.
-    The numbering is a distributed running count (range partitions plus
-    carried offsets); no task holds all rows.
+    The rows are range-partitioned and written once with their place, to
+    ``path`` or as a checkpoint; the rows of each range (one count per
+    partition) then shift the places of the next. No task holds all rows.
     """
     sort = [F.col(c).asc_nulls_first() for c in order]
-    counted = running_totals(rows, sort, {"_n": F.lit(1).cast("bigint")}, grand_totals=False)
-    return counted.withColumn(column, (F.col("_n") + F.lit(int(start_after))).cast("bigint")).drop("_n")
+    placed = rows.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("_place", F.monotonically_increasing_id())
+    if path:
+        placed.write.parquet(path)
+        placed = rows.sparkSession.read.schema(placed.schema).parquet(path)
+    else:
+        placed = materialize(placed)
+    # Spark puts the partition above the lower 33 bits, which count its rows.
+    placed = placed.withColumn("_range", F.shiftrightunsigned("_place", 33)).withColumn("_place", F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    numbered = placed.join(F.broadcast(offsets), "_range")  # one row per partition
+    return numbered.withColumn(column, F.col("_before") + F.col("_place") + int(start_after) + 1).drop("_range", "_place", "_before")
+
+
+def with_free_ids(rows: DataFrame, column: str, start_after: int, taken: DataFrame) -> DataFrame:
+    """Give ``rows``, which must be stored, the smallest ids above ``start_after`` that are not in the one column of ``taken``."""
+    spark, n = rows.sparkSession, rows.count()
+    taken = taken.toDF(column)
+    free = spark.range(int(start_after) + 1, int(start_after) + n + taken.count() + 1).toDF(column).join(taken, column, "left_anti")
+    free = with_ordered_ids(free, "_nth", 0, [column])
+    return with_surrogate_ids(rows, "_nth", 0).join(free, "_nth").drop("_nth")

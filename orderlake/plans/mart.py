@@ -19,12 +19,12 @@ from orderlake.functions.dates import DateLike, add_months, date_key, date_lit,
 from orderlake.functions.status import clean_label, delivery_status, trim_space
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.loads import (
-    append_checked,
     ensure_table,
     max_id,
     not_yet_loaded,
     read_target,
     table_exists,
+    with_free_ids,
     with_ordered_ids,
 )
 from orderlake.sources.schemas import DATE_DIM, SALES_FACT
@@ -110,6 +110,36 @@ def new_fact_rows(candidates: DataFrame, fact: DataFrame) -> DataFrame:
     return not_yet_loaded(candidates, loaded, ["OrderID", "ProductKey"])
 
 
+def stage_fact_rows(
+    orders: DataFrame,
+    details: DataFrame,
+    fact_path: str,
+    run_folder: str,
+    *,
+    as_of: DateLike,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """The rows that a load adds to the fact, numbered on from its largest id and written to ``run_folder``."""
+    spark = orders.sparkSession
+    ensure_table(spark, fact_path, STORED_FACT, partition_by=[FACT_PARTITION])
+    fact = read_fact(spark, fact_path)
+    candidates = new_fact_rows(fact_rows(orders, details, as_of=as_of, lookback_days=lookback_days), fact)
+    numbered = with_ordered_ids(candidates, "FactID", max_id(fact, "FactID"), FACT_ORDER, f"{run_folder}/numbered")
+    return numbered.select(*SALES_FACT.fieldNames())
+
+
+def append_fact_rows(rows: DataFrame, fact_path: str) -> None:
+    """Append numbered rows to the stored fact.
+
+    They are not shuffled by month (a busy month would land in one task): each
+    task writes its own rows per month, sorted by customer so that readers can
+    skip row groups on customer filters.
+    """
+    month = (F.col("OrderDateKey") / 100).cast("int")
+    stored = rows.withColumn(FACT_PARTITION, month).sortWithinPartitions(FACT_PARTITION, "CustomerKey")
+    stored.write.mode("append").partitionBy(FACT_PARTITION).parquet(fact_path)
+
+
 def sales_fact_load(
     orders: DataFrame,
     details: DataFrame,
@@ -122,21 +152,44 @@ def sales_fact_load(
     """Append new fact rows with FactID continuing from the largest existing id; return them.
 
     New rows are numbered in ``FACT_ORDER``, so a re-run assigns the same ids.
+    A run that stops amid its append is completed by :func:`complete_fact_load`.
+    """
+    rows = stage_fact_rows(orders, details, fact_path, run_folder, as_of=as_of, lookback_days=lookback_days)
+    append_fact_rows(rows, fact_path)
+    return rows
+
+
+def complete_fact_load(
+    orders: DataFrame,
+    details: DataFrame,
+    fact_path: str,
+    run_folder: str,
+    *,
+    as_of: DateLike,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Add what a load at ``as_of`` that stopped amid its append has not stored; return the added rows.
+
+    The rows of that load are those created at ``as_of``. What it should have
+    added follows from the fact without them, and each row is added as often
+    as it is missing, so an order and product pair that was cut in two becomes
+    whole. The ids that the load left free are used up first. A load that had
+    finished is left as it is.
     """
     spark = orders.sparkSession
     ensure_table(spark, fact_path, STORED_FACT, partition_by=[FACT_PARTITION])
     fact = read_fact(spark, fact_path)
-    start_after = max_id(fact, "FactID")
-    candidates = new_fact_rows(fact_rows(orders, details, as_of=as_of, lookback_days=lookback_days), fact)
-    numbered = with_ordered_ids(candidates, "FactID", start_after, FACT_ORDER)
-    month = (F.col("OrderDateKey") / 100).cast("int")
-    # No shuffle by month (a busy month would land in one task): each task writes its own
-    # rows per month, sorted by customer so readers can skip row groups on customer filters.
-    stored = numbered.withColumn(FACT_PARTITION, month).sortWithinPartitions(FACT_PARTITION, "CustomerKey")
-    appended = append_checked(
-        stored, fact_path, f"{run_folder}/numbered", STORED_FACT, keys=["FactID"], partition_by=[FACT_PARTITION]
-    )
-    return appended.select(*SALES_FACT.fieldNames())
+    of_load = F.col("CreatedDate").eqNullSafe(ts_lit(as_of))
+    earlier, stored = fact.filter(~of_load), fact.filter(of_load)
+    wanted = new_fact_rows(fact_rows(orders, details, as_of=as_of, lookback_days=lookback_days), earlier)
+    columns = [c for c in SALES_FACT.fieldNames() if c != "FactID"]
+    wanted.select(columns).exceptAll(stored.select(columns)).write.parquet(f"{run_folder}/missing")
+    missing = spark.read.parquet(f"{run_folder}/missing")
+    numbered = with_free_ids(missing, "FactID", max_id(earlier, "FactID"), stored.select("FactID"))
+    numbered.select(*SALES_FACT.fieldNames()).write.parquet(f"{run_folder}/numbered")  # before the fact changes
+    added = spark.read.schema(SALES_FACT).parquet(f"{run_folder}/numbered")
+    append_fact_rows(added, fact_path)
+    return added
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.loads import ensure_table, read_target
-from orderlake.plans import access, delivery, history, mart, models, quality, sales, sketches
+from orderlake.plans import access, backups, delivery, history, mart, models, quality, sales, sketches
 from orderlake.sources.schemas import STAGED_LINES
 from orderlake.sources.tables import Tables
 from orderlake.sources.workspace import run_folder
@@ -346,6 +346,9 @@ def audit_window_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 DIFF_BASE_AT = "2026-01-01 00:00:00"
 DIFF_CURRENT_AT = "2026-04-01 00:00:00"
 POINT_IN_TIME = "2026-04-01 00:00:00"
+# Since when backups have been taken, and the time to restore.
+BACKUPS_STARTED = "2026-04-01 00:00:00"
+RESTORE_TARGET = "2026-06-15 13:20:00"
 
 
 def snapshot_full(spark: SparkSession, root: str) -> DataFrame:
@@ -368,6 +371,13 @@ def history_retention(spark: SparkSession, root: str) -> DataFrame:
     return history.history_retention(Tables(spark, root).order_changes, out, as_of=RUN_AS_OF)
 
 
+def backup_policy_run(spark: SparkSession, root: str) -> DataFrame:
+    """The backups that the policy keeps at the run time, with their row counts and the steps of a restore to mid-June."""
+    out = f"{run_folder(spark, 'backup_policy')}/backups"
+    catalog = backups.run_backup_policy(Tables(spark, root).order_changes, out, started=BACKUPS_STARTED, as_of=RUN_AS_OF)
+    return backups.with_restore_steps(catalog, RESTORE_TARGET).drop("since")
+
+
 def order_history_versions(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals of every version of every order, for audits and point-in-time joins."""
     return history.order_history_versions(Tables(spark, root).order_changes)

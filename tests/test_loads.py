@@ -76,6 +76,26 @@ def test_fact_load_rules(spark, scratch):
     assert [(r.FactID, r.ProductKey) for r in second] == [(4, None)]
 
 
+@pytest.mark.parametrize("stored", [[], [2], [3, 4, 7], [1, 2, 3, 4, 5, 6, 7, 8, 9]])
+def test_stopped_fact_load_is_completed(spark, scratch, stored):
+    orders = spark.createDataFrame([(i, 10, 3, D(2024, 3, 1), None, None, None, Decimal(50)) for i in (1, 2, 3)], SALES_ORDERS)
+    line = (Decimal(1), None, Decimal(1))
+    before = spark.createDataFrame([(1, 7, *line), (1, None, *line)], ORDER_DETAILS)
+    lines = spark.createDataFrame([(1, 7, *line), (1, None, *line), *[(2, 7, *line)] * 4, (2, 7, Decimal(2), None, None), (2, None, *line), (2, None, *line), (3, 8, *line)], ORDER_DETAILS)
+    fact, early = f"{scratch}/fact", "2024-03-02"
+    mart.sales_fact_load(orders, before, fact, f"{scratch}/early", as_of=early)
+    rows = mart.stage_fact_rows(orders, lines, fact, f"{scratch}/stopped", as_of=AS_OF)
+    assert sorted(r.FactID for r in rows.collect()) == list(range(3, 12))
+    mart.append_fact_rows(rows.filter(F.col("FactID").isin([2 + i for i in stored])), fact)
+    added = mart.complete_fact_load(orders, lines, fact, f"{scratch}/again", as_of=AS_OF)
+    assert added.count() == 9 - len(stored)
+    whole = mart.read_fact(spark, fact)
+    own = whole.filter(F.col("CreatedDate") == F.lit(AS_OF).cast("timestamp_ntz"))
+    assert own.drop("FactID").exceptAll(rows.drop("FactID")).count() == 0 and own.count() == 9
+    assert sorted(r.FactID for r in whole.collect()) == list(range(1, 12))
+    assert mart.complete_fact_load(orders, lines, fact, f"{scratch}/third", as_of=AS_OF).count() == 0
+
+
 def test_surrogate_ids_are_contiguous(spark, scratch):
     spark.range(0, 5000, numPartitions=7).write.parquet(f"{scratch}/rows")
     fixed = spark.read.parquet(f"{scratch}/rows")
