@@ -49,3 +49,24 @@ def with_neighbors(
             out = out.withColumn("_ln", F.lead(F.struct(F.col(c).alias("v"))).over(local))
             out = out.withColumn(f"next_{c}", F.when(F.col("_ln").isNotNull(), F.col("_ln.v")).otherwise(F.col(f"_after._c_{c}")))
     return out.drop(b, "_before", "_after", "_lp", "_ln")
+
+
+def last_before(df: DataFrame, key: str, order: list[str], bucket: Column, values: dict[str, Column]) -> DataFrame:
+    """Add, for each ``name: expr`` in ``values``, the last ``expr`` that is not NULL among the key's earlier rows in ``order``.
+
+    A bucket only tells the next ones what it leaves behind (its last value, or
+    nothing if it has none), so no task holds all rows of a key. ``bucket``
+    must not decrease along ``order``.
+    """
+    b = "_nb_bucket"
+    rows = df.withColumn(b, bucket).withColumns({f"_v_{name}": expr for name, expr in values.items()})
+    local = Window.partitionBy(key, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    left = rows.groupBy(key, b).agg(
+        *[F.max(F.when(F.col(f"_v_{name}").isNotNull(), F.struct(*order, f"_v_{name}"))).alias(name) for name in values]
+    )
+    carried = left.select(key, b, *[F.last(f"{name}._v_{name}", ignorenulls=True).over(across).alias(f"_c_{name}") for name in values])
+    out = rows.join(carried, [key, b])
+    for name in values:
+        out = out.withColumn(name, F.coalesce(F.last(f"_v_{name}", ignorenulls=True).over(local), F.col(f"_c_{name}")))
+    return out.drop(b, *[f"_{k}_{name}" for name in values for k in "vc"])

@@ -9,13 +9,13 @@ compare exactly; logins in the audit log compare ignoring case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.dates import DateLike, ts_lit
+from orderlake.functions.dates import DateLike, date_lit, ts_lit
 from orderlake.operators.joins import broadcast_if_small
-from orderlake.operators.loads import append_checked, max_id, table_exists, with_ordered_ids
+from orderlake.operators.loads import max_id, table_exists, with_ordered_ids
 from orderlake.operators.sessions import sessionize
 from orderlake.sources.schemas import ACCESS_AUDIT
 from orderlake.sources.workspace import materialize
@@ -24,8 +24,8 @@ from orderlake.sources.workspace import materialize
 ACTIONS = ("SELECT", "INSERT", "UPDATE", "DELETE", "EXECUTE")
 WRITE_ACTIONS = ("INSERT", "UPDATE", "DELETE")
 
-# The stored audit table: the audit columns plus the day partition.
-AUDIT_WITH_DAY = T.StructType(ACCESS_AUDIT.fields + [T.StructField("day", T.DateType())])
+# The stored audit table: the audit columns, the lower-cased login and the day partition.
+STORED_AUDIT = T.StructType([*ACCESS_AUDIT.fields, T.StructField("login", T.StringType()), T.StructField("day", T.DateType())])
 
 
 def role_action_grants(grants: DataFrame) -> DataFrame:
@@ -51,24 +51,36 @@ def _role_object_rights(grants: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def _role_sets(members: DataFrame) -> DataFrame:
+    """Each user with the set of roles that the user holds."""
+    return members.groupBy("Username").agg(F.array_sort(F.collect_set("RoleName")).alias("roles"))
+
+
+def _role_set_rights(role_sets: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per distinct set of roles, object and action that some grant covers: ``granted`` and ``denied`` over all its roles."""
+    return (
+        role_sets.select("roles").distinct().select("roles", F.explode("roles").alias("RoleName"))
+        .join(_role_object_rights(grants, objects), "RoleName")
+        .groupBy("roles", "SchemaName", "ObjectName", "Action")
+        .agg(F.max("granted").alias("granted"), F.max("denied").alias("denied"))
+    )
+
+
+def _object_actions(objects: DataFrame) -> DataFrame:
+    actions = F.explode(F.array(*[F.lit(a) for a in ACTIONS])).alias("Action")
+    return objects.select("SchemaName", "ObjectName").distinct().select("SchemaName", "ObjectName", actions)
+
+
 def permission_flags(members: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
     """Per distinct user, object and action: ``granted`` and ``denied`` over all the user's roles.
 
     Many users hold the same roles, so the grid of objects and actions is
     worked out once for each distinct set of roles and then given to its users.
     """
-    holders = members.groupBy("Username").agg(F.array_sort(F.collect_set("RoleName")).alias("roles"))
-    role_sets = holders.select("roles").distinct()
+    holders = _role_sets(members)
     key = ["roles", "SchemaName", "ObjectName", "Action"]
-    rights = (
-        role_sets.select("roles", F.explode("roles").alias("RoleName"))
-        .join(_role_object_rights(grants, objects), "RoleName")
-        .groupBy(*key)
-        .agg(F.max("granted").alias("granted"), F.max("denied").alias("denied"))
-    )
-    actions = F.explode(F.array(*[F.lit(a) for a in ACTIONS])).alias("Action")
-    cells = objects.select("SchemaName", "ObjectName").distinct().select("SchemaName", "ObjectName", actions)
-    grid = role_sets.crossJoin(cells).join(rights, key, "left").select(
+    grid = holders.select("roles").distinct().crossJoin(_object_actions(objects))
+    grid = grid.join(_role_set_rights(holders, grants, objects), key, "left").select(
         *key, *[F.coalesce(c, F.lit(False)).alias(c) for c in ("granted", "denied")]
     )
     return holders.join(grid, "roles").drop("roles")
@@ -83,12 +95,19 @@ def effective_permissions(members: DataFrame, grants: DataFrame, objects: DataFr
 
 
 def object_access_list(members: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per object and action: users allowed, and users with a grant blocked only by a deny."""
-    flags = permission_flags(members, grants, objects)
-    return flags.groupBy("SchemaName", "ObjectName", "Action").agg(
-        F.count(F.when(F.col("granted") & ~F.col("denied"), 1)).alias("users_allowed"),
-        F.count(F.when(F.col("granted") & F.col("denied"), 1)).alias("users_denied"),
+    """Per object and action: users allowed, and users with a grant blocked only by a deny.
+
+    Counted over sets of roles weighted by their users, so the work does not
+    grow with users times objects.
+    """
+    holders = _role_sets(members)
+    users = holders.groupBy("roles").agg(F.count(F.lit(1)).alias("users"))
+    key = ["SchemaName", "ObjectName", "Action"]
+    counts = _role_set_rights(holders, grants, objects).filter("granted").join(users, "roles").groupBy(*key).agg(
+        F.sum(F.when(F.col("denied"), 0).otherwise(F.col("users"))).alias("users_allowed"),
+        F.sum(F.when(F.col("denied"), F.col("users")).otherwise(0)).alias("users_denied"),
     )
+    return _object_actions(objects).join(counts, key, "left").fillna(0, ["users_allowed", "users_denied"])
 
 
 def denied_access_attempts(audit: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
@@ -131,14 +150,33 @@ def denied_access_attempts(audit: DataFrame, members: DataFrame, grants: DataFra
     )
 
 
-def audit_lookup_user(audit: DataFrame, username: str) -> DataFrame:
-    """Events of one login, compared ignoring case."""
-    return audit.filter(F.lower("Username") == username.lower())
+def store_audit(events: DataFrame, path: str) -> None:
+    """Add events to the stored audit table, laid out for its two lookups.
+
+    It has a partition for each day, and within it the events lie by
+    lower-cased ``login``, with a Bloom filter for each row group. A range of
+    days therefore opens only their files, and a login only the row groups that
+    may hold it.
+    """
+    rows = events.select(*ACCESS_AUDIT.fieldNames(), F.lower("Username").alias("login"), F.col("Timestamp").cast("date").alias("day"))
+    placed = rows.repartitionByRange("day", "login", "AuditID").sortWithinPartitions("day", "login", "AuditID")
+    placed.write.mode("append").partitionBy("day").option("parquet.bloom.filter.enabled#login", "true").parquet(path)
 
 
-def audit_lookup_range(audit: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Events with ``start <= Timestamp < end``; the bounds reach the scan as pushed filters."""
-    return audit.filter((F.col("Timestamp") >= ts_lit(start)) & (F.col("Timestamp") < ts_lit(end)))
+def read_audit(spark: SparkSession, path: str) -> DataFrame:
+    """The stored audit table with its ``login`` and ``day``."""
+    return spark.read.schema(STORED_AUDIT).parquet(path)
+
+
+def audit_lookup_user(stored: DataFrame, username: str) -> DataFrame:
+    """Events of one login in the stored audit table, compared ignoring case."""
+    return stored.filter(F.col("login") == F.lower(F.lit(username))).select(*ACCESS_AUDIT.fieldNames())
+
+
+def audit_lookup_range(stored: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Events with ``start <= Timestamp < end`` in the stored audit table."""
+    days = F.col("day").between(date_lit(start), date_lit(end))
+    return stored.filter(days & (F.col("Timestamp") >= ts_lit(start)) & (F.col("Timestamp") < ts_lit(end))).select(*ACCESS_AUDIT.fieldNames())
 
 
 def audit_activity_daily(audit: DataFrame) -> DataFrame:
@@ -181,12 +219,14 @@ def dormant_privileged_users(
     members: DataFrame, grants: DataFrame, objects: DataFrame, audit: DataFrame, *, as_of: DateLike, days: int = 90
 ) -> DataFrame:
     """Users allowed to change data who have not touched the database for ``days`` days."""
-    flags = permission_flags(members, grants, objects)
-    writers = (
-        flags.filter(F.col("Action").isin(*WRITE_ACTIONS) & F.col("granted") & ~F.col("denied"))
-        .groupBy("Username")
+    holders = _role_sets(members)
+    writing = (
+        _role_set_rights(holders, grants, objects)
+        .filter(F.col("Action").isin(*WRITE_ACTIONS) & F.col("granted") & ~F.col("denied"))
+        .groupBy("roles")
         .agg(F.count_distinct("SchemaName", "ObjectName").alias("write_objects"))
     )
+    writers = holders.join(writing, "roles").select("Username", "write_objects")
     seen = _login_activity(audit, as_of).select("login", "last_seen")
     cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     joined = writers.join(seen, F.lower(writers["Username"]) == seen["login"], "left")
@@ -218,30 +258,21 @@ def audit_sessions(audit: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def audit_append(events: DataFrame, audit_path: str, run_folder: str, *, as_of: DateLike) -> DataFrame:
-    """Append access events to the audit table (partitioned by day); return the appended rows.
+    """Append access events to the stored audit table; return the appended rows.
 
     A missing Timestamp becomes ``as_of``; each event gets a new AuditID above
-    the largest stored one, with no gaps, numbered in the order of its columns
-    (time first). Events logged twice stay two rows.
+    the largest stored one, with no gaps, numbered in the order of its columns.
+    Events logged twice stay two rows.
     """
     spark = events.sparkSession
-    start_after = 0
-    if table_exists(spark, audit_path):
-        start_after = max_id(spark.read.parquet(audit_path).select("AuditID"), "AuditID")
+    start_after = max_id(read_audit(spark, audit_path), "AuditID") if table_exists(spark, audit_path) else 0
     fields = [f.name for f in ACCESS_AUDIT.fields if f.name != "AuditID"]
     filled = events.select(
         *[F.coalesce(F.col(c), ts_lit(as_of)).alias(c) if c == "Timestamp" else F.col(c) for c in fields]
     )
-    numbered = with_ordered_ids(filled, "AuditID", start_after, fields)
-    appended = append_checked(
-        numbered.withColumn("day", F.col("Timestamp").cast("date")),
-        audit_path,
-        f"{run_folder}/numbered",
-        AUDIT_WITH_DAY,
-        keys=["AuditID"],
-        partition_by=["day"],
-    )
-    return appended.drop("day")
+    numbered = with_ordered_ids(filled, "AuditID", start_after, fields, f"{run_folder}/numbered").select(*ACCESS_AUDIT.fieldNames())
+    store_audit(numbered, audit_path)
+    return numbered
 
 
 # Working hours of the business day; access outside them, or at weekends, is reported.

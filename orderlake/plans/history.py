@@ -11,14 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import DateLike, day_label, midnight, to_date, to_datetime, ts_lit
 from orderlake.operators.changelog import KEY, apply_changes, latest_changes, state_at, state_from_changes
 from orderlake.operators.loads import not_yet_loaded, table_exists
-from orderlake.operators.neighbors import with_neighbors
+from orderlake.operators.neighbors import last_before, with_neighbors
 from orderlake.sources.schemas import ORDER_CHANGES, ORDER_PAYLOAD, SALES_ORDERS
 from orderlake.sources.workspace import list_folders, materialize
 
@@ -277,14 +277,10 @@ def change_log_validation(changes: DataFrame) -> DataFrame:
         "seq", F.col("_first_key").alias(KEY), F.lit("seq_conflict").alias("issue")
     )
     ordered = per_seq.select("seq", "r.ts", "r.op", f"r.{KEY}")
-    with_prev = with_neighbors(
-        ordered, KEY, ["seq"], F.floor(F.col("seq") / F.lit(SEQ_BUCKET)), ["ts", "op"], following=False
-    ).withColumnRenamed("prev_ts", "_prev_ts").withColumnRenamed("prev_op", "_prev_op")
     # Only inserts and deletes say whether an order exists; updates change nothing about that.
-    earlier = Window.partitionBy(KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    last_change = F.last(F.when(F.col("op").isin("I", "D"), F.col("op")), ignorenulls=True).over(earlier)
-    with_prev = with_prev.withColumn("_exists", F.coalesce(last_change == "I", F.lit(False)))
-    exists_before = F.col("_exists")
+    entry = F.when(F.col("op").isin("I", "D"), F.col("op"))
+    with_prev = last_before(ordered, KEY, ["seq"], F.floor(F.col("seq") / F.lit(SEQ_BUCKET)), {"_prev_ts": F.col("ts"), "_entry": entry})
+    exists_before = F.coalesce(F.col("_entry") == "I", F.lit(False))
     issue = F.array(
         F.when(F.col("ts") < F.col("_prev_ts"), F.lit("ts_behind")),
         F.when((F.col("op") == "U") & ~exists_before, F.lit("update_missing")),

@@ -293,14 +293,20 @@ def denied_access_attempts(spark: SparkSession, root: str) -> DataFrame:
     return access.denied_access_attempts(t.access_audit, t.role_members, t.permission_grants)
 
 
+def _stored_audit(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_folder(spark, 'access_audit')}/events"
+    access.store_audit(Tables(spark, root).access_audit, path)
+    return access.read_audit(spark, path)
+
+
 def audit_lookup_user(spark: SparkSession, root: str) -> DataFrame:
-    """Every audit event of one login, compared ignoring case."""
-    return access.audit_lookup_user(Tables(spark, root).access_audit, LOOKUP_LOGIN)
+    """Every audit event of one login, compared ignoring case, looked up in the stored audit table."""
+    return access.audit_lookup_user(_stored_audit(spark, root), LOOKUP_LOGIN)
 
 
 def audit_lookup_range(spark: SparkSession, root: str) -> DataFrame:
-    """Every audit event in the first week of June."""
-    return access.audit_lookup_range(Tables(spark, root).access_audit, LOOKUP_FROM, LOOKUP_TO)
+    """Every audit event in the first week of June, looked up in the stored audit table."""
+    return access.audit_lookup_range(_stored_audit(spark, root), LOOKUP_FROM, LOOKUP_TO)
 
 
 def audit_activity_daily(spark: SparkSession, root: str) -> DataFrame:

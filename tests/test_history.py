@@ -79,6 +79,13 @@ def test_seq_conflicts_and_sequence_issues(spark):
     assert got == [(3, "ts_behind"), (4, "delete_missing"), (5, "seq_conflict"), (6, "insert_existing"), (6, "ts_behind")]
 
 
+def test_existence_is_carried_over_ranges_of_the_log(spark, sf001, monkeypatch):
+    changes = Tables(spark, sf001).order_changes
+    whole = history.change_log_validation(changes).collect()
+    monkeypatch.setattr(history, "SEQ_BUCKET", 50)
+    assert sorted(map(tuple, history.change_log_validation(changes).collect())) == sorted(map(tuple, whole))
+
+
 def test_conflicting_seqs_are_split_off(spark, scratch):
     import datetime as dt
     from decimal import Decimal

@@ -36,6 +36,13 @@ def test_audit_range_is_pushed_to_the_scan(spark, sf001):
     plan = plan_of(runs.audit_lookup_range(spark, sf001))
     pushed = plan.split("PushedFilters")[1][:300]
     assert "GreaterThanOrEqual(Timestamp" in pushed and "LessThan(Timestamp" in pushed
+    days = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "day" in days and "2026-06-01" in days and "2026-06-08" in days
+
+
+def test_login_is_pushed_to_the_scan(spark, sf001):
+    plan = plan_of(runs.audit_lookup_user(spark, sf001))
+    assert f"EqualTo(login,{runs.LOOKUP_LOGIN.lower()})" in plan.split("PushedFilters")[1][:300]
 
 
 def test_fact_month_filter_prunes_partitions(spark, sf001, scratch):
