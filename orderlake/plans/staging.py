@@ -39,24 +39,24 @@ def new_headers(source_headers: DataFrame, staged: DataFrame, *, as_of: DateLike
     return stamp(fresh, "ExtractedDate", as_of)
 
 
-def new_lines(source_lines: DataFrame, staged_headers: DataFrame, staged_lines: DataFrame, *, as_of: DateLike) -> DataFrame:
-    """Lines of staged headers whose (DocEntry, LineNum) is not staged, renamed to the staging schema."""
-    headers = staged_headers.select("DocEntry")
-    candidates = lookup_join(source_lines, headers, "DocEntry", "left_semi")
-    fresh = not_yet_loaded(candidates, staged_lines, ["DocEntry", "LineNum"])
-    return stamp(
-        fresh.select(
-            "DocEntry",
-            "LineNum",
-            "ItemCode",
-            F.col("Dscription").alias("ItemDescription"),
-            "Quantity",
-            F.col("Price").alias("UnitPrice"),
-            "LineTotal",
-        ),
-        "ExtractedDate",
-        as_of,
+def staged_lines(lines: DataFrame, as_of: DateLike) -> DataFrame:
+    """Source lines with the columns of the staging schema, stamped with the run time."""
+    renamed = lines.select(
+        "DocEntry",
+        "LineNum",
+        "ItemCode",
+        F.col("Dscription").alias("ItemDescription"),
+        "Quantity",
+        F.col("Price").alias("UnitPrice"),
+        "LineTotal",
     )
+    return stamp(renamed, "ExtractedDate", as_of)
+
+
+def new_lines(source_lines: DataFrame, headers: DataFrame, staged: DataFrame, *, as_of: DateLike) -> DataFrame:
+    """Lines of staged headers whose (DocEntry, LineNum) is not staged, in the staging schema."""
+    candidates = lookup_join(source_lines, headers.select("DocEntry"), "DocEntry", "left_semi")
+    return staged_lines(not_yet_loaded(candidates, staged, ["DocEntry", "LineNum"]), as_of)
 
 
 def _run_folder(target: str) -> str:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from orderlake.operators.loads import ensure_table, read_target
 from orderlake.plans import access, backups, delivery, history, mart, models, quality, sales, sketches
 from orderlake.sources.schemas import STAGED_LINES
-from orderlake.sources.tables import Tables
+from orderlake.sources.tables import Tables, stream_table
 from orderlake.sources.workspace import run_folder
-from orderlake.streaming import audit_monitor, order_state, sync
+from orderlake.streaming import audit_monitor, documents, order_state, sync
 
 # Run clock of the standard runs: the last wall-clock time of the period.
 RUN_AS_OF = "2026-06-30 12:00:00"
@@ -416,6 +416,14 @@ def order_state_stream(spark: SparkSession, root: str) -> DataFrame:
     return order_state.current_orders(spark, f"{out}/updates")
 
 
+def document_assembly_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Put ERP documents together from a stream of headers and one of lines until both are drained; return them all."""
+    out = run_folder(spark, "documents")
+    headers, lines = (stream_table(spark, root, name) for name in ("source_headers", "source_lines"))
+    documents.start_assembly(headers, lines, f"{out}/updates", f"{out}/checkpoint").awaitTermination()
+    return documents.current_documents(spark, f"{out}/updates")
+
+
 # BI mart ---------------------------------------------------------------------------
 
 # Lookback of the initial fact load: ten years, before all history.

@@ -12,10 +12,11 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.dates import DateLike
-from orderlake.plans.staging import DEFAULT_LOOKBACK_DAYS, stage_order_headers, stage_order_lines
+from orderlake.functions.dates import DateLike, ts_lit
+from orderlake.plans.staging import DEFAULT_LOOKBACK_DAYS, header_cutoff, staged_lines, stage_order_headers, stage_order_lines
 from orderlake.sources.tables import stream_table
 
 
@@ -42,6 +43,21 @@ def sync_batch(
     return run
 
 
+def stage_line_stream(
+    headers: DataFrame, lines: DataFrame, lines_path: str, checkpoint: str, *, as_of: DateLike, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+) -> StreamingQuery:
+    """Stage lines where both headers and lines are streams, until what is available is drained.
+
+    The join keeps the headers from the lookback on and the lines still without
+    one in its state, so a batch reads its own rows only and a line finds its
+    header however late either arrives. Rows that repeat a key count once.
+    """
+    recent = headers.filter(F.col("DocDate") >= ts_lit(header_cutoff(as_of, lookback_days))).select("DocEntry").dropDuplicates(["DocEntry"])
+    found = lines.dropDuplicates(["DocEntry", "LineNum"]).join(recent, "DocEntry")
+    output = staged_lines(found, as_of).writeStream.format("parquet").option("path", lines_path)
+    return output.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def incremental_sync(
     headers: DataFrame,
     source_lines: DataFrame,

@@ -80,3 +80,23 @@ def test_sync_result_does_not_depend_on_batch_split(spark, sf001, scratch):
     streamed_h, streamed_l = staging.staged_tables(spark, f"{scratch}/sh", f"{scratch}/sl")
     batch_h, batch_l = staging.staged_tables(spark, f"{scratch}/bh", f"{scratch}/bl")
     assert same(streamed_h, batch_h) and same(streamed_l, batch_l)
+
+
+def test_documents_and_lines_do_not_depend_on_arrival(spark, sf001, scratch):
+    from orderlake.plans import staging
+    from orderlake.sources.tables import stream_table
+    from orderlake.streaming import documents
+
+    t = Tables(spark, sf001)
+    as_of = "2026-06-30 12:00:00"
+    # Half of the lines and of the headers arrive first, the other halves after a restart (split made up for the test).
+    for part in (0, 1):
+        for name, column in (("source_headers", "DocEntry"), ("source_lines", "LineNum")):
+            getattr(t, name).filter(F.col(column) % 2 == part).repartition(2).write.parquet(f"{scratch}/src/{name}.parquet/part={part}")
+        headers, lines = (stream_table(spark, f"{scratch}/src", name, 1) for name in ("source_headers", "source_lines"))
+        documents.start_assembly(headers, lines, f"{scratch}/documents", f"{scratch}/cp1").awaitTermination()
+        sync.stage_line_stream(headers, lines, f"{scratch}/staged", f"{scratch}/cp2", as_of=as_of).awaitTermination()
+    ok, msg = compare(documents.current_documents(spark, f"{scratch}/documents"), duck(sf001), reference_sql()["document_assembly_stream"])
+    assert ok, msg
+    staging.erp_extract(t.source_headers, t.source_lines, f"{scratch}/bh", f"{scratch}/bl", as_of=as_of)
+    assert same(spark.read.parquet(f"{scratch}/staged"), spark.read.parquet(f"{scratch}/bl"))
