@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import stored
 from orderlake.llm.text import Words, mix, range_hashes, running_sums, slices, split_words
+from orderlake.operators.loads import with_surrogate_ids
 
 SHINGLE_WORDS = 5
 #: Bits in which fingerprints may differ. Windows at a similarity of 0.8 differ in 10 of 64 bits, give or take 3.
@@ -159,17 +161,17 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     ``similarity`` for each document and item that a window as long as the
     item matches in at least ``least`` of five-word shingles, A-Z in lower
     case. Clean documents have no row, nor do null or blank texts and items.
-    The items are taken in passes of ``ITEMS_PER_PASS`` against all documents.
+    Rows that repeat a document's id are searched each; an item given twice is
+    found twice. The items are taken in passes of ``ITEMS_PER_PASS`` against all
+    documents.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, item_id long, start_word long, n_words long, similarity double"
-    found, items = docs.sparkSession.createDataFrame([], schema), []
-    wanted = benchmark.select(F.col(item_col).cast("long"), item_text_col).where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
-    passes = []
-    for row in wanted.toLocalIterator():
-        items.append(tuple(row))
-        if len(items) == ITEMS_PER_PASS:
-            passes, items = [*passes, items], []
-    for some in [*passes, items] if items else passes:
-        found = found.unionByName(texts.mapInArrow(_search(*map(list, zip(*some, strict=True)), least), schema))
+    wanted = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null and text is not null")
+    items = with_surrogate_ids(stored(wanted, "benchmark-items"), "n", -1)
+    found, left = docs.sparkSession.createDataFrame([], schema), items.count()
+    for first in range(0, left, ITEMS_PER_PASS):
+        some = items.where(F.col("n").between(first, first + ITEMS_PER_PASS - 1)).collect()
+        finds = texts.mapInArrow(_search([r["item_id"] for r in some], [r["text"] for r in some], least), schema)
+        found = found.unionByName(stored(finds, "benchmark-finds") if left > ITEMS_PER_PASS else finds)  # then the driver holds one pass only
     return found.withColumnRenamed("id", id_col)

@@ -54,17 +54,16 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from about ``per_language`` texts of each language in ``lang_col``, picked by a hash of the id.
 
-    Rows without a language or text are passed over.
+    Rows without a language or text are passed over. Without any other rows the model knows no language.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     sample = known.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("id"), F.col("n")) < per_language)
     rows = sorted((r["lang"], bytes(r["shares"])) for r in sample.select("lang", "text").mapInArrow(_shares, "lang string, shares binary").toLocalIterator())
     languages = sorted({lang for lang, _ in rows})
-    codes = codewords(len(languages))
     if len(languages) < 2:
         return LanguageModel(languages, np.zeros((len(languages), 1)), np.zeros((1, 1)), np.zeros(1))
-    shares = np.array([np.frombuffer(s, np.float32) for _, s in rows])
+    codes, shares = codewords(len(languages)), np.array([np.frombuffer(s, np.float32) for _, s in rows])
     weights, bias = fit_logistic(shares, codes[[languages.index(lang) for lang, _ in rows]].astype(np.float32))
     return LanguageModel(languages, codes, weights, bias)
 
@@ -109,7 +108,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """The most likely language of every text: ``id_col``, ``lang_pred``, ``score`` and ``ambiguous``.
 
     A null text, or one without a letter, is ``und`` with score 0, as is every
-    text when the model knows no language. Only the text is looked at.
+    text when the model knows no language. Only the text is looked at, so rows
+    that repeat an id have a row each.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(_predict(model), "id long, lang_pred string, score double, ambiguous boolean").withColumnRenamed("id", id_col)

@@ -115,7 +115,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], id_col: str =
 
 def in_mixed_order(docs: DataFrame, places: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` sorted by their places from ``mix_sources``, so that files written from it follow the mix."""
-    places = stored(places.select(F.col(id_col).alias("_id"), F.col("slot").alias("_slot"), F.col("in_block").alias("_in_block")).dropDuplicates(["_id"]), "places")
+    places = stored(places.select(F.col(id_col).alias("id"), "slot", "in_block").dropDuplicates(["id"]), "places")
     places = F.broadcast(places) if places.count() <= BROADCAST_IDS else places
-    keys = [F.col("_slot").asc_nulls_last(), F.col("_in_block"), F.col("_id")]
-    return docs.join(places, docs[id_col].eqNullSafe(F.col("_id"))).repartitionByRange(*keys).sortWithinPartitions(*keys).select(*[docs[c] for c in docs.columns])
+    keys = [F.col("slot").asc_nulls_last(), F.col("in_block"), F.col("id")]
+    rows = docs.select(F.struct("*").alias("row"))  # no column can clash with those of the places
+    return rows.join(places, F.col("row")[id_col].eqNullSafe(F.col("id"))).repartitionByRange(*keys).sortWithinPartitions(*keys).select("row.*")

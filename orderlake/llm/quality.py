@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.linear import fit_logistic, gram_counts, mean_scores, raw_grams
+from orderlake.llm.linear import BUCKETS, fit_logistic, gram_counts, mean_scores, raw_grams
 from orderlake.llm.tables import stored
 from orderlake.llm.text import slices
 
@@ -33,7 +33,10 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", per_class: int = TRAINING_TEXTS) -> tuple[np.ndarray, np.ndarray]:
-    """Learn to tell label 1 from 0 on about ``per_class`` texts of each, picked by a hash of the id."""
+    """Learn to tell label 1 from 0 on about ``per_class`` texts of each, picked by a hash of the id.
+
+    Without labelled texts of both classes, a text says nothing either way: its score is 0.5.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("good in (0, 1)")
     counts = known.groupBy("good").agg(F.count("*").alias("n"))
     picked = known.join(F.broadcast(counts), "good").where(F.pmod(F.xxhash64("id"), F.col("n")) < per_class).select("id", "good")
@@ -41,7 +44,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     sample = texts.join(F.broadcast(picked), "id").select("good", "text").mapInArrow(_shares, "good int, shares binary")
     rows = sorted((r["good"], bytes(r["shares"])) for r in sample.toLocalIterator())
     if len({good for good, _ in rows}) < 2:
-        raise ValueError("labels of both classes are needed to learn from")
+        return np.zeros((BUCKETS, 1), np.float32), np.zeros(1)
     targets = np.array([[2.0 * good - 1] for good, _ in rows], np.float32)
     return fit_logistic(np.array([np.frombuffer(s, np.float32) for _, s in rows]), targets)
 
@@ -77,7 +80,8 @@ def document_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], host
     ``path_rate`` (shrunk rates of good documents there), ``score`` and
     ``kept`` (a score of at least ``least``). A null host or path is a place
     of its own. A null, empty or blank text has no evidence for it: its scores
-    are 0 and it isn't kept, nor does it count for its place.
+    are 0 and it isn't kept, nor does it count for its place. Rows that repeat
+    an id have a row each.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), host.cast("string").alias("host"), path.cast("string").alias("path"), F.col(text_col).alias("text"))
     rows = rows.withColumn("text", F.when(F.col("text").rlike(r"\S"), F.col("text")))

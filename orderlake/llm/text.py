@@ -9,6 +9,7 @@ the same for any window length because they come from running sums.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -20,6 +21,9 @@ import pyarrow.compute as pc
 #: Bytes of text worked on at once; a single longer text is still taken whole.
 SLICE_BYTES = 500_000
 
+#: Longer words are hashed one by one: the running sums can be led to give two long sequences one hash.
+LONG_WORD = 64
+
 _BASE = 0x9E3779B97F4A7C13  # odd, and one below a multiple of 4
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
@@ -121,6 +125,8 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     ends[1:] = inside[:-1] & (~inside[1:] | begins[1:])
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     hashes = range_hashes(running_sums(data.astype(np.uint64) + np.uint64(1)), start, end)
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[start[i] : end[i]].tobytes(), digest_size=8).digest())
     return Words(data, start, end, np.searchsorted(start, bounds), hashes)
 
 

@@ -46,11 +46,16 @@ def cells(vectors: np.ndarray) -> np.ndarray:
 
 
 def _usable(vector: list | None) -> bytes | None:
-    """The vector as bytes, or None if it has no direction."""
+    """The vector as bytes, or None if it has no direction.
+
+    It is scaled by a power of two, which changes no cosine, so that lengths neither overflow nor vanish.
+    """
     if not vector or None in vector:
         return None
     values = np.array(vector, np.float64)
-    return values.tobytes() if np.isfinite(values).all() and values.any() else None
+    if not np.isfinite(values).all() or not values.any():
+        return None
+    return np.ldexp(values, -np.frexp(np.abs(values).max())[1]).tobytes()
 
 
 def _prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +111,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     included) and ``kept`` (whether that is its own). Rows without a label and
     vectors that are null, empty or zero, or hold nulls or values that are not
     finite, link with nothing, nor do vectors of different sizes. Equal
-    vectors are compared once and counted as often as they occur.
+    vectors are compared once and counted as often as they occur. Rows that
+    repeat an id are vectors of their own with one component.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).alias("vector"))
     rows = stored(rows.mapInArrow(_prepare, "id long, label string, vector binary"), "vectors")

@@ -6,6 +6,7 @@ import random
 import numpy as np
 
 from orderlake.llm.minhash import linked_within, near_duplicates
+from orderlake.llm.phrases import without_known_passages
 from orderlake.llm.vectors import near_vectors
 
 
@@ -44,6 +45,27 @@ def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def clashing_words():
+    """Two words of 1,024 letters that a polynomial over 64 bits cannot tell apart, whatever its base."""
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    return "".join("ab"[s] for s in signs), "".join("ba"[s] for s in signs)
+
+
+def test_long_words_are_told_apart(spark):
+    first, second = clashing_words()
+    docs = spark.createDataFrame([(1, first), (2, second), (3, f"{first}")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()} == {1: 1, 2: 2, 3: 1}
+    fill = " ".join(f"w{i}" for i in range(9))
+    passages = spark.createDataFrame([(1, f"{fill} {first}"), (2, f"{fill} {second}"), (3, f"{fill} {first}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in without_known_passages(passages, words=10).collect()} == {1: 0, 2: 0, 3: 10}
+
+
+def test_vectors_of_any_size_link(spark):
+    rows = [(i, [x * size, y * size], 1) for i, (x, y, size) in enumerate([(1.0, 0.1, 1e200), (1.0, 0.1001, 1e-200), (1.0, 0.1, 1.0), (-1.0, 0.1, 1e300), (1.0, 0.1002, 5e-310)])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (0, 3), 4: (3, 0)}
+
+
 def test_blocks_link_what_was_apart():
     sets = [np.arange(a, a + 10, dtype=np.uint64) for a in (0, 1, 50, 2)]
     assert {frozenset(x) for x in linked_within(np.arange(4), np.arange(4), sets, 80)} == {frozenset((0, 1)), frozenset((1, 3))}
