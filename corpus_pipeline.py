@@ -28,8 +28,11 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter."""
-    found = identify_languages(docs, train_language_model(docs))
+    """Drop documents in no language: those without text or without a letter. Without labels to learn from, all stay."""
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model)
     return without(docs, found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"))
 
 
