@@ -64,6 +64,15 @@ STATEMENTS = {
         "Licensed under LGPLv3.",
         "Available under the GNU LGPL, version 2.1.",
     ],
+    "agpl": [
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "Released under AGPL v3.",
+        "Licensed under AGPLv3.",
+        "Available under the GNU AGPL, version 3.",
+    ],
     "bsd": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -80,6 +89,13 @@ STATEMENTS = {
         "Released under MPL 2.0.",
         "Available under MPL 2.0.",
     ],
+    "epl-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+        "Released under EPL 2.0.",
+        "Available under the Eclipse Public License.",
+    ],
     "cc-by": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -91,9 +107,31 @@ STATEMENTS = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Text is available under the Creative Commons Attribution-ShareAlike License",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
         "Available under CC BY-SA 4.0.",
         "Released under CC BY-SA 4.0.",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-ND-4.0",
+        "Available under CC BY-ND 4.0.",
+        "Released under CC BY-ND 4.0.",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+        "Available under CC BY-NC-SA 4.0.",
+        "Released under CC BY-NC-SA 4.0.",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-ND-4.0",
+        "Available under CC BY-NC-ND 4.0.",
+        "Released under CC BY-NC-ND 4.0.",
+    ],
     "cc-by-nc": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -126,6 +164,10 @@ STATEMENTS = {
         "Licensed under the terms agreed with the publisher.",
         "The license fee is due in January.",
         "See the license for details.",
+        "Distributed under the terms of the Artistic License 2.0.",
+        "Licensed under the European Union Public Licence.",
+        "Released under the zlib license.",
+        "Available under the Open Database License.",
         "A court issued a search warrant on Monday.",
         "This text is distributed under its own license.",
         "All people have the same rights.",
@@ -142,6 +184,15 @@ STATEMENTS = {
 }
 
 
+#: Words that decide between licences with otherwise equal statements. A passage with one states no licence whose statements lack it.
+DECIDING = ["affero", "agpl", "lesser", "lgpl", "sa", "sharealike", "nd", "noderivatives", "noderivs", "nc", "noncommercial", "eclipse", "epl", "mozilla", "mpl", "apache", "mit", "bsd", "gnu", "gpl", "cc0"]
+
+#: A licence that the text says it is not under.
+DENIED = r"(?i)\b(?:not|never|no longer|nicht|pas|neither)\s+(?:[\p{L}]+\s+){0,3}?(?:licensed|licenced|released|available|distributed|published|covered|under)\b"
+
+#: The last two capitalised words before "License", which name it.
+_NAMED = r"((?:\p{Lu}[\p{L}\p{N}-]*\s+){1,2})Licen[cs]e\b"
+
 #: Words that most texts have, so that they are the last to be looked for.
 COMMON = set("a all and any are as at available be by for free in is it may no not of on or part released that the this to under use was with work you your".split())
 
@@ -200,7 +251,8 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``passage`` (the sentence or line that states the licence), ``family``,
     ``probability`` and ``overlap``, the share of the words of the family's
     nearest statement that the passage has. A passage states a licence when the
-    model is sure enough and the overlap is ``overlap`` at least. The family is
+    model is sure enough, the overlap is ``overlap`` at least, no deciding word
+    or name of a licence in it is foreign to the family, and it isn't a denial. The family is
     ``unknown`` when a paragraph mentions licensing and states no known
     licence. Null and empty texts, and paragraphs that mention no licence, have
     no row.
@@ -235,7 +287,10 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = found.join(F.broadcast(known), F.col("guess") == F.col("family"), "left").drop("family")
     shared = F.expr("array_max(transform(statements, s -> size(array_intersect(s, words)) / size(array_distinct(s))))")
     found = found.withColumn("overlap", F.coalesce(shared, F.lit(0.0)))
-    sure = (F.col("probability") >= least) & (F.col("overlap") >= overlap)
+    names = F.flatten(F.transform(F.regexp_extract_all("passage", F.lit(_NAMED), F.lit(1)), lambda n: F.split(F.lower(F.trim(n)), r"[^\p{L}\p{N}]+")))
+    own = F.array_union(F.flatten(F.coalesce("statements", F.array(F.array().cast("array<string>")))), F.array(*map(F.lit, sorted(COMMON))))
+    extra = F.array_except(F.array_union(names, F.array_intersect("words", F.array(*map(F.lit, DECIDING)))), own)
+    sure = (F.col("probability") >= least) & (F.col("overlap") >= overlap) & (F.size(extra) == 0) & ~F.col("passage").rlike(DENIED)
     found = found.withColumn("family", F.when(sure, F.col("guess")).otherwise(UNKNOWN)).where((F.col("family") != UNKNOWN) | cued(F.col("passage")))
     # A line may end before the word that tells cc-by-sa from cc-by, or lgpl from gpl; the whole sentence then decides.
     whole = F.max(F.when(F.col("line") == 0, F.col("family"))).over(Window.partitionBy("id", "position", "sentence"))
