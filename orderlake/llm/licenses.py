@@ -195,6 +195,8 @@ _NAMED = r"((?:\p{Lu}[\p{L}\p{N}-]*\s+){1,2})Licen[cs]e\b"
 
 #: Words that most texts have, so that they are the last to be looked for.
 COMMON = set("a all and any are as at available be by for free in is it may no not of on or part released that the this to under use was with work you your".split())
+#: Parts of licence names that also occur as words, looked for after the numbers.
+SYLLABLES = {"nc", "nd", "sa"}
 
 
 def _known_words() -> list[list[str]]:
@@ -210,7 +212,7 @@ def _markers(overlap: float) -> list[str]:
     """
     found = set()
     for words in _known_words():
-        rarest = sorted(words, key=lambda w: (w in COMMON, w.isdigit(), -len(w)))
+        rarest = sorted(words, key=lambda w: (w in COMMON, w in SYLLABLES, w.isdigit(), -len(w)))
         found.update(rarest[: len(words) - ceil(overlap * len(words) - 1e-9) + 1])
     return sorted(found)
 
