@@ -326,3 +326,30 @@ def grant_usage_review(grants: DataFrame, members: DataFrame, audit: DataFrame,
     return usage.join(per_role, "RoleName", "left").select(
         *key, F.coalesce("members", F.lit(0)).cast("bigint").alias("members"), "active_members", "events", "last_used"
     )
+
+
+def least_privilege_roles(members: DataFrame, grants: DataFrame, objects: DataFrame, audit: DataFrame, *, as_of: DateLike, days: int = 90) -> DataFrame:
+    """Per login, the smallest role that allows every right it used in the last ``days`` days.
+
+    A right is an action on an object. The role and its size are NULL when
+    nothing was used or no single role is enough. Rights are worked out per
+    role and per set of roles, never for users times objects, and the log is
+    first reduced to one row per login and right.
+    """
+    right = ["SchemaName", "ObjectName", "Action"]
+    allowed = F.col("granted") & ~F.col("denied") & F.col("Action").isin(*ACTIONS)
+    holders = _role_sets(members)
+    held = materialize(_role_set_rights(holders, grants, objects).filter(allowed).select("roles", *right))
+    recent = (F.col("Timestamp") > ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("Timestamp") <= ts_lit(as_of))
+    events = audit.filter(recent).select(F.lower("Username").alias("login"), "SchemaName", "ObjectName", F.upper("Action").alias("Action")).distinct()
+    used = events.join(holders.withColumn("login", F.lower("Username")), "login").join(held, ["roles", *right]).select("Username", *right)
+    used = materialize(used)
+    role_rights = _role_object_rights(grants, objects).filter(allowed).select("RoleName", *right)
+    sizes = role_rights.groupBy("RoleName").agg(F.count(F.lit(1)).alias("role_rights"))
+    n_used = used.groupBy("Username").agg(F.count(F.lit(1)).alias("rights_used"))
+    covered = used.join(role_rights, right).groupBy("Username", "RoleName").agg(F.count(F.lit(1)).alias("rights_used"))
+    enough = covered.join(n_used, ["Username", "rights_used"]).join(sizes, "RoleName")
+    best = enough.groupBy("Username").agg(F.min(F.struct("role_rights", "RoleName")).alias("best"))
+    n_held = held.groupBy("roles").agg(F.count(F.lit(1)).alias("rights_held"))
+    result = holders.join(n_held, "roles", "left").join(n_used, "Username", "left").join(best, "Username", "left")
+    return result.fillna(0, ["rights_held", "rights_used"]).select("Username", "rights_held", "rights_used", "best.RoleName", "best.role_rights")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.loads import ensure_table, read_target
-from orderlake.plans import access, backups, delivery, history, mart, models, quality, sales, sketches
+from orderlake.plans import access, activity, backups, delivery, history, mart, models, process, products, quality, sales, sketches
 from orderlake.sources.schemas import STAGED_LINES
 from orderlake.sources.tables import Tables, stream_table
 from orderlake.sources.workspace import run_folder
@@ -591,3 +591,44 @@ def price_volume_effects(spark: SparkSession, root: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Products that customers order together, for cross-selling and warehouse placement."""
     return sales.products_bought_together(Tables(spark, root).order_details)
+
+
+def active_customers_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Active, gained and lost customers per rep on every day of the last year, over trailing 90 days."""
+    return activity.active_customers_rolling(Tables(spark, root).sales_orders, "2025-07-01", PERIOD_END)
+
+
+def rep_kpis_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Rep KPIs of each quarter of the last year and of the whole year, from one stored table of daily totals."""
+    t = Tables(spark, root)
+    quarters = [("2025-07-01", "2025-09-30"), ("2025-10-01", "2025-12-31"), ("2026-01-01", "2026-03-31"), ("2026-04-01", PERIOD_END)]
+    days = activity.store_rep_days(t.sales_orders, f"{run_folder(spark, 'rep_days')}/days")
+    return activity.rep_kpis_by_period(days, t.sales_reps, [*quarters, ("2025-07-01", PERIOD_END)])
+
+
+def order_process_map(spark: SparkSession, root: str) -> DataFrame:
+    """Which step follows which in the life of orders, how often and after how long."""
+    return process.order_process_map(Tables(spark, root).order_changes)
+
+
+def undo_faulty_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The order table without what the nightly job between 02:00 and 04:00 wrote."""
+    return process.undo_faulty_updates(Tables(spark, root).order_changes, f"{run_folder(spark, 'undo_faulty_updates')}/orders")
+
+
+def reorder_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the stock that covers 95 % of all two-week periods of the last year."""
+    t = Tables(spark, root)
+    return products.reorder_points(t.order_details, t.sales_orders, "2025-06-30", "2026-06-29")
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by quarter, category and rep with all subtotals."""
+    t = Tables(spark, root)
+    return products.sales_cube(t.order_details, t.sales_orders, t.products)
+
+
+def least_privilege_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Per login, the smallest role that allows what it used in the last 90 days."""
+    t = Tables(spark, root)
+    return access.least_privilege_roles(t.role_members, t.permission_grants, t.db_objects, t.access_audit, as_of=RUN_AS_OF)
