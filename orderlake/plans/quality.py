@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, midnights_between, ts_lit
-from orderlake.functions.decimals import round_quotient
+from orderlake.functions.decimals import INT, round_quotient, unscaled
 from orderlake.functions.status import name_key, order_status, trim_space
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.prefix import running_max_before
@@ -154,33 +154,31 @@ def order_total_mismatch(orders: DataFrame, details: DataFrame) -> DataFrame:
 def line_total_mismatch(details: DataFrame) -> DataFrame:
     """Lines whose stored total differs from quantity x unit price, with the implied discount.
 
-    The product is exact at 12 decimals up to 25 digits before the point: the
-    whole and the fractional part of the quantity are multiplied apart, so that
-    no intermediate type has to round.
+    The product is exact at 12 decimals up to 25 digits before the point: with
+    more than 12 digits before it in a factor, the whole and the fractional part
+    of the quantity are multiplied apart, so that no intermediate type has to round.
     """
     lines = details.filter(
         F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull() & F.col("LineTotal").isNotNull()
     )
     part = F.col("Quantity") % F.lit(1)
     whole = (F.col("Quantity") - part).cast("decimal(13,0)") * F.col("UnitPrice")
-    expected = (whole.cast("decimal(31,6)") + (part.cast("decimal(7,6)") * F.col("UnitPrice")).cast("decimal(25,12)")).cast("decimal(37,12)")
-    with_expected = lines.withColumn("expected", expected)
-    gap = (F.col("LineTotal") - F.col("expected")).cast("decimal(38,12)")
+    apart = (whole.cast("decimal(31,6)") + (part.cast("decimal(7,6)") * F.col("UnitPrice")).cast("decimal(25,12)")).cast("decimal(37,12)")
+    expected = F.coalesce(F.col("Quantity").try_cast("decimal(18,6)") * F.col("UnitPrice").try_cast("decimal(18,6)"), apart)
+    # The discount is worked out after the filter, and each operand of its division once.
+    wrong = lines.withColumn("expected", expected).filter(F.col("LineTotal") != F.col("expected"))
     near = F.col("expected").try_cast("decimal(32,12)")
-    discount = round_quotient(
-        (near - F.col("LineTotal")) * F.lit(100), F.nullif(near, F.lit(0)), num_scale=12, den_scale=12, out_scale=2
-    ).cast("decimal(38,2)")
     # Beyond 20 digits before the point, whole units are more than exact enough for two decimals.
     far = F.col("expected").cast("decimal(26,0)")
-    far_discount = round_quotient(
-        (far - F.col("LineTotal").cast("decimal(13,0)")) * F.lit(100), F.nullif(far, F.lit(0)), num_scale=0, den_scale=0, out_scale=2
-    ).cast("decimal(38,2)")
-    discount = F.when(near.isNotNull(), discount).otherwise(far_discount)
-    return with_expected.filter(F.col("LineTotal") != F.col("expected")).select(
+    whole_units = F.struct((far - F.col("LineTotal").cast("decimal(13,0)")).cast(INT).alias("less"), far.cast(INT).alias("of"))
+    exact = F.struct(unscaled(near - F.col("LineTotal"), 12).alias("less"), unscaled(near, 12).alias("of"))
+    parts = wrong.withColumn("part", F.when(near.isNotNull(), exact).otherwise(whole_units))
+    parts = parts.withColumns({"less": F.col("part.less") * F.lit(100), "of": F.nullif("part.of", F.lit(0))})
+    return parts.select(
         *LINE_FIELDS,
         F.col("expected").cast("decimal(38,12)").alias("expected"),
-        gap.alias("difference"),
-        discount.alias("discount_pct"),
+        (F.col("LineTotal") - F.col("expected")).cast("decimal(38,12)").alias("difference"),
+        round_quotient(F.col("less"), F.col("of"), out_scale=2).cast("decimal(38,2)").alias("discount_pct"),
     )
 
 
