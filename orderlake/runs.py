@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.loads import ensure_table, read_target
-from orderlake.plans import access, activity, backups, delivery, history, mart, models, process, products, quality, sales, sketches
+from orderlake.plans import access, activity, backups, delivery, differentials, history, mart, models, process, products, quality, sales, sketches
 from orderlake.sources.schemas import STAGED_LINES
 from orderlake.sources.tables import Tables, stream_table
 from orderlake.sources.workspace import run_folder
@@ -632,3 +632,11 @@ def least_privilege_roles(spark: SparkSession, root: str) -> DataFrame:
     """Per login, the smallest role that allows what it used in the last 90 days."""
     t = Tables(spark, root)
     return access.least_privilege_roles(t.role_members, t.permission_grants, t.db_objects, t.access_audit, as_of=RUN_AS_OF)
+
+
+def snapshot_diff_by_checksums(spark: SparkSession, root: str) -> DataFrame:
+    """The differential of ``snapshot_diff`` between two stored snapshots, of which only changed buckets of keys are read."""
+    changes, out = Tables(spark, root).order_changes, run_folder(spark, "snapshot_checksums")
+    for name, at in (("base", DIFF_BASE_AT), ("current", DIFF_CURRENT_AT)):
+        differentials.store_with_checksums(history.state_at(changes, at), f"{out}/{name}")
+    return differentials.stored_snapshot_diff(spark, f"{out}/base", f"{out}/current")
