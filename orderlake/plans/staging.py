@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, to_date, ts_lit
+from orderlake.operators.buckets import append_to_buckets, bucketed_table, not_in_buckets
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.loads import append_checked, ensure_table, not_yet_loaded, read_target, stamp
 from orderlake.plans.quality import block_on_key_problems
@@ -87,6 +88,18 @@ def stage_order_lines(source_lines: DataFrame, headers_path: str, lines_path: st
     return append_checked(rows, lines_path, _run_folder(lines_path), STAGED_LINES, keys=["DocEntry", "LineNum"])
 
 
+def stage_lines_in_buckets(source_lines: DataFrame, headers: DataFrame, lines_path: str, *, as_of: DateLike, buckets: int = 1024) -> DataFrame:
+    """As :func:`stage_order_lines`, into a target kept in buckets of its keys; return the whole target.
+
+    For targets far larger than a run's lines: what is staged already is never shuffled.
+    """
+    key = ["DocEntry", "LineNum"]
+    target = bucketed_table(source_lines.sparkSession, lines_path, STAGED_LINES, key, buckets)
+    candidates = lookup_join(source_lines, headers.select("DocEntry"), "DocEntry", "left_semi")
+    append_to_buckets(staged_lines(not_in_buckets(candidates, target, key), as_of), target, _run_folder(lines_path), key, buckets)
+    return source_lines.sparkSession.table(target)
+
+
 def erp_extract(
     source_headers: DataFrame,
     source_lines: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.loads import ensure_table, read_target
-from orderlake.plans import access, activity, backups, delivery, differentials, history, mart, models, process, products, quality, sales, sketches
+from orderlake.plans import access, activity, backups, delivery, differentials, history, mart, models, process, products, quality, sales, sketches, staging
 from orderlake.sources.schemas import STAGED_LINES
 from orderlake.sources.tables import Tables, stream_table
 from orderlake.sources.workspace import run_folder
@@ -30,6 +30,8 @@ KEY_ACCOUNT_ID = 10003
 # Representative of the single-rep report: 0 is the house account.
 HOUSE_ACCOUNT_REP_ID = 0
 KPI_REP_ID = 3
+# Buckets of the staged lines: a few thousand suit a table of many terabytes.
+STAGING_BUCKETS = 16
 
 
 # On-time delivery ------------------------------------------------------------
@@ -640,3 +642,11 @@ def snapshot_diff_by_checksums(spark: SparkSession, root: str) -> DataFrame:
     for name, at in (("base", DIFF_BASE_AT), ("current", DIFF_CURRENT_AT)):
         differentials.store_with_checksums(history.state_at(changes, at), f"{out}/{name}")
     return differentials.stored_snapshot_diff(spark, f"{out}/base", f"{out}/current")
+
+
+def line_staging_in_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the lines of all documents up to May and then those of all documents, into a target kept in buckets; return it."""
+    t, path = Tables(spark, root), f"{run_folder(spark, 'line_staging')}/lines"
+    earlier = t.source_headers.filter(F.col("DocDate") < F.lit("2026-06-01").cast("timestamp_ntz"))
+    staging.stage_lines_in_buckets(t.source_lines, earlier, path, as_of="2026-06-01 00:00:00", buckets=STAGING_BUCKETS)
+    return staging.stage_lines_in_buckets(t.source_lines, t.source_headers, path, as_of=RUN_AS_OF, buckets=STAGING_BUCKETS)
