@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, midnights_between, ts_lit, week_start
 from orderlake.functions.status import LATE, delivery_status
+from orderlake.operators.joins import lookup_join
 
 RISK_FEATURES = [
     "lead_days",
@@ -80,12 +81,9 @@ def risk_features(orders: DataFrame, customers: DataFrame, training: DataFrame,
         F.col("TotalAmount").isNull().cast("double").alias("amount_missing"),
         F.col("SalesRepID").isNull().cast("double").alias("rep_missing"),
     )
-    known = customers.select("CustomerID", F.lit(1.0).alias("known_customer"))
-    joined = (
-        base.join(sums("CustomerID"), "CustomerID", "left")
-        .join(sums("SalesRepID"), "SalesRepID", "left")
-        .join(known, "CustomerID", "left")
-    )
+    # One row for each customer, so that the orders meet them once.
+    about = customers.select("CustomerID", F.lit(1.0).alias("known_customer")).join(sums("CustomerID"), "CustomerID", "full_outer")
+    joined = lookup_join(lookup_join(base, about, "CustomerID", "left"), sums("SalesRepID"), "SalesRepID", "left")
 
     def rate(key: str) -> F.Column:
         late = F.coalesce(F.col(f"_{key}_late"), F.lit(0.0)) - F.coalesce(F.col("_own"), F.lit(0.0))

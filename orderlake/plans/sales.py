@@ -22,6 +22,8 @@ from orderlake.sources.workspace import materialize
 
 # Calendar months a KPI report looks back when no start date is given.
 DEFAULT_MONTHS_BACK = 1
+# Products of one order that are paired with each other in one task.
+PAIR_BLOCK = 1000
 
 REP_COLUMNS = [
     "SalesRepID",
@@ -435,14 +437,20 @@ def products_bought_together(details: DataFrame, least: int = 10) -> DataFrame:
     """Pairs of products that at least ``least`` orders hold together, with confidence both ways and lift.
 
     Products in fewer orders than that can be in no such pair and are left
-    out before orders are paired with themselves.
+    out before orders are paired with themselves. The products of a very large
+    order are dealt into blocks, and its blocks are paired by separate tasks.
     """
     held = materialize(details.filter(F.col("ProductID").isNotNull()).select("OrderID", "ProductID").distinct())
     n_orders = held.agg(F.count_distinct("OrderID")).first()[0]
     counts = held.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
     common = held.join(counts.select("ProductID"), "ProductID", "left_semi")
-    others = common.withColumnRenamed("ProductID", "OtherProductID")
-    pairs = common.join(others, "OrderID").filter(F.col("ProductID") < F.col("OtherProductID")).groupBy("ProductID", "OtherProductID").agg(
+    large = common.groupBy("OrderID").agg(F.ceil(F.count(F.lit(1)) / PAIR_BLOCK).cast("int").alias("blocks")).filter("blocks > 1")
+    dealt = common.join(large, "OrderID", "left").fillna(1, ["blocks"])
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("ProductID"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    one = dealt.select("OrderID", F.col("own").alias("a"), F.col("met").alias("b"), "ProductID")
+    others = dealt.select("OrderID", F.col("met").alias("a"), F.col("own").alias("b"), F.col("ProductID").alias("OtherProductID"))
+    pairs = one.join(others, ["OrderID", "a", "b"]).filter(F.col("ProductID") < F.col("OtherProductID")).groupBy("ProductID", "OtherProductID").agg(
         F.count(F.lit(1)).alias("orders_together")
     ).filter(F.col("orders_together") >= least)
     found = pairs.join(counts, "ProductID").join(counts.select(F.col("ProductID").alias("OtherProductID"), F.col("n").alias("other_n")), "OtherProductID")
