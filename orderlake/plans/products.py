@@ -9,6 +9,9 @@ from orderlake.functions.dates import DateLike, date_lit, to_date
 from orderlake.functions.status import clean_label
 from orderlake.operators.joins import lookup_join
 
+# The cube's large sums are dealt over this many times the session's shuffle partitions.
+FINER_PARTS = 4
+
 
 def reorder_points(details: DataFrame, orders: DataFrame, start: DateLike, end: DateLike, lead_days: int = 14, percent: int = 95) -> DataFrame:
     """Per product, the stock that covers ``percent`` % of all periods of ``lead_days`` days from ``start`` to ``end``.
@@ -42,24 +45,40 @@ def sales_cube(details: DataFrame, orders: DataFrame, products: DataFrame) -> Da
 
     ``by_quarter``, ``by_category`` and ``by_rep`` tell a total from a group of
     NULLs. An order belongs to one quarter and rep, so distinct orders add up
-    once its first category is marked; only customers are counted as distinct,
-    over rows that are already added up per customer.
+    once its first category is marked. A customer's first row is marked in each
+    group of every subset, so distinct customers add up too, and only the sums
+    of each quarter, category and rep go through the cube.
     """
+    # Sums per order and per customer have about as many rows as there are lines: many small parts keep each task's share small.
+    parts = FINER_PARTS * int(details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     labels = products.select("ProductID", clean_label(F.col("Category")).alias("category"))
-    per_product = details.filter(F.col("OrderID").isNotNull()).groupBy("OrderID", "ProductID").agg(
+    lines = lookup_join(details.filter(F.col("OrderID").isNotNull()).select("OrderID", "ProductID", "Quantity", "LineTotal"), labels, "ProductID", "left")
+    per_category = lines.repartition(parts, "OrderID").groupBy("OrderID", "category").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("quantity"), F.sum("LineTotal").alias("revenue")
     )
     sums = [F.sum("lines").alias("lines"), F.sum("quantity").cast("decimal(38,6)").alias("quantity"), F.sum("revenue").cast("decimal(38,6)").alias("revenue")]
-    per_category = lookup_join(per_product, labels, "ProductID", "left").groupBy("OrderID", "category").agg(*sums)
     first = F.row_number().over(Window.partitionBy("OrderID").orderBy("category")) == 1  # a row for each category
     heads = orders.select("OrderID", "CustomerID", "SalesRepID", F.trunc(F.col("OrderDate").cast("date"), "quarter").alias("quarter"))
     dims = ["quarter", "category", "SalesRepID"]
     per_customer = per_category.withColumn("first", first.cast("int")).join(heads, "OrderID").groupBy(*dims, "CustomerID").agg(
         *sums, F.count(F.lit(1)).alias("in_category"), F.sum("first").alias("orders")
     )
+    # Each order of the dimensions serves the subsets that it starts with, so a customer's rows are sorted three times.
+    marks = {}
+    for order in (dims, ["category", "SalesRepID", "quarter"], ["SalesRepID", "quarter", "category"]):
+        for n in range(len(order)):
+            subset = frozenset(order[:n])
+            rows = Window.partitionBy("CustomerID", *order[:n]).orderBy(*order[n:])  # a row for each group at most
+            marks.setdefault(subset, (f"first_{len(marks)}", F.row_number().over(rows) == 1))
+    marks[frozenset(dims)] = (f"first_{len(marks)}", F.lit(True))
+    marked = per_customer.repartition(parts, "CustomerID").select("*", *[(F.col("CustomerID").isNotNull() & first).cast("int").alias(name) for name, first in marks.values()])
+    adding = [*sums, *[F.sum(name).alias(name) for name in ("in_category", "orders", *[name for name, _ in marks.values()])]]
     by = [(F.grouping(d) == 0).alias(name) for d, name in zip(dims, ("by_quarter", "by_category", "by_rep"))]
-    cube = per_customer.cube(*dims).agg(*by, *sums, F.sum("in_category").alias("in_category"), F.sum("orders").alias("orders"), F.count_distinct("CustomerID").alias("customers"))
+    cube = marked.groupBy(*dims).agg(*adding).cube(*dims).agg(*by, *adding)
+    given = F.concat(*[F.col(name).cast("int").cast("string") for name in ("by_quarter", "by_category", "by_rep")])
+    customers = F.coalesce(*[F.when(given == "".join(str(int(d in subset)) for d in dims), F.col(name)) for subset, (name, _) in marks.items()])
     return cube.select(
         "by_quarter", "by_category", "by_rep", *dims, "lines",
-        F.when(F.col("by_category"), F.col("in_category")).otherwise(F.col("orders")).alias("orders"), "customers", "quantity", "revenue",
+        F.when(F.col("by_category"), F.col("in_category")).otherwise(F.col("orders")).alias("orders"),
+        customers.alias("customers"), "quantity", "revenue",
     )
