@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import DateLike, date_key, ts_lit
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.loads import max_id, with_surrogate_ids
 from orderlake.plans.mart import append_fact_rows, read_fact
 from orderlake.sources.schemas import SALES_FACT
@@ -16,16 +17,20 @@ LINE = ["OrderID", "ProductKey", "Quantity", "UnitPrice", "LineTotal"]
 ID_RANGE = 65536
 
 
-def _still_wanted(fact: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fact rows with a line left for them; of equal rows too many, those with the smallest ids stay."""
+def _still_wanted(fact: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Fact rows with a line left for them; of equal rows too many, those with the smallest ids stay.
+
+    ``surplus`` has each ``line`` with fewer copies ``wanted`` than the fact has. Only their rows are ranked.
+    """
     # Structs compare their NULL fields as equal.
     rows = fact.select(F.struct(*LINE).alias("line"), "FactID", "CreatedDate", F.floor(F.col("FactID") / ID_RANGE).alias("ids"))
-    wanted = lines.groupBy(F.struct(*LINE).alias("line")).agg(F.count(F.lit(1)).alias("wanted"))
+    over = rows.join(surplus, "line")
     earlier = Window.partitionBy("line").orderBy("ids").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = rows.groupBy("line", "ids").agg(F.count(F.lit(1)).alias("n")).join(wanted, "line")
+    ranges = over.groupBy("line", "ids", "wanted").agg(F.count(F.lit(1)).alias("n"))
     ranges = ranges.select("line", "ids", (F.col("wanted") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("left")).filter("left > 0")
     nth = F.row_number().over(Window.partitionBy("line", "ids").orderBy("FactID"))
-    return rows.withColumn("nth", nth).join(ranges, ["line", "ids"]).filter(F.col("nth") <= F.col("left")).select("line.*", "FactID", "CreatedDate")
+    first = over.withColumn("nth", nth).join(ranges, ["line", "ids"]).filter(F.col("nth") <= F.col("left"))
+    return rows.join(surplus, "line", "left_anti").select("line.*", "FactID", "CreatedDate").unionByName(first.select("line.*", "FactID", "CreatedDate"))
 
 
 def correct_sales_fact(fact: DataFrame, orders: DataFrame, details: DataFrame, path: str, run_folder: str, *, as_of: DateLike) -> DataFrame:
@@ -44,9 +49,16 @@ def correct_sales_fact(fact: DataFrame, orders: DataFrame, details: DataFrame, p
         F.col("SalesRepID").alias("SalesRepKey"),
         F.col("TotalAmount").alias("OrderTotal"),
     )
-    lines = details.withColumnRenamed("ProductID", "ProductKey").select(*LINE).join(heads, "OrderID", "left_semi")
-    lines.exceptAll(fact.select(*LINE)).write.parquet(f"{run_folder}/missing")  # numbered by file, so stored first
-    missing = with_surrogate_ids(spark.read.parquet(f"{run_folder}/missing"), "FactID", max_id(fact, "FactID"))
-    rows = _still_wanted(fact, lines).unionByName(missing.withColumn("CreatedDate", ts_lit(as_of)))
-    append_fact_rows(rows.join(heads, "OrderID").select(*SALES_FACT.fieldNames()), path)
+    # One count of both sides finds the lines that differ; only these are stored and looked at again.
+    # Dealt by order, the rows are moved once for the count and for the join with the orders.
+    lines = details.withColumnRenamed("ProductID", "ProductKey").select(*LINE, F.lit(1).alias("wanted"), F.lit(0).alias("had"))
+    both = lines.unionByName(fact.select(*LINE, F.lit(0).alias("wanted"), F.lit(1).alias("had")))
+    counts = both.repartition("OrderID").groupBy(*LINE).agg(F.sum("wanted").alias("wanted"), F.sum("had").alias("had"))
+    counts.filter("wanted <> had").join(heads, "OrderID").write.parquet(f"{run_folder}/changed")  # numbered by file, so stored first
+    changed = spark.read.parquet(f"{run_folder}/changed")
+    missing = changed.filter("wanted > had").select("*", F.explode(F.sequence(F.lit(1), F.col("wanted") - F.col("had"))).alias("copy"))
+    missing = with_surrogate_ids(missing.drop("wanted", "had", "copy"), "FactID", max_id(fact, "FactID")).withColumn("CreatedDate", ts_lit(as_of))
+    surplus = broadcast_if_small(changed.filter("wanted < had").select(F.struct(*LINE).alias("line"), "wanted"))
+    rows = _still_wanted(fact, surplus).join(heads, "OrderID").unionByName(missing)
+    append_fact_rows(rows.select(*SALES_FACT.fieldNames()), path)
     return read_fact(spark, path)

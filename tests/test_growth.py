@@ -5,8 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from orderlake.plans import products
-from orderlake.sources.schemas import ORDER_DETAILS, PRODUCTS, SALES_ORDERS
+from orderlake.plans import corrections, products
+from orderlake.sources.schemas import ORDER_DETAILS, PRODUCTS, SALES_FACT, SALES_ORDERS
 
 
 def _orders(spark, *rows):
@@ -39,3 +39,14 @@ def test_cube_counts_each_customer_once_without_multiplying_them(spark):
     assert len(found) == len(expected)
     multiplied = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
     assert multiplied and not any("CustomerID" in line for line in multiplied)
+
+
+def test_correction_stores_only_lines_that_differ(spark, scratch):
+    day = dt.datetime(2026, 4, 2)
+    orders, lines = _orders(spark, (1, 5, 1, day), (2, 6, 1, day)), _lines(spark, (1, 1), (1, 1), (2, None))
+    fact = corrections.correct_sales_fact(spark.createDataFrame([], SALES_FACT), orders, lines, f"{scratch}/a", f"{scratch}/run_a", as_of="2026-05-01")
+    more = lines.union(_lines(spark, (2, 3)))
+    after = corrections.correct_sales_fact(fact, orders, more, f"{scratch}/b", f"{scratch}/run_b", as_of="2026-06-01")
+    assert sorted(r.FactID for r in after.collect()) == [1, 2, 3, 4]
+    changed = spark.read.parquet(f"{scratch}/run_b/changed").collect()
+    assert [(r.OrderID, r.ProductKey, r.wanted, r.had) for r in changed] == [(2, 3, 1, 0)]
