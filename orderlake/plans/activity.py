@@ -49,18 +49,20 @@ def active_customers_rolling(orders: DataFrame, start: DateLike, end: DateLike,
 def store_rep_days(orders: DataFrame, path: str) -> DataFrame:
     """Write the totals of each rep and day to ``path``, with the customers as bitmaps; return them read back.
 
-    A bitmap covers a range of customer ids, so a day has a row for each range
-    (``ids``) in use; orders without a customer have a row of their own. The
-    other totals are split over these rows and add up.
+    A bitmap is a 64-bit number for as many customer ids, so a day has a row for
+    each such range (``ids``) in use, which is never more than it has orders,
+    however many customers there are; orders without a customer have a row of
+    their own. The other totals are split over these rows and add up.
     """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("CustomerID").bitwiseAND(F.lit(63)).cast("int"))
     totals = orders.filter(F.col("SalesRepID").isNotNull()).groupBy(
-        "SalesRepID", F.col("OrderDate").cast("date").alias("day"), F.bitmap_bucket_number("CustomerID").alias("ids")
+        "SalesRepID", F.col("OrderDate").cast("date").alias("day"), F.shiftright("CustomerID", 6).alias("ids")
     ).agg(
         F.count("OrderID").alias("orders"),
         F.sum("TotalAmount").cast("decimal(38,6)").alias("revenue"),
         F.count("TotalAmount").alias("priced"),
         F.max("OrderDate").alias("last_order"),
-        F.bitmap_construct_agg(F.bitmap_bit_position("CustomerID")).alias("customers"),
+        F.bit_or(bit).alias("customers"),
     )
     totals.sortWithinPartitions("day").write.parquet(path)  # readers of a period skip what lies outside it
     return orders.sparkSession.read.schema(totals.schema).parquet(path)
@@ -77,8 +79,8 @@ def rep_kpis_by_period(rep_days: DataFrame, reps: DataFrame, periods: list[tuple
     key = ["PeriodStart", "PeriodEnd", "SalesRepID"]
     rows = rep_days.filter(F.col("day").between(date_lit(first), date_lit(last))).withColumn("span", F.explode(spans))
     rows = rows.select("*", "span.*").filter(F.col("day").between(F.col("PeriodStart"), F.col("PeriodEnd")))
-    by_ids = rows.groupBy(*key, "ids").agg(F.bitmap_count(F.bitmap_or_agg("customers")).alias("customers"))
-    customers = by_ids.groupBy(*key).agg(F.sum("customers").alias("UniqueCustomers"))
+    by_ids = rows.groupBy(*key, "ids").agg(F.bit_count(F.bit_or("customers")).alias("customers"))
+    customers = by_ids.groupBy(*key).agg(F.coalesce(F.sum("customers"), F.lit(0)).alias("UniqueCustomers"))
     totals = rows.groupBy(*key).agg(
         F.sum("orders").alias("TotalOrders"),
         F.sum("revenue").cast("decimal(38,6)").alias("TotalRevenue"),

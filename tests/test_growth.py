@@ -4,9 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlake.plans import corrections, products
-from orderlake.sources.schemas import ORDER_DETAILS, PRODUCTS, SALES_FACT, SALES_ORDERS
+from orderlake.plans import activity, corrections, products
+from orderlake.sources.schemas import ORDER_DETAILS, PRODUCTS, SALES_FACT, SALES_ORDERS, SALES_REPS
 
 
 def _orders(spark, *rows):
@@ -50,3 +51,14 @@ def test_correction_stores_only_lines_that_differ(spark, scratch):
     assert sorted(r.FactID for r in after.collect()) == [1, 2, 3, 4]
     changed = spark.read.parquet(f"{scratch}/run_b/changed").collect()
     assert [(r.OrderID, r.ProductKey, r.wanted, r.had) for r in changed] == [(2, 3, 1, 0)]
+
+
+def test_customers_of_a_day_take_no_more_room_when_their_ids_are_far_apart(spark, scratch):
+    day = dt.datetime(2026, 4, 2)
+    ids = [-1, 0, 63, 64, 64, 10**12, None]
+    orders = _orders(spark, *[(n, c, 1, day) for n, c in enumerate(ids)], (90, None, 2, day))
+    days = activity.store_rep_days(orders, f"{scratch}/days")
+    assert days.schema["customers"].dataType == T.LongType()
+    reps = spark.createDataFrame([(1, "A"), (2, "B")], SALES_REPS)
+    kpis = activity.rep_kpis_by_period(days, reps, [("2026-04-01", "2026-04-30")]).collect()
+    assert {r.SalesRepName: (r.TotalOrders, r.UniqueCustomers) for r in kpis} == {"A": (7, 5), "B": (1, 0)}
