@@ -4,11 +4,13 @@ import os
 import random
 import zlib
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from orderlake.llm import rans
+from orderlake.llm import rans, tokens
 from orderlake.llm.decontamination import contaminations
 from orderlake.llm.language import identify_languages, train_language_model
 from orderlake.llm.licenses import license_statements
@@ -16,7 +18,7 @@ from orderlake.llm.mixing import in_mixed_order, mix_sources, slot_order
 from orderlake.llm.phrases import without_known_passages
 from orderlake.llm.quality import document_quality, train_quality_model
 from orderlake.llm.suffixes import without_repeats
-from orderlake.llm.tokens import read_tokens, write_tokens
+from orderlake.llm.tokens import Encoder, read_tokens, write_tokens
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,20 @@ def test_token_files(spark, scratch):
     assert [r.ids_crc32 for r in got] == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ids]
 
 
+def test_words_are_encoded_once_whatever_stands_around_them(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = Encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+    texts = ["one, two.  one\n\ntwo", None, "été! one? two", "", "\tone's\xa0 two\r\n one"]
+    encoder(pa.array(texts[:4]))
+    assert set(encoder.known) == {"one", ",", " two", ".", "  one", "\n\ntwo", "été", "!", " one", "?"}
+    monkeypatch.setattr(tokens, "REMEMBERED", 4)
+    monkeypatch.setattr(tokens, "KEPT", 3)
+    for some in (texts, texts[::-1], texts[2:]):  # each time after most pieces were forgotten
+        assert encoder(pa.array(some)) == [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([t or "" for t in some], add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("weights", [{"a": 5, "b": 3.3, None: 0.1, "c": 1.6}, {"hot": (1 / 3) ** 0.7, "tiny": 1e-5} | {f"s{i}": (2 / 57) ** 0.7 for i in range(19)}])
 def test_no_source_strays_a_block_from_its_weight(weights):
     n = 30_000
