@@ -20,11 +20,11 @@ ID_RANGE = 65536
 def _still_wanted(fact: DataFrame, surplus: DataFrame) -> DataFrame:
     """Fact rows with a line left for them; of equal rows too many, those with the smallest ids stay.
 
-    ``surplus`` has each ``line`` with fewer copies ``wanted`` than the fact has. Only their rows are ranked.
+    ``surplus`` has each ``line`` with fewer copies ``wanted`` than the fact has. Only rows of those with copies left are ranked.
     """
     # Structs compare their NULL fields as equal.
     rows = fact.select(F.struct(*LINE).alias("line"), "FactID", "CreatedDate", F.floor(F.col("FactID") / ID_RANGE).alias("ids"))
-    over = rows.join(surplus, "line")
+    over = rows.join(surplus.filter("wanted > 0"), "line")
     earlier = Window.partitionBy("line").orderBy("ids").rowsBetween(Window.unboundedPreceding, -1)
     ranges = over.groupBy("line", "ids", "wanted").agg(F.count(F.lit(1)).alias("n"))
     ranges = ranges.select("line", "ids", (F.col("wanted") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("left")).filter("left > 0")
@@ -42,23 +42,27 @@ def correct_sales_fact(fact: DataFrame, orders: DataFrame, details: DataFrame, p
     go. A second run changes nothing.
     """
     spark = fact.sparkSession
-    heads = orders.select(
+    # Lines that differ and rows that stay both need the orders, which may take a whole change log to work out.
+    orders.select(
         "OrderID",
         date_key(F.col("OrderDate")).alias("OrderDateKey"),
         F.col("CustomerID").alias("CustomerKey"),
         F.col("SalesRepID").alias("SalesRepKey"),
         F.col("TotalAmount").alias("OrderTotal"),
-    )
+    ).write.parquet(f"{run_folder}/orders")
+    heads = spark.read.parquet(f"{run_folder}/orders")
     # One count of both sides finds the lines that differ; only these are stored and looked at again.
     # Dealt by order, the rows are moved once for the count and for the join with the orders.
     lines = details.withColumnRenamed("ProductID", "ProductKey").select(*LINE, F.lit(1).alias("wanted"), F.lit(0).alias("had"))
     both = lines.unionByName(fact.select(*LINE, F.lit(0).alias("wanted"), F.lit(1).alias("had")))
     counts = both.repartition("OrderID").groupBy(*LINE).agg(F.sum("wanted").alias("wanted"), F.sum("had").alias("had"))
-    counts.filter("wanted <> had").join(heads, "OrderID").write.parquet(f"{run_folder}/changed")  # numbered by file, so stored first
+    differing = counts.withColumn("lacking", F.col("wanted") - F.col("had")).filter("lacking <> 0")
+    differing.join(heads, "OrderID").write.parquet(f"{run_folder}/changed")  # numbered by file, so stored first
     changed = spark.read.parquet(f"{run_folder}/changed")
-    missing = changed.filter("wanted > had").select("*", F.explode(F.sequence(F.lit(1), F.col("wanted") - F.col("had"))).alias("copy"))
-    missing = with_surrogate_ids(missing.drop("wanted", "had", "copy"), "FactID", max_id(fact, "FactID")).withColumn("CreatedDate", ts_lit(as_of))
-    surplus = broadcast_if_small(changed.filter("wanted < had").select(F.struct(*LINE).alias("line"), "wanted"))
+    # Comparing one stored column with 0 lets the reader skip row groups that only have lines of the other kind.
+    missing = changed.filter("lacking > 0").select("*", F.explode(F.sequence(F.lit(1), "lacking")).alias("copy"))
+    missing = with_surrogate_ids(missing.drop("wanted", "had", "lacking", "copy"), "FactID", max_id(fact, "FactID")).withColumn("CreatedDate", ts_lit(as_of))
+    surplus = broadcast_if_small(changed.filter("lacking < 0").select(F.struct(*LINE).alias("line"), "wanted"))
     rows = _still_wanted(fact, surplus).join(heads, "OrderID").unionByName(missing)
     append_fact_rows(rows.select(*SALES_FACT.fieldNames()), path)
     return read_fact(spark, path)

@@ -50,3 +50,29 @@ def test_changed_orders_and_lines(spark, scratch, monkeypatch, id_range):
 
     third = correct(second, orders, lines, AGAIN)
     assert sorted(map(str, third.collect())) == sorted(map(str, after.values()))
+
+
+def test_orders_are_worked_out_once(spark, scratch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        worked_out.add(1)
+        return row
+
+    orders = spark.createDataFrame(_orders(spark, (1, 10, True), (2, 20, True)).rdd.map(counted), SALES_ORDERS)
+    nothing = spark.createDataFrame([], SALES_FACT)
+    fact = corrections.correct_sales_fact(nothing, orders, _lines(spark, (1, 7), (2, 7)), f"{scratch}/fact", f"{scratch}/run", as_of=LOADED)
+    assert fact.count() == 2
+    assert worked_out.value == 2
+
+
+def test_rows_without_order_and_repeated_ids(spark, scratch):
+    day = dt.datetime(2026, 6, 1)
+    rows = [(i, 20260504, 10, product, 1, order, Decimal(1), Decimal(2), None, Decimal(9), day) for i, order, product in ((4, 1, 7), (4, 1, 7), (5, 1, 7), (6, None, 7), (8, 1, 8))]
+    fact = spark.createDataFrame(rows, SALES_FACT)
+    orders, lines = _orders(spark, (1, None, True), (2, 20, True)), _lines(spark, (1, 7), (1, 7), (None, 7), (2, None))
+    after = corrections.correct_sales_fact(fact, orders, lines, f"{scratch}/fact", f"{scratch}/run", as_of=LATER)
+    found = sorted((r.FactID, r.OrderID, r.ProductKey, r.CustomerKey) for r in after.collect())
+    assert found == [(4, 1, 7, None), (4, 1, 7, None), (9, 2, None, 20)]
+    empty = corrections.correct_sales_fact(fact, orders.limit(0), lines.limit(0), f"{scratch}/none", f"{scratch}/run_none", as_of=LATER)
+    assert empty.count() == 0
