@@ -60,18 +60,22 @@ def sales_cube(details: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     first = F.row_number().over(Window.partitionBy("OrderID").orderBy("category")) == 1  # a row for each category
     heads = orders.select("OrderID", "CustomerID", "SalesRepID", F.trunc(F.col("OrderDate").cast("date"), "quarter").alias("quarter"))
     dims = ["quarter", "category", "SalesRepID"]
-    per_customer = per_category.withColumn("first", first.cast("int")).join(heads, "OrderID").groupBy(*dims, "CustomerID").agg(
-        *sums, F.count(F.lit(1)).alias("in_category"), F.sum("first").alias("orders")
-    )
+    sold = per_category.withColumn("orders", first.cast("int")).withColumn("in_category", F.lit(1)).join(heads, "OrderID")
+    # Sums need no customer, and distinct customers need no sums: apart, the many rows of customers are narrow to move and to sort.
+    # ``dealt`` is the customer, or for sums the rep, so that they don't all meet in one task.
+    apart = sold.withColumn("is_sum", F.explode(F.array(F.lit(True), F.lit(False)))).filter(F.col("is_sum") | F.col("CustomerID").isNotNull())
+    apart = apart.withColumn("dealt", F.when(F.col("is_sum"), F.col("SalesRepID")).otherwise(F.col("CustomerID")))
+    measures = ["lines", "quantity", "revenue", "in_category", "orders"]
+    per_customer = apart.groupBy(*dims, "is_sum", "dealt").agg(*[F.sum(F.when(F.col("is_sum"), F.col(name))).alias(name) for name in measures])
     # Each order of the dimensions serves the subsets that it starts with, so a customer's rows are sorted three times.
     marks = {}
     for order in (dims, ["category", "SalesRepID", "quarter"], ["SalesRepID", "quarter", "category"]):
         for n in range(len(order)):
             subset = frozenset(order[:n])
-            rows = Window.partitionBy("CustomerID", *order[:n]).orderBy(*order[n:])  # a row for each group at most
+            rows = Window.partitionBy("is_sum", "dealt", *order[:n]).orderBy(*order[n:])  # a row for each group at most
             marks.setdefault(subset, (f"first_{len(marks)}", F.row_number().over(rows) == 1))
     marks[frozenset(dims)] = (f"first_{len(marks)}", F.lit(True))
-    marked = per_customer.repartition(parts, "CustomerID").select("*", *[(F.col("CustomerID").isNotNull() & first).cast("int").alias(name) for name, first in marks.values()])
+    marked = per_customer.repartition(parts, "dealt").select("*", *[(~F.col("is_sum") & first).cast("int").alias(name) for name, first in marks.values()])
     adding = [*sums, *[F.sum(name).alias(name) for name in ("in_category", "orders", *[name for name, _ in marks.values()])]]
     by = [(F.grouping(d) == 0).alias(name) for d, name in zip(dims, ("by_quarter", "by_category", "by_rep"))]
     cube = marked.groupBy(*dims).agg(*adding).cube(*dims).agg(*by, *adding)

@@ -42,6 +42,34 @@ def test_cube_counts_each_customer_once_without_multiplying_them(spark):
     assert multiplied and not any("CustomerID" in line for line in multiplied)
 
 
+def test_cube_keeps_no_sums_by_customer(spark):
+    cube = products.sales_cube(_lines(spark, (1, 1)), _orders(spark, (1, 5, 1, dt.datetime(2026, 4, 2))), spark.createDataFrame([(1, "Nut", "Tools")], PRODUCTS))
+    plan = cube._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grouped = [line for line in plan if "Aggregate [" in line]
+    assert grouped and not any("CustomerID" in line for line in grouped)
+
+
+def test_cube_of_repeated_and_empty_rows(spark):
+    spring = dt.datetime(2026, 4, 2)
+    # Order 1 is there twice with other customers, order 2 has no customer or rep, customer 7 has the id of a rep.
+    orders = _orders(spark, (1, 5, 7, spring), (1, 6, 7, spring), (2, None, None, spring), (3, 7, 7, spring))
+    details = _lines(spark, (1, 1), (1, 1), (1, None), (2, 1), (3, 1), (None, 1), (9, 1)).withColumn("LineTotal", F.when(F.col("OrderID") != 2, F.col("LineTotal")))
+    goods = spark.createDataFrame([(1, "Nut", "Tools")], PRODUCTS)
+    found = {
+        tuple(r[:6]): tuple(int(v) if v is not None else None for v in r[6:])
+        for r in products.sales_cube(details, orders, goods).filter("by_quarter = by_category AND by_category = by_rep").collect()
+    }
+    quarter = dt.date(2026, 4, 1)
+    assert found == {
+        (False, False, False, None, None, None): (8, 4, 3, 8, 14),
+        (True, True, True, quarter, "tools", 7): (5, 3, 3, 5, 10),
+        (True, True, True, quarter, None, 7): (2, 2, 2, 2, 4),
+        (True, True, True, quarter, "tools", None): (1, 1, 0, 1, None),
+    }
+    none = products.sales_cube(details.limit(0), orders, goods).collect()
+    assert [r for r in none if r.by_quarter or r.by_category or r.by_rep] == []
+
+
 def test_correction_stores_only_lines_that_differ(spark, scratch):
     day = dt.datetime(2026, 4, 2)
     orders, lines = _orders(spark, (1, 5, 1, day), (2, 6, 1, day)), _lines(spark, (1, 1), (1, 1), (2, None))
