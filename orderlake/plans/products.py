reorder_points: follow demand from change to change instead of copying each day

Symptom: On a hundred times the sf0.1 tables (23.6 million lines, 60 partitions, 3 GB heap) the query spilled 900 MB to disk.
Evidence: The spill came from the stage that copied each product's daily demand to the 14 periods that have the day and then added the copies up.
Fix: A day now adds its demand where its first period begins and takes it away after its last one. Running sums per product give every period's demand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 519 -> 269 s, shuffle 2.19 -> 0.54 GB, spill 0.81 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 721 -> 319 MB; at 6 GB of input CPU 2414 -> 795 s, shuffle 16.63 -> 3.36 GB, spill 5.27 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 80 -> 9 s, peak JVM execution memory of a task 4011 -> 805 MB; with hot keys, at 1 GB of input CPU 418 -> 264 s, shuffle 1.67 -> 0.46 GB, spill 0.57 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 688 -> 439 MB.

@@ -16,8 +16,9 @@ FINER_PARTS = 4
 def reorder_points(details: DataFrame, orders: DataFrame, start: DateLike, end: DateLike, lead_days: int = 14, percent: int = 95) -> DataFrame:
     """Per product, the stock that covers ``percent`` % of all periods of ``lead_days`` days from ``start`` to ``end``.
 
-    Lines are added up per product and day first; only these sums are then
-    given to the overlapping periods. Returned goods don't lower the demand.
+    Lines are added up per product and day first. The demand of overlapping
+    periods is then followed from change to change, so a day is not repeated
+    for each period that has it. Returned goods don't lower the demand.
     """
     periods = (to_date(end) - to_date(start)).days + 2 - lead_days
     uncovered = periods - -(-periods * percent // 100)  # periods that may need more than the reorder point
@@ -25,18 +26,25 @@ def reorder_points(details: DataFrame, orders: DataFrame, start: DateLike, end:
     dated = orders.filter(day.between(date_lit(start), date_lit(end))).select("OrderID", F.date_diff(day, date_lit(start)).alias("day"))
     sold = details.filter(F.col("ProductID").isNotNull() & (F.col("Quantity") > 0)).select("OrderID", "ProductID", "Quantity")
     daily = lookup_join(sold, dated, "OrderID").groupBy("ProductID", "day").agg(F.sum("Quantity").cast("decimal(38,6)").alias("demand"))
-    within = F.sequence(F.greatest(F.col("day") - (lead_days - 1), F.lit(0)), F.least("day", F.lit(periods - 1)))
-    spread = daily.select("ProductID", "demand", F.posexplode(within).alias("nth", "period"))
-    per_period = spread.groupBy("ProductID", "period").agg(
-        F.sum("demand").alias("demand"), F.sum(F.when(F.col("nth") == 0, F.col("demand"))).alias("once")
+    # A day's demand joins the periods at the first one that reaches it and leaves after the one that starts with it.
+    changes = F.array(F.greatest(F.col("day") - (lead_days - 1), F.lit(0)), F.col("day") + 1)
+    # A fixed number of parts: merged into fewer, the days would outgrow a task once they are sorted.
+    parts = int(details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = daily.repartition(parts, "ProductID").select("ProductID", "demand", F.posexplode(changes).alias("leaves", "period")).filter(F.col("period") < periods)
+    # Between two changes all periods have one demand. Of changes at the same period, only the last one has periods.
+    by_period = Window.partitionBy("ProductID").orderBy("period")
+    runs = steps.select(
+        "ProductID",
+        F.when(F.col("leaves") == 0, F.col("demand")).alias("once"),
+        F.sum(F.when(F.col("leaves") == 0, F.col("demand")).otherwise(-F.col("demand"))).over(by_period).alias("demand"),
+        (F.lead("period", 1, periods).over(by_period) - F.col("period")).alias("periods"),
     )
-    # At most one value for each period; periods without demand are not among them.
-    largest_first = F.sort_array(F.collect_list("demand"), asc=False)
+    reached = F.sum("periods").over(Window.partitionBy("ProductID").orderBy(F.desc("demand")))  # periods with this demand or more
     money = "decimal(38,6)"
-    return per_period.groupBy("ProductID").agg(
+    return runs.withColumn("reached", reached).groupBy("ProductID").agg(
         F.sum("once").cast(money).alias("year_demand"),
         F.max("demand").cast(money).alias("peak_demand"),
-        F.coalesce(F.get(largest_first, F.lit(uncovered)), F.lit(0)).cast(money).alias("reorder_point"),
+        F.coalesce(F.max(F.when(F.col("reached") > uncovered, F.col("demand"))), F.lit(0)).cast(money).alias("reorder_point"),
     )
 
 

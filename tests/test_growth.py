@@ -1,8 +1,10 @@
 """Reports whose work must not outgrow the tables: what they store, move and hold at once."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +21,39 @@ def _lines(spark, *rows):
     return spark.createDataFrame([tuple({**values, "OrderID": o, "ProductID": p}.get(f) for f in ORDER_DETAILS.fieldNames()) for o, p in rows], ORDER_DETAILS)
 
 
+def _sold_in_april(spark):
+    """Lines of three products over ten days and the days around them, some of them without product or order, or returned."""
+    pick = random.Random(5)
+    sold = [(n, pick.choice([1, 1, 2, 3, None]), pick.randint(-3, 14), pick.choice([-1, 0, 1, 1, 4])) for n in range(90)]
+    orders = _orders(spark, *[(n, 5, 1, dt.datetime(2026, 4, 1, 23) + dt.timedelta(day)) for n, _, day, _ in sold if n % 9])
+    quantities = F.create_map(*[F.lit(x) for n, _, _, quantity in sold for x in (n, quantity)])
+    details = _lines(spark, *[(n, product) for n, product, _, _ in sold], (None, 1), (1, 4), (1, 4))
+    details = details.withColumn("Quantity", F.coalesce(quantities[F.col("OrderID").cast("int")], F.lit(1)).cast("decimal(19,6)"))
+    return details, orders
+
+
+@pytest.mark.parametrize(("lead", "percent"), [(3, 95), (3, 60), (3, 100), (3, 0), (1, 70), (10, 95)])
+def test_reorder_points_of_every_period(spark, lead, percent):
+    details, orders = _sold_in_april(spark)
+    demand = {}
+    for r in details.join(orders, "OrderID").collect():
+        day = (r.OrderDate.date() - dt.date(2026, 4, 1)).days
+        if r.ProductID is not None and r.Quantity > 0 and 0 <= day < 10:
+            demand.setdefault(r.ProductID, [0] * 10)[day] += r.Quantity
+    expected = {}
+    for product, days in demand.items():
+        periods = sorted(sum(days[i : i + lead]) for i in range(11 - lead))
+        covered = -(-len(periods) * percent // 100)
+        expected[product] = (sum(days), periods[-1], periods[covered - 1] if covered else 0)
+    found = products.reorder_points(details, orders, "2026-04-01", "2026-04-10", lead, percent).collect()
+    assert {r.ProductID: tuple(r[1:]) for r in found} == expected and len(found) == len(expected) > 2
+
+
+def test_reorder_points_do_not_repeat_a_day_for_each_period(spark):
+    plan = products.reorder_points(*_sold_in_april(spark), "2026-04-01", "2026-04-10", 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan and "collect_list(" not in plan
+
+
 def test_cube_counts_each_customer_once_without_multiplying_them(spark):
     spring, summer = dt.datetime(2026, 4, 2), dt.datetime(2026, 7, 3)
     orders = _orders(spark, (1, 5, 1, spring), (2, 5, 2, summer), (3, 6, 1, summer), (4, None, None, spring), (5, 5, 1, summer))
